@@ -171,3 +171,102 @@ def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> D
     for batch in [*batches, batches[-1]]:
         version = apply_batch(spark, table_path, version, batch)
     return curated_view(read_latest_version(spark, table_path))
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+# Clean bookings: the valid rows, first per id by the other columns, typed.
+CLEAN_RESERVATIONS_CTE = """
+valid_rows AS (
+  SELECT * FROM reservations_raw
+  WHERE destination IS NOT NULL
+    AND total_price > 0 AND NOT isnan(total_price)
+    AND duration_nights > 0 AND n_travelers > 0
+),
+first_rows AS (
+  SELECT * FROM valid_rows
+  QUALIFY row_number() OVER (
+    PARTITION BY reservation_id
+    ORDER BY client_id NULLS LAST, destination NULLS LAST, booking_date NULLS LAST,
+             travel_date NULLS LAST, duration_nights NULLS LAST, n_travelers NULLS LAST,
+             price_per_night NULLS LAST, total_price NULLS LAST, nationality NULLS LAST,
+             client_age NULLS LAST, received_at NULLS LAST) = 1
+),
+typed AS (
+  SELECT reservation_id, client_id, destination,
+    CASE WHEN regexp_matches(booking_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(booking_date AS DATE) END AS booking_date,
+    CASE WHEN regexp_matches(travel_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(travel_date AS DATE) END AS travel_date,
+    duration_nights, n_travelers, price_per_night, total_price, nationality, client_age, received_at
+  FROM first_rows
+),
+clean AS (
+  SELECT *, CAST(date_diff('day', booking_date, travel_date) AS INTEGER) AS lead_time_days FROM typed
+)
+"""
+
+QUARANTINE_RESERVATIONS_SQL = """
+SELECT *, CASE
+    WHEN destination IS NULL THEN 'missing_destination'
+    WHEN total_price IS NULL OR isnan(total_price) OR total_price <= 0 THEN 'bad_total_price'
+    WHEN duration_nights IS NULL OR duration_nights <= 0 THEN 'bad_duration'
+    ELSE 'bad_travelers' END AS reason
+FROM reservations_raw
+WHERE NOT coalesce(destination IS NOT NULL AND total_price > 0 AND NOT isnan(total_price)
+                   AND duration_nights > 0 AND n_travelers > 0, false)
+"""
+
+RESERVATION_DUPLICATES_SQL = """
+WITH versions AS (
+  SELECT reservation_id, received_at, count(*) AS n
+  FROM reservations_raw
+  GROUP BY reservation_id, client_id, destination, booking_date, travel_date, duration_nights,
+           n_travelers, price_per_night, total_price, nationality, client_age, received_at
+)
+SELECT reservation_id, sum(n)::BIGINT AS n_rows, count(*) AS n_versions,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM versions GROUP BY reservation_id HAVING sum(n) > 1
+"""
+
+LATE_RESERVATIONS_SQL = """
+WITH parsed AS (
+  SELECT reservation_id, received_at,
+    CASE WHEN regexp_matches(booking_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(booking_date AS DATE) END AS booking_date
+  FROM reservations_raw
+)
+SELECT reservation_id, booking_date, received_at,
+       CAST(date_diff('day', booking_date, CAST(timezone('UTC', received_at) AS DATE)) AS INTEGER) AS lag_days
+FROM parsed
+WHERE booking_date IS NOT NULL
+  AND date_diff('day', booking_date, CAST(timezone('UTC', received_at) AS DATE)) > 30
+"""
+
+# The merged table after all batches: the latest valid version of each id.
+LATEST_VALID_RESERVATIONS_SQL = """
+WITH valid_rows AS (
+  SELECT * FROM reservations_raw
+  WHERE destination IS NOT NULL AND total_price > 0 AND NOT isnan(total_price)
+    AND duration_nights > 0 AND n_travelers > 0
+),
+latest AS (
+  SELECT * FROM valid_rows
+  QUALIFY row_number() OVER (
+    PARTITION BY reservation_id
+    ORDER BY received_at DESC, client_id NULLS LAST, destination NULLS LAST, booking_date NULLS LAST,
+             travel_date NULLS LAST, duration_nights NULLS LAST, n_travelers NULLS LAST,
+             price_per_night NULLS LAST, total_price NULLS LAST, nationality NULLS LAST,
+             client_age NULLS LAST) = 1
+),
+typed AS (
+  SELECT reservation_id, client_id, destination,
+    CASE WHEN regexp_matches(booking_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(booking_date AS DATE) END AS booking_date,
+    CASE WHEN regexp_matches(travel_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(travel_date AS DATE) END AS travel_date,
+    duration_nights, n_travelers, price_per_night, total_price, nationality, client_age, received_at
+  FROM latest
+)
+SELECT *, CAST(date_diff('day', booking_date, travel_date) AS INTEGER) AS lead_time_days FROM typed
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import weather as wops
 from wayfarer.operators.forecast import monthly_demand as build_monthly_demand
-from wayfarer.plans.bookings import clean_reservations
-from wayfarer.plans.weather import clean_weather, monthly_weather
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
+from wayfarer.plans.weather import CLEAN_WEATHER_CTE, clean_weather, monthly_weather
 from wayfarer.sources.files import sink_parquet
 
 
@@ -103,3 +103,60 @@ def demand_with_weather(spark: SparkSession, root: str) -> DataFrame:
     return demand.join(weather, ["destination", "ds"], "left").select(
         "destination", "ds", "y", "avg_temp_max", "total_precipitation", "rainy_days"
     )
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+_ENRICHED = (
+    "WITH "
+    + CLEAN_RESERVATIONS_CTE
+    + ", "
+    + CLEAN_WEATHER_CTE
+    + """
+, enriched AS (
+  SELECT c.*, w.temp_max, w.temp_min, w.precipitation
+  FROM clean c LEFT JOIN clean_weather w ON c.destination = w.destination AND c.travel_date = w.date
+)
+"""
+)
+
+JOIN_MATCH_RATE_SQL = _ENRICHED + """
+SELECT count(temp_max) AS matched, count(*) AS total,
+       CASE WHEN count(*) > 0 THEN round(100.0 * count(temp_max) / count(*), 1) END AS pct
+FROM enriched
+"""
+
+AVG_TEMP_BY_DESTINATION_SQL = _ENRICHED + """
+SELECT destination, avg(temp_max) AS temp_moyenne FROM enriched GROUP BY destination ORDER BY destination
+"""
+
+RAINY_DAY_BOOKINGS_SQL = _ENRICHED + """
+SELECT destination, count(temp_max) AS n_matched,
+       count(*) FILTER (WHERE temp_max IS NOT NULL AND precipitation > 0) AS n_rainy,
+       CASE WHEN count(temp_max) > 0
+            THEN (count(*) FILTER (WHERE temp_max IS NOT NULL AND precipitation > 0)) / count(temp_max) END
+         AS rainy_share
+FROM enriched GROUP BY destination
+"""
+
+STAY_WEATHER_SUMMARY_SQL = (
+    "WITH "
+    + CLEAN_RESERVATIONS_CTE
+    + ", "
+    + CLEAN_WEATHER_CTE
+    + """
+, nights AS (
+  SELECT c.reservation_id, unnest(generate_series(c.travel_date, c.travel_date + c.duration_nights - 1,
+                                                  INTERVAL 1 DAY))::DATE AS day, c.destination
+  FROM clean c WHERE c.travel_date IS NOT NULL
+), matched AS (
+  SELECT n.reservation_id, count(*) AS matched_days, avg(w.temp_max) AS avg_temp_max,
+         sum(w.precipitation) AS total_precipitation
+  FROM nights n JOIN clean_weather w ON w.destination = n.destination AND w.date = n.day
+  GROUP BY n.reservation_id
+)
+SELECT c.reservation_id, c.destination, c.travel_date, c.duration_nights,
+       CAST(coalesce(m.matched_days, 0) AS INTEGER) AS matched_days, m.avg_temp_max, m.total_precipitation
+FROM clean c LEFT JOIN matched m USING (reservation_id)
+"""
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import additive
 from wayfarer.operators import forecast as ops
-from wayfarer.plans.bookings import clean_reservations
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
 from wayfarer.sources.files import sink_csv
 
 HORIZON = 6
@@ -51,3 +51,63 @@ def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Write a forecast as one UTF-8 CSV file with a header. A forecast has
     six rows per destination, so one writer task is enough."""
     sink_csv(forecast.orderBy("destination", "ds"), path, single_file=True)
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+MONTHLY_DEMAND_CTE = """
+, counts AS (
+  SELECT destination, date_trunc('month', travel_date)::DATE AS ds, count(*) AS y
+  FROM clean WHERE travel_date IS NOT NULL GROUP BY ALL
+), spans AS (
+  SELECT destination, min(ds) AS first_ds, max(ds) AS last_ds FROM counts GROUP BY destination
+), monthly AS (
+  SELECT s.destination, m.ds::DATE AS ds, coalesce(c.y, 0)::BIGINT AS y
+  FROM spans s, LATERAL (SELECT unnest(generate_series(s.first_ds, s.last_ds, INTERVAL 1 MONTH)) AS ds) m
+  LEFT JOIN counts c ON c.destination = s.destination AND c.ds = m.ds
+), eligible AS (
+  SELECT * FROM monthly WHERE destination IN
+    (SELECT destination FROM monthly GROUP BY destination HAVING count(*) >= 6)
+)
+"""
+
+MONTHLY_DEMAND_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + "SELECT * FROM monthly"
+
+ELIGIBLE_SERIES_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + "SELECT * FROM eligible"
+
+FUTURE_MONTHS_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + """
+, last AS (SELECT destination, max(ds) AS last_ds FROM eligible GROUP BY destination)
+SELECT destination, (last_ds + to_months(h))::DATE AS ds, CAST(h AS INTEGER) AS h
+FROM last, (SELECT unnest(range(1, 7)) AS h)
+"""
+
+DEMAND_FORECAST_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + """
+, series AS (
+  SELECT destination, min(ds) AS start_ds, count(*) AS n, count(*) >= 24 AS seasonal
+  FROM eligible GROUP BY destination
+), pts AS (
+  SELECT e.destination, CAST(date_diff('month', s.start_ds, e.ds) AS DOUBLE) AS t, CAST(e.y AS DOUBLE) AS y,
+         CASE WHEN s.seasonal THEN month(e.ds) ELSE 0 END AS m
+  FROM eligible e JOIN series s USING (destination)
+), grp AS (
+  SELECT destination, m, count(*) AS nm, avg(t) AS tm, avg(y) AS ym FROM pts GROUP BY destination, m
+), dev AS (
+  SELECT p.destination, sum((p.t - g.tm) * (p.t - g.tm)) AS sxx, sum((p.t - g.tm) * (p.y - g.ym)) AS sxy,
+         sum((p.y - g.ym) * (p.y - g.ym)) AS syy
+  FROM pts p JOIN grp g ON p.destination = g.destination AND p.m = g.m GROUP BY p.destination
+), fit AS (
+  SELECT s.*, d.sxx, d.sxy / d.sxx AS slope,
+         sqrt(greatest(d.syy - (d.sxy / d.sxx) * d.sxy, 0) / (s.n - CASE WHEN s.seasonal THEN 13 ELSE 2 END)) AS s
+  FROM series s JOIN dev d USING (destination)
+), fut AS (
+  SELECT f.*, (l.last_ds + to_months(h))::DATE AS ds
+  FROM fit f JOIN (SELECT destination, max(ds) AS last_ds FROM eligible GROUP BY destination) l USING (destination),
+       (SELECT unnest(range(1, 7)) AS h)
+), pred AS (
+  SELECT u.ds, u.destination, g.ym + u.slope * (date_diff('month', u.start_ds, u.ds) - g.tm) AS yhat,
+         1.281552 * u.s * sqrt(1 + 1.0 / g.nm + power(date_diff('month', u.start_ds, u.ds) - g.tm, 2) / u.sxx) AS half
+  FROM fut u JOIN grp g ON g.destination = u.destination
+   AND g.m = CASE WHEN u.seasonal THEN month(u.ds) ELSE 0 END
+)
+SELECT ds, yhat, yhat - half AS yhat_lower, yhat + half AS yhat_upper, destination FROM pred
+"""

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from wayfarer.functions.dates import month_start
 from wayfarer.functions.numeric import is_number, safe_ratio
 from wayfarer.functions.text import fold_name
-from wayfarer.plans.bookings import bookings_per_destination, clean_reservations, raw_reservations
+from wayfarer.plans.bookings import (
+    CLEAN_RESERVATIONS_CTE,
+    bookings_per_destination,
+    clean_reservations,
+    raw_reservations,
+)
 from wayfarer.sources.schemas import RAW_TABLES
 from wayfarer.sources.tables import read_table
 
@@ -282,3 +287,140 @@ def unknown_destinations(spark: SparkSession, root: str) -> DataFrame:
         "n_rows",
         F.when(F.col("_matches") == 1, F.col("_name")).alias("suggested_name"),
     )
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+_WITH_CLEAN = "WITH " + CLEAN_RESERVATIONS_CTE
+
+BOOKINGS_BY_DESTINATION_SQL = _WITH_CLEAN + """
+SELECT destination, count(*) AS count FROM clean GROUP BY destination ORDER BY count DESC, destination
+"""
+
+DISTINCT_DESTINATIONS_SQL = _WITH_CLEAN + "SELECT DISTINCT destination FROM clean"
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'destinations' AS table_name, count(*) AS row_count FROM destinations
+UNION ALL SELECT 'reservations_raw', count(*) FROM reservations_raw
+UNION ALL SELECT 'reviews_raw', count(*) FROM reviews_raw
+UNION ALL SELECT 'weather_raw', count(*) FROM weather_raw
+UNION ALL SELECT 'weather_responses', count(*) FROM weather_responses
+UNION ALL SELECT 'stays_raw', count(*) FROM stays_raw
+"""
+
+LEAD_TIME_BY_DESTINATION_SQL = _WITH_CLEAN + """
+SELECT destination, count(lead_time_days) AS n_dated, avg(lead_time_days) AS avg_lead_time,
+       min(lead_time_days) AS min_lead_time, max(lead_time_days) AS max_lead_time,
+       count(*) FILTER (WHERE lead_time_days < 0) AS n_negative
+FROM clean GROUP BY destination
+"""
+
+NATIONALITY_MIX_SQL = _WITH_CLEAN + """
+SELECT destination, nationality, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY destination) AS share
+FROM clean GROUP BY destination, nationality
+"""
+
+PARTY_SIZE_MIX_SQL = _WITH_CLEAN + """
+SELECT destination, n_travelers, count(*) AS count,
+       count(*) / sum(count(*)) OVER (PARTITION BY destination) AS share
+FROM clean GROUP BY destination, n_travelers
+"""
+
+TOP_CLIENTS_BY_SPEND_SQL = _WITH_CLEAN + """
+, spend AS (
+  SELECT client_id, CAST(round(sum(CAST(total_price AS DECIMAL(38, 10))), 2) AS DOUBLE) AS total_spend,
+         count(*) AS nb_reservations
+  FROM clean GROUP BY client_id
+)
+SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, client_id) AS INTEGER) AS rank,
+       client_id, total_spend, nb_reservations
+FROM spend QUALIFY rank <= 100
+"""
+
+REPEAT_CLIENTS_SQL = _WITH_CLEAN + """
+, pairs AS (SELECT destination, client_id, count(*) AS n FROM clean GROUP BY destination, client_id)
+SELECT destination, count(*) AS n_clients, count(*) FILTER (WHERE n >= 2) AS n_repeat,
+       (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_share
+FROM pairs GROUP BY destination
+"""
+
+CLIENT_ATTRIBUTE_CONFLICTS_SQL = _WITH_CLEAN + """
+SELECT client_id, count(*) AS nb_reservations, count(DISTINCT nationality) AS n_nationalities,
+       count(DISTINCT client_age) AS n_ages
+FROM clean GROUP BY client_id
+HAVING count(DISTINCT nationality) > 1 OR count(DISTINCT client_age) > 1
+"""
+
+PEAK_SEASON_SHARE_SQL = _WITH_CLEAN + """
+SELECT d.destination_id, d.name,
+       count(c.reservation_id) AS n_bookings,
+       count(c.reservation_id) FILTER (WHERE list_contains(d.peak_months, month(c.travel_date))) AS n_peak,
+       CASE WHEN count(c.reservation_id) > 0 THEN
+         (count(c.reservation_id) FILTER (WHERE list_contains(d.peak_months, month(c.travel_date))))
+         / count(c.reservation_id) END AS peak_share
+FROM destinations d LEFT JOIN clean c ON c.destination = d.name AND c.travel_date IS NOT NULL
+GROUP BY d.destination_id, d.name
+"""
+
+SEASONAL_PRICE_INDEX_SQL = _WITH_CLEAN + """
+, priced AS (
+  SELECT d.destination_id, d.name, c.price_per_night AS p,
+         list_contains(d.peak_months, month(c.travel_date)) AS peak
+  FROM destinations d LEFT JOIN clean c
+    ON c.destination = d.name AND c.travel_date IS NOT NULL
+   AND c.price_per_night IS NOT NULL AND NOT isnan(c.price_per_night)
+), means AS (
+  SELECT destination_id, name, avg(p) FILTER (WHERE peak) AS avg_peak_price,
+         avg(p) FILTER (WHERE NOT peak) AS avg_offpeak_price
+  FROM priced GROUP BY destination_id, name
+)
+SELECT *, CASE WHEN avg_offpeak_price <> 0 THEN avg_peak_price / avg_offpeak_price END AS peak_ratio FROM means
+"""
+
+BOOKING_CURVE_SQL = _WITH_CLEAN + """
+, dated AS (SELECT destination, lead_time_days FROM clean WHERE lead_time_days IS NOT NULL),
+thresholds AS (SELECT unnest([0, 7, 14, 30, 60, 90, 120, 180]) AS days_before)
+SELECT destination, CAST(days_before AS INTEGER) AS days_before,
+       count(*) FILTER (WHERE lead_time_days >= days_before) AS n_ahead,
+       (count(*) FILTER (WHERE lead_time_days >= days_before)) / count(*) AS share_ahead
+FROM dated, thresholds GROUP BY destination, days_before
+"""
+
+BOOKING_PACE_BY_MONTH_SQL = _WITH_CLEAN + """
+SELECT destination, date_trunc('month', booking_date)::DATE AS booking_month, count(*) AS bookings,
+       count(*) FILTER (WHERE date_trunc('month', travel_date) > date_trunc('month', booking_date)) AS travel_after
+FROM clean WHERE booking_date IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_REVENUE_BY_DESTINATION_SQL = _WITH_CLEAN + """
+SELECT destination, date_trunc('month', travel_date)::DATE AS ds, sum(total_price) AS revenue,
+       count(*) AS bookings, sum(n_travelers)::BIGINT AS travellers
+FROM clean WHERE travel_date IS NOT NULL GROUP BY ALL
+"""
+
+PRICE_RULE_VIOLATIONS_SQL = _WITH_CLEAN + """
+, priced AS (
+  SELECT reservation_id, price_per_night, duration_nights, n_travelers, total_price,
+         price_per_night * duration_nights * (1.0 + 0.15 * (n_travelers - 1)) AS expected_total
+  FROM clean WHERE price_per_night IS NOT NULL AND NOT isnan(price_per_night)
+)
+SELECT *, CASE WHEN expected_total <> 0 THEN total_price / expected_total END AS ratio
+FROM priced WHERE abs(total_price - expected_total) > 0.011
+"""
+
+UNKNOWN_DESTINATIONS_SQL = """
+WITH vals AS (
+  SELECT destination, count(*) AS n_rows FROM reservations_raw
+  WHERE destination IS NOT NULL GROUP BY destination
+), unknown AS (
+  SELECT * FROM vals WHERE destination NOT IN (SELECT name FROM destinations)
+), folded AS (
+  SELECT strip_accents(lower(regexp_replace(name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))) AS k,
+         count(*) AS m, min(name) AS name
+  FROM destinations GROUP BY k
+)
+SELECT u.destination, u.n_rows, CASE WHEN f.m = 1 THEN f.name END AS suggested_name
+FROM unknown u LEFT JOIN folded f
+  ON strip_accents(lower(regexp_replace(u.destination, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g'))) = f.k
+"""

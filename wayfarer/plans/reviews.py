@@ -143,3 +143,42 @@ def reviews_csv_export(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_path(spark, "reviews_csv")
     export_reviews_csv(clean_reviews(spark, root), path)
     return read_reviews_csv(spark, path)
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+CLEAN_REVIEWS_CTE = """
+clean_reviews AS (
+  SELECT review_text, min(rating) AS rating, CAST(length(review_text) AS INTEGER) AS review_length
+  FROM (SELECT trim(Review, ' ') AS review_text, CAST(Rating AS DOUBLE) AS rating FROM reviews_raw)
+  WHERE review_text IS NOT NULL AND length(review_text) > 10
+    AND rating IS NOT NULL AND NOT isnan(rating) AND rating BETWEEN 1 AND 5
+  GROUP BY review_text
+)
+"""
+
+REVIEW_LENGTH_BY_RATING_SQL = "WITH " + CLEAN_REVIEWS_CTE + """
+SELECT rating, count(*) AS n_reviews, avg(review_length) AS avg_length, max(review_length) AS max_length
+FROM clean_reviews GROUP BY rating ORDER BY rating
+"""
+
+PREVIEW_REVIEWS_SQL = "WITH " + CLEAN_REVIEWS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY review_text) AS INTEGER) AS position,
+       substr(review_text, 1, 80) AS preview, rating, review_length
+FROM clean_reviews ORDER BY review_text LIMIT 10
+"""
+
+REVIEW_DUPLICATES_SQL = """
+SELECT trim(Review, ' ') AS review_text, count(*) AS n_rows, count(DISTINCT Rating) AS n_ratings,
+       min(Rating) FILTER (WHERE NOT isnan(Rating)) AS min_rating,
+       max(Rating) FILTER (WHERE NOT isnan(Rating)) AS max_rating
+FROM reviews_raw WHERE Review IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+REVIEWS_CSV_EXPORT_SQL = "WITH " + CLEAN_REVIEWS_CTE + "SELECT review_text, rating, review_length FROM clean_reviews"
+
+INSPECT_REVIEWS_SQL = """
+SELECT 1 AS position, 'Review' AS column_name, 'string' AS data_type, (SELECT count(*) FROM reviews_raw) AS row_count
+UNION ALL
+SELECT 2, 'Rating', 'double', (SELECT count(*) FROM reviews_raw)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import segments as ops
-from wayfarer.plans.bookings import clean_reservations
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
 from wayfarer.sources.files import sink_parquet
 
 # Segment centres used by ``assign_segments`` when none are given: the
@@ -134,3 +134,13 @@ def segment_cost_by_k(spark: SparkSession, root: str, ks=(2, 3, 4, 5, 6, 7, 8),
         counts = ops.assign(z, centres).groupBy("segment").count().collect()
         rows.append((k, float(ops.within_cost(z, centres)), min(r["count"] for r in counts), sum(r["count"] for r in counts)))
     return spark.createDataFrame(rows, "k int, cost double, smallest_segment long, n_clients long")
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+CLIENT_PROFILE_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + """
+SELECT client_id, count(*) AS nb_reservations, avg(total_price) AS avg_spend,
+       avg(duration_nights) AS avg_duration, avg(lead_time_days) AS avg_lead_time,
+       avg(n_travelers) AS avg_travelers
+FROM clean GROUP BY client_id
+"""

@@ -109,3 +109,44 @@ def stays_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
         "travellers",
         F.try_divide(F.col("bookings") * F.lit(1000.0), F.col("nuitees")).alias("bookings_per_1000_nights"),
     )
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+# Cell conversion: drop every white-space character, then accept a plain
+# decimal whose fractional part is all zeros.
+_CELL = (
+    "CASE WHEN regexp_matches(regexp_replace({c}, '[\\s\\p{{Z}}]+', '', 'g'), '^[+-]?[0-9]+(\\.0*)?$') "
+    "THEN TRY_CAST(regexp_extract(regexp_replace({c}, '[\\s\\p{{Z}}]+', '', 'g'), '^([+-]?[0-9]+)', 1) AS BIGINT) "
+    "END AS {c}"
+)
+_BLANK = "({c} IS NULL OR length(regexp_replace({c}, '[\\s\\p{{Z}}]+', '', 'g')) = 0)"
+_YEARS = [f"y{y}" for y in range(2012, 2025)]
+
+NORMALIZE_STAYS_SQL = (
+    "SELECT provinces, "
+    + ", ".join(_CELL.format(c=c) for c in _YEARS)
+    + " FROM stays_raw WHERE NOT ("
+    + " AND ".join(_BLANK.format(c=c) for c in ["provinces", *_YEARS])
+    + ") AND NOT "
+    + _BLANK.format(c="provinces")
+)
+
+UNPARSED_STAYS_ROWS_SQL = (
+    "SELECT * FROM (" + NORMALIZE_STAYS_SQL + ") WHERE " + " OR ".join(f"{c} IS NULL" for c in _YEARS)
+)
+
+STAYS_BY_YEAR_SQL = (
+    "SELECT provinces AS destination, substr(year_col, 2, 4) AS year, nuitees FROM ("
+    + NORMALIZE_STAYS_SQL
+    + ") UNPIVOT INCLUDE NULLS (nuitees FOR year_col IN ("
+    + ", ".join(_YEARS)
+    + "))"
+)
+
+STAYS_TOTALS_BY_YEAR_SQL = (
+    "SELECT year, sum(nuitees) AS total_nuitees, count(nuitees) AS n_reported, "
+    "count(*) FILTER (WHERE nuitees IS NULL) AS n_missing FROM ("
+    + STAYS_BY_YEAR_SQL.replace("FROM (" + NORMALIZE_STAYS_SQL + ")", "FROM (SELECT DISTINCT * FROM (" + NORMALIZE_STAYS_SQL + "))")
+    + ") GROUP BY year"
+)

@@ -115,3 +115,54 @@ def weather_extremes(spark: SparkSession, root: str) -> DataFrame:
         F.col("_w.d").alias("wettest_date"),
         F.col("_w.v").alias("max_precipitation"),
     )
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+CLEAN_WEATHER_CTE = """
+clean_weather AS (
+  SELECT date, temp_max, temp_min, precipitation, destination FROM (
+    SELECT CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                THEN TRY_CAST(date AS DATE) END AS date,
+           temp_max, temp_min, precipitation, destination
+    FROM weather_raw WHERE destination IS NOT NULL AND temp_max IS NOT NULL
+  )
+  QUALIFY row_number() OVER (PARTITION BY date, destination
+      ORDER BY temp_max NULLS LAST, temp_min NULLS LAST, precipitation NULLS LAST) = 1
+)
+"""
+
+CLEAN_WEATHER_SQL = "WITH " + CLEAN_WEATHER_CTE + "SELECT * FROM clean_weather"
+
+MONTHLY_WEATHER_SQL = "WITH " + CLEAN_WEATHER_CTE + """
+SELECT destination, date_trunc('month', date)::DATE AS ds, count(*) AS n_days,
+       avg(temp_max) AS avg_temp_max, avg(temp_min) AS avg_temp_min,
+       sum(precipitation) AS total_precipitation,
+       count(*) FILTER (WHERE precipitation > 0) AS rainy_days
+FROM clean_weather WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+WEATHER_DATE_GAPS_SQL = "WITH " + CLEAN_WEATHER_CTE + """
+, nxt AS (
+  SELECT destination, date, lead(date) OVER (PARTITION BY destination ORDER BY date) AS next_date
+  FROM clean_weather WHERE date IS NOT NULL
+)
+SELECT destination, date + 1 AS gap_start, next_date - 1 AS gap_end,
+       CAST(date_diff('day', date, next_date) - 1 AS INTEGER) AS gap_days
+FROM nxt WHERE date_diff('day', date, next_date) > 1
+"""
+
+WEATHER_EXTREMES_SQL = "WITH " + CLEAN_WEATHER_CTE + """
+, dated AS (SELECT *, CAST(year(date) AS INTEGER) AS yr FROM clean_weather WHERE date IS NOT NULL),
+hot AS (
+  SELECT destination, yr, date AS hottest_date, temp_max AS max_temp FROM dated
+  QUALIFY row_number() OVER (PARTITION BY destination, yr ORDER BY temp_max DESC, date) = 1
+),
+wet AS (
+  SELECT destination, yr, date AS wettest_date, precipitation AS max_precipitation FROM dated
+  WHERE precipitation IS NOT NULL AND NOT isnan(precipitation)
+  QUALIFY row_number() OVER (PARTITION BY destination, yr ORDER BY precipitation DESC, date) = 1
+)
+SELECT h.destination, h.yr AS year, hottest_date, max_temp, wettest_date, max_precipitation
+FROM hot h LEFT JOIN wet w ON h.destination = w.destination AND h.yr = w.yr
+"""

@@ -8,10 +8,10 @@ counts travel to the driver.
 Iterations continue until no client changes segment, so the result is a
 fixed point: each client is nearest to its own segment's mean.
 
-Initial centres come from k-means++ seeding driven by hashed draws of the
-client id: each pick is a distributed ``min`` over clients of an
-exponential race key, so seeding samples in proportion to squared distance
-yet does not depend on how the input is partitioned.
+Starting centres come from k-means solved in NumPy on a bounded sample of
+clients chosen by a hash of the client id (so the sample has a fixed size
+and does not depend on partitioning); the distributed steps then usually
+need only a few passes to reach the full-data fixed point.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from __future__ import annotations
 import logging
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,15 +152,54 @@ def _farthest_point(z: DataFrame, centres: list[list[float]], cols) -> list[floa
     return list(z.agg(F.max_by(F.struct(*point), d).alias("p")).first()["p"])
 
 
-def fit_kmeans(z: DataFrame, k: int = 4, seed: int = 42, cols=Z_FEATURES) -> list[list[float]]:
+def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[list[float]] | None:
+    """Starting centres from k-means on a bounded sample, solved in NumPy.
+
+    The sample keeps clients whose hashed draw falls under
+    ``max_points / n``, so it has about ``max_points`` rows whatever the data
+    size and does not depend on partitioning. Returns None when the sample
+    has fewer than k distinct points.
+    """
+    n = z.count()
+    if n == 0:
+        return None
+    fraction = min(1.0, max_points / n)
+    draw = uniform("client_id", seed, "presolve")
+    sample = z.filter(draw < F.lit(fraction)).select("client_id", *cols).collect()
+    sample.sort(key=lambda r: r["client_id"])
+    pts = np.array([[float(r[c]) for c in cols] for r in sample], dtype=float)
+    if len(np.unique(pts, axis=0)) < k:
+        return None
+    rng = np.random.default_rng(seed)
+    centres = [pts[rng.integers(len(pts))]]
+    for _ in range(1, k):
+        d2 = np.min(((pts[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
+        centres.append(pts[rng.choice(len(pts), p=d2 / d2.sum())])
+    c = np.array(centres)
+    for _ in range(MAX_ITERATIONS):
+        labels = np.argmin(((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
+        new = np.array([pts[labels == j].mean(axis=0) if np.any(labels == j) else c[j] for j in range(k)])
+        if np.array_equal(new, c):
+            break
+        c = new
+    return c.tolist()
+
+
+def fit_kmeans(
+    z: DataFrame, k: int = 4, seed: int = 42, cols=Z_FEATURES, presolve_points: int = 20_000
+) -> list[list[float]]:
     """Centres of a k-means fixed point of ``z`` (persist ``z`` first).
 
-    Each step moves every centre to the mean of its members; the loop stops
+    Starting centres come from a bounded-sample solve (or, failing that,
+    k-means++ seeding over all clients). Each distributed step then moves
+    every centre to the mean of its members over all clients; the loop stops
     when a step changes no client's segment, which makes the centres the
     means of their own members. An emptied segment restarts at the point
     farthest from its centre.
     """
-    centres = _seed_centres(z, k, seed, cols)
+    centres = _presolve(z, k, seed, cols, presolve_points) if presolve_points else None
+    if centres is None:
+        centres = _seed_centres(z, k, seed, cols)
     while len(centres) < k:
         centres.append(_farthest_point(z, centres, cols))
     previous = None

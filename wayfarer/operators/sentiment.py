@@ -66,35 +66,48 @@ def _int_map(d: dict[str, float]) -> Column:
     return F.create_map(*items)
 
 
+def _lexicon_columns(lexicon: Lexicon) -> tuple[Column, Column, Column]:
+    weights = _int_map(lexicon.words)
+    factors = _int_map(lexicon.intensifiers)
+    if lexicon.negators:
+        negators = F.array(*[F.lit(w.lower()) for w in lexicon.negators])
+    else:
+        negators = F.array().cast("array<string>")
+    return weights, factors, negators
+
+
 def polarity(text, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     """Polarity in [-1, 1] of a text column; NULL text scores 0.0."""
     text = F.col(text) if isinstance(text, str) else text
-    weights = _int_map(lexicon.words)
-    factors = _int_map(lexicon.intensifiers)
-    negators = F.array(*[F.lit(w.lower()) for w in lexicon.negators]) if lexicon.negators else F.array().cast(
-        "array<string>"
-    )
+    weights, factors, negators = _lexicon_columns(lexicon)
     tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return _polarity_of_tokens(tokens, weights, factors, negators)
+
+
+def _polarity_of_tokens(tokens: Column, weights: Column, factors: Column, negators: Column) -> Column:
+    # Each token is paired with the one and two before it by zipping shifted
+    # copies of the array, so the lambda never indexes into the array.
+    n = F.size(tokens)
+    none = F.array(F.lit(None).cast("string"))
+    prev1 = F.concat(none, F.slice(tokens, 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(none, none, F.slice(tokens, 1, F.greatest(n - 2, F.lit(0))))
+    triples = F.arrays_zip(tokens.alias("t"), prev1.alias("p1"), prev2.alias("p2"))
 
-    def contribution(tok: Column, i: Column) -> Column:
-        # ``i`` is 0-based; element_at is 1-based, so element_at(tokens, i)
-        # is the previous token.
-        prev = F.when(i >= 1, F.element_at(tokens, i))
-        prev2 = F.when(i >= 2, F.element_at(tokens, i - 1))
-        w = F.element_at(weights, tok)
-        f = F.element_at(factors, prev)
+    def contribution(x: Column) -> Column:
+        w = F.element_at(weights, x["t"])
+        f = F.element_at(factors, F.coalesce(x["p1"], F.lit("")))
         scaled = F.least(F.greatest(w * F.coalesce(f, F.lit(100)), F.lit(-10000)), F.lit(10000))
-        negated = F.coalesce(F.array_contains(negators, prev), F.lit(False)) | (
-            f.isNotNull() & F.coalesce(F.array_contains(negators, prev2), F.lit(False))
+        negated = F.coalesce(F.array_contains(negators, x["p1"]), F.lit(False)) | (
+            f.isNotNull() & F.coalesce(F.array_contains(negators, x["p2"]), F.lit(False))
         )
         # Units of 1/20000: a plain contribution is doubled, a negated one is
         # multiplied by -1 (that is -0.5 of the doubled value).
         return F.when(w.isNotNull(), F.when(negated, -scaled).otherwise(scaled * 2).cast("long"))
 
-    contribs = F.filter(F.transform(tokens, contribution), lambda x: x.isNotNull())
-    total = F.aggregate(contribs, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    n = F.size(contribs)
-    return F.when(n > 0, total.cast("double") / (F.lit(20000.0) * n)).otherwise(F.lit(0.0))
+    contribs = F.filter(F.transform(F.filter(triples, lambda x: x["t"].isNotNull()), contribution), lambda c: c.isNotNull())
+    total = F.aggregate(contribs, F.lit(0).cast("long"), lambda acc, c: acc + c)
+    count = F.size(contribs)
+    return F.when(count > 0, total.cast("double") / (F.lit(20000.0) * count)).otherwise(F.lit(0.0))
 
 
 def sentiment_label(p, band: float = NEUTRAL_BAND) -> Column:
@@ -105,7 +118,13 @@ def sentiment_label(p, band: float = NEUTRAL_BAND) -> Column:
 
 
 def score_reviews(reviews, lexicon: Lexicon = DEFAULT_LEXICON, text: str = "review_text"):
-    """Add ``polarity`` and ``sentiment`` to a reviews DataFrame."""
-    return reviews.withColumn("polarity", polarity(text, lexicon)).withColumn(
-        "sentiment", sentiment_label("polarity")
+    """Add ``polarity`` and ``sentiment`` to a reviews DataFrame.
+
+    Tokens are extracted once into a column, then scored, so the regular
+    expression runs once per text.
+    """
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    scored = reviews.withColumn("_tokens", tokens).withColumn(
+        "polarity", _polarity_of_tokens(F.col("_tokens"), *_lexicon_columns(lexicon))
     )
+    return scored.drop("_tokens").withColumn("sentiment", sentiment_label("polarity"))

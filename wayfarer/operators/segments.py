@@ -152,6 +152,14 @@ def _farthest_point(z: DataFrame, centres: list[list[float]], cols) -> list[floa
     return list(z.agg(F.max_by(F.struct(*point), d).alias("p")).first()["p"])
 
 
+def _assign_local(pts: np.ndarray, c: np.ndarray) -> np.ndarray:
+    labels = np.empty(len(pts), dtype=np.int64)
+    for lo in range(0, len(pts), 50_000):
+        chunk = pts[lo : lo + 50_000]
+        labels[lo : lo + 50_000] = np.argmin(((chunk[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
+    return labels
+
+
 def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[list[float]] | None:
     """Starting centres from k-means on a bounded sample, solved in NumPy.
 
@@ -165,19 +173,20 @@ def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[li
         return None
     fraction = min(1.0, max_points / n)
     draw = uniform("client_id", seed, "presolve")
-    sample = z.filter(draw < F.lit(fraction)).select("client_id", *cols).collect()
-    sample.sort(key=lambda r: r["client_id"])
-    pts = np.array([[float(r[c]) for c in cols] for r in sample], dtype=float)
+    sample = z.filter(draw < F.lit(fraction)).select("client_id", *cols).toArrow().to_pandas()
+    sample = sample.sort_values("client_id", kind="stable")
+    pts = sample[list(cols)].to_numpy(dtype=float)
     if len(np.unique(pts, axis=0)) < k:
         return None
     rng = np.random.default_rng(seed)
     centres = [pts[rng.integers(len(pts))]]
     for _ in range(1, k):
-        d2 = np.min(((pts[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
+        nearest_idx = _assign_local(pts, np.array(centres))
+        d2 = ((pts - np.array(centres)[nearest_idx]) ** 2).sum(axis=1)
         centres.append(pts[rng.choice(len(pts), p=d2 / d2.sum())])
     c = np.array(centres)
     for _ in range(MAX_ITERATIONS):
-        labels = np.argmin(((pts[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
+        labels = _assign_local(pts, c)
         new = np.array([pts[labels == j].mean(axis=0) if np.any(labels == j) else c[j] for j in range(k)])
         if np.array_equal(new, c):
             break
@@ -186,7 +195,7 @@ def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[li
 
 
 def fit_kmeans(
-    z: DataFrame, k: int = 4, seed: int = 42, cols=Z_FEATURES, presolve_points: int = 20_000
+    z: DataFrame, k: int = 4, seed: int = 42, cols=Z_FEATURES, presolve_points: int = 200_000
 ) -> list[list[float]]:
     """Centres of a k-means fixed point of ``z`` (persist ``z`` first).
 

@@ -1,4 +1,5 @@
-"""Each job against its reference SQL on DuckDB, over the sf0.01 tables."""
+"""Each job against its reference SQL on DuckDB, over the sf0.01 tables and
+the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
@@ -54,7 +55,7 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("sf", ["sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, sf):
     job, sql = CASES[name]

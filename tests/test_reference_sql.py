@@ -6,6 +6,7 @@ import pytest
 from tests.compare import duck, rows_equal
 from tests.conftest import data_root
 from wayfarer.plans import bookings, enrichment, forecast, reports, reviews, segments, stays, weather
+from wayfarer.streaming import reservations as stream
 
 CASES = {
     "quarantine_reservations": (bookings.quarantine_reservations, bookings.QUARANTINE_RESERVATIONS_SQL),
@@ -52,6 +53,9 @@ CASES = {
     "inspect_reviews": (reviews.inspect_reviews, reviews.INSPECT_REVIEWS_SQL),
     "reviews_csv_export": (reviews.reviews_csv_export, reviews.REVIEWS_CSV_EXPORT_SQL),
     "client_profile": (segments.client_profile, segments.CLIENT_PROFILE_SQL),
+    "stream_clean_reservations": (stream.stream_clean_reservations, stream.STREAM_CLEAN_RESERVATIONS_SQL),
+    "stream_monthly_demand": (stream.stream_monthly_demand, stream.STREAM_MONTHLY_DEMAND_SQL),
+    "stream_daily_arrivals": (stream.stream_daily_arrivals, stream.STREAM_DAILY_ARRIVALS_SQL),
 }
 
 

@@ -207,3 +207,47 @@ def stream_bookings_watermarked(spark: SparkSession, root: str) -> DataFrame:
             [], "window_start timestamp, window_end timestamp, destination string, n_rows bigint"
         )
     return df
+
+
+# -- reference SQL (DuckDB) used by the tests ---------------------------------
+
+# The streamed table after all rows landed in arrival order: the earliest
+# valid version of each id.
+EARLIEST_VALID_RESERVATIONS_CTE = """
+earliest AS (
+  SELECT * FROM reservations_raw
+  WHERE destination IS NOT NULL AND total_price > 0 AND NOT isnan(total_price)
+    AND duration_nights > 0 AND n_travelers > 0
+  QUALIFY row_number() OVER (
+    PARTITION BY reservation_id
+    ORDER BY received_at, client_id NULLS LAST, destination NULLS LAST, booking_date NULLS LAST,
+             travel_date NULLS LAST, duration_nights NULLS LAST, n_travelers NULLS LAST,
+             price_per_night NULLS LAST, total_price NULLS LAST, nationality NULLS LAST,
+             client_age NULLS LAST) = 1
+),
+streamed AS (
+  SELECT reservation_id, client_id, destination,
+    CASE WHEN regexp_matches(booking_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(booking_date AS DATE) END AS booking_date,
+    CASE WHEN regexp_matches(travel_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+         THEN TRY_CAST(travel_date AS DATE) END AS travel_date,
+    duration_nights, n_travelers, price_per_night, total_price, nationality, client_age, received_at
+  FROM earliest
+)
+"""
+
+STREAM_CLEAN_RESERVATIONS_SQL = "WITH " + EARLIEST_VALID_RESERVATIONS_CTE + """
+SELECT *, CAST(date_diff('day', booking_date, travel_date) AS INTEGER) AS lead_time_days FROM streamed
+"""
+
+STREAM_MONTHLY_DEMAND_SQL = "WITH " + EARLIEST_VALID_RESERVATIONS_CTE + """
+SELECT destination, date_trunc('month', travel_date)::DATE AS ds, count(*) AS y
+FROM streamed WHERE travel_date IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_DAILY_ARRIVALS_SQL = """
+SELECT CAST(date_trunc('day', timezone('UTC', received_at)) AS TIMESTAMP) AS window_start, count(*) AS n_rows,
+       count(*) FILTER (WHERE destination IS NOT NULL AND total_price > 0 AND NOT isnan(total_price)
+                        AND duration_nights > 0 AND n_travelers > 0) AS n_valid
+FROM reservations_raw GROUP BY 1
+"""

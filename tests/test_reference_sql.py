@@ -7,6 +7,7 @@ from tests.compare import duck, rows_equal
 from tests.conftest import data_root
 from wayfarer.plans import bookings, enrichment, forecast, reports, reviews, segments, stays, weather
 from wayfarer.streaming import reservations as stream
+from wayfarer.streaming import weather as stream_weather
 
 CASES = {
     "quarantine_reservations": (bookings.quarantine_reservations, bookings.QUARANTINE_RESERVATIONS_SQL),
@@ -53,6 +54,16 @@ CASES = {
     "inspect_reviews": (reviews.inspect_reviews, reviews.INSPECT_REVIEWS_SQL),
     "reviews_csv_export": (reviews.reviews_csv_export, reviews.REVIEWS_CSV_EXPORT_SQL),
     "client_profile": (segments.client_profile, segments.CLIENT_PROFILE_SQL),
+    "flatten_weather_responses": (weather.flatten_weather_responses, weather.FLATTEN_WEATHER_RESPONSES_SQL),
+    "quarantine_weather_payloads": (weather.quarantine_weather_payloads, weather.QUARANTINE_WEATHER_PAYLOADS_SQL),
+    "upsert_weather_responses": (weather.upsert_weather_responses, weather.UPSERT_WEATHER_RESPONSES_SQL),
+    "combined_weather": (weather.combined_weather, weather.COMBINED_WEATHER_SQL),
+    "demand_with_weather": (enrichment.demand_with_weather, enrichment.DEMAND_WITH_WEATHER_SQL),
+    "stays_growth": (stays.stays_growth, stays.STAYS_GROWTH_SQL),
+    "standardize_client_features": (segments.standardize_client_features, segments.STANDARDIZE_CLIENT_FEATURES_SQL),
+    "assign_segments": (segments.assign_segments, segments.ASSIGN_SEGMENTS_SQL),
+    "forecast_backtest": (forecast.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
+    "stream_weather_latest": (stream_weather.stream_weather_latest, weather.UPSERT_WEATHER_RESPONSES_SQL),
     "stream_clean_reservations": (stream.stream_clean_reservations, stream.STREAM_CLEAN_RESERVATIONS_SQL),
     "stream_monthly_demand": (stream.stream_monthly_demand, stream.STREAM_MONTHLY_DEMAND_SQL),
     "stream_daily_arrivals": (stream.stream_daily_arrivals, stream.STREAM_DAILY_ARRIVALS_SQL),

@@ -60,9 +60,13 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     for a in arrays[1:]:
         any_missing = any_missing | a.isNull()
     ragged = (sizes[0] != sizes[1]) | (sizes[0] != sizes[2]) | (sizes[0] != sizes[3])
+    # A complete object parses (keys are listed) and ends with its closing
+    # brace; a truncated one fails to parse, and text after the object fails
+    # the brace test.
+    complete_object = F.json_object_keys("payload").isNotNull() & F.col("payload").rlike(r"\}\s*$")
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
-        .when(F.json_object_keys("payload").isNull(), F.lit("invalid_json"))
+        .when(~complete_object, F.lit("invalid_json"))
         .when(F.col("_doc.daily").isNull() | any_missing, F.lit("missing_daily"))
         .when(ragged, F.lit("ragged_arrays"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.operators import weather as wops
 from wayfarer.operators.forecast import monthly_demand as build_monthly_demand
 from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
+from wayfarer.plans.forecast import MONTHLY_DEMAND_CTE
 from wayfarer.plans.weather import CLEAN_WEATHER_CTE, clean_weather, monthly_weather
 from wayfarer.sources.files import sink_parquet
 
@@ -160,3 +161,20 @@ SELECT c.reservation_id, c.destination, c.travel_date, c.duration_nights,
 FROM clean c LEFT JOIN matched m USING (reservation_id)
 """
 )
+
+DEMAND_WITH_WEATHER_SQL = (
+    "WITH "
+    + CLEAN_RESERVATIONS_CTE
+    + MONTHLY_DEMAND_CTE
+    + ", "
+    + CLEAN_WEATHER_CTE
+    + """
+, mw AS (
+  SELECT destination, date_trunc('month', date)::DATE AS ds, avg(temp_max) AS avg_temp_max,
+         sum(precipitation) AS total_precipitation, count(*) FILTER (WHERE precipitation > 0) AS rainy_days
+  FROM clean_weather WHERE date IS NOT NULL GROUP BY ALL
+)
+SELECT m.destination, m.ds, m.y, w.avg_temp_max, w.total_precipitation, w.rainy_days
+FROM monthly m LEFT JOIN mw w ON w.destination = m.destination AND w.ds = m.ds
+"""
+)

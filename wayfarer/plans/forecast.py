@@ -111,3 +111,33 @@ DEMAND_FORECAST_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + ""
 )
 SELECT ds, yhat, yhat - half AS yhat_lower, yhat + half AS yhat_upper, destination FROM pred
 """
+
+FORECAST_BACKTEST_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + MONTHLY_DEMAND_CTE + """
+, long_series AS (
+  SELECT destination, max(ds) AS last_ds FROM monthly GROUP BY destination HAVING count(*) >= 12
+), marked AS (
+  SELECT m.*, m.ds > (s.last_ds - INTERVAL 6 MONTH) AS held FROM monthly m JOIN long_series s USING (destination)
+), train AS (SELECT destination, ds, y FROM marked WHERE NOT held),
+held_out AS (SELECT destination, ds, y FROM marked WHERE held),
+series AS (
+  SELECT destination, min(ds) AS start_ds, count(*) AS n, count(*) >= 24 AS seasonal FROM train GROUP BY destination
+), pts AS (
+  SELECT e.destination, CAST(date_diff('month', s.start_ds, e.ds) AS DOUBLE) AS t, CAST(e.y AS DOUBLE) AS y,
+         CASE WHEN s.seasonal THEN month(e.ds) ELSE 0 END AS m
+  FROM train e JOIN series s USING (destination)
+), grp AS (
+  SELECT destination, m, count(*) AS nm, avg(t) AS tm, avg(y) AS ym FROM pts GROUP BY destination, m
+), dev AS (
+  SELECT p.destination, sum((p.t - g.tm) * (p.t - g.tm)) AS sxx, sum((p.t - g.tm) * (p.y - g.ym)) AS sxy
+  FROM pts p JOIN grp g ON p.destination = g.destination AND p.m = g.m GROUP BY p.destination
+), fit AS (
+  SELECT s.*, d.sxy / d.sxx AS slope FROM series s JOIN dev d USING (destination)
+)
+SELECT h.destination, h.ds, h.y,
+       g.ym + f.slope * (date_diff('month', f.start_ds, h.ds) - g.tm) AS yhat,
+       g.ym + f.slope * (date_diff('month', f.start_ds, h.ds) - g.tm) - h.y AS error,
+       CASE WHEN h.y <> 0 THEN abs(g.ym + f.slope * (date_diff('month', f.start_ds, h.ds) - g.tm) - h.y) / h.y END
+         AS abs_pct_error
+FROM held_out h JOIN fit f USING (destination)
+JOIN grp g ON g.destination = h.destination AND g.m = CASE WHEN f.seasonal THEN month(h.ds) ELSE 0 END
+"""

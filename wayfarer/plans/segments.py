@@ -144,3 +144,47 @@ SELECT client_id, count(*) AS nb_reservations, avg(total_price) AS avg_spend,
        avg(n_travelers) AS avg_travelers
 FROM clean GROUP BY client_id
 """
+
+STANDARDIZED_CTE = """
+, profiles AS (
+  SELECT client_id, count(*) AS nb_reservations, avg(total_price) AS avg_spend,
+         avg(duration_nights) AS avg_duration, avg(lead_time_days) AS avg_lead_time,
+         avg(n_travelers) AS avg_travelers
+  FROM clean GROUP BY client_id
+), complete_profiles AS (
+  SELECT * FROM profiles WHERE avg_lead_time IS NOT NULL AND avg_spend IS NOT NULL
+    AND avg_duration IS NOT NULL AND avg_travelers IS NOT NULL
+), stats AS (
+  SELECT avg(nb_reservations) m1, stddev_samp(nb_reservations) s1, avg(avg_spend) m2, stddev_samp(avg_spend) s2,
+         avg(avg_duration) m3, stddev_samp(avg_duration) s3, avg(avg_lead_time) m4, stddev_samp(avg_lead_time) s4,
+         avg(avg_travelers) m5, stddev_samp(avg_travelers) s5
+  FROM complete_profiles
+), z AS (
+  SELECT client_id,
+    CASE WHEN coalesce(s1, 0) = 0 THEN 0.0 ELSE (nb_reservations - m1) / s1 END AS z_nb_reservations,
+    CASE WHEN coalesce(s2, 0) = 0 THEN 0.0 ELSE (avg_spend - m2) / s2 END AS z_avg_spend,
+    CASE WHEN coalesce(s3, 0) = 0 THEN 0.0 ELSE (avg_duration - m3) / s3 END AS z_avg_duration,
+    CASE WHEN coalesce(s4, 0) = 0 THEN 0.0 ELSE (avg_lead_time - m4) / s4 END AS z_avg_lead_time,
+    CASE WHEN coalesce(s5, 0) = 0 THEN 0.0 ELSE (avg_travelers - m5) / s5 END AS z_avg_travelers
+  FROM complete_profiles, stats
+)
+"""
+
+STANDARDIZE_CLIENT_FEATURES_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + STANDARDIZED_CTE + "SELECT * FROM z"
+
+
+def _distance_sql(centre: list[float]) -> str:
+    cols = ["z_nb_reservations", "z_avg_spend", "z_avg_duration", "z_avg_lead_time", "z_avg_travelers"]
+    return " + ".join(f"(({c}) - ({v!r})) * (({c}) - ({v!r}))" for c, v in zip(cols, centre))
+
+
+ASSIGN_SEGMENTS_SQL = (
+    "WITH "
+    + CLEAN_RESERVATIONS_CTE
+    + STANDARDIZED_CTE
+    + ", d AS (SELECT client_id, "
+    + ", ".join(f"{_distance_sql(c)} AS d{j}" for j, c in enumerate(DEFAULT_CENTRES))
+    + " FROM z) SELECT client_id, CAST(CASE WHEN d0 <= d1 AND d0 <= d2 AND d0 <= d3 THEN 0 "
+    "WHEN d1 <= d2 AND d1 <= d3 THEN 1 WHEN d2 <= d3 THEN 2 ELSE 3 END AS INTEGER) AS segment, "
+    "least(d0, d1, d2, d3) AS distance FROM d"
+)

@@ -150,3 +150,13 @@ STAYS_TOTALS_BY_YEAR_SQL = (
     + STAYS_BY_YEAR_SQL.replace("FROM (" + NORMALIZE_STAYS_SQL + ")", "FROM (SELECT DISTINCT * FROM (" + NORMALIZE_STAYS_SQL + "))")
     + ") GROUP BY year"
 )
+
+STAYS_GROWTH_SQL = (
+    "WITH per_year AS (SELECT destination, year, sum(nuitees) AS nuitees FROM ("
+    + STAYS_BY_YEAR_SQL.replace("FROM (" + NORMALIZE_STAYS_SQL + ")", "FROM (SELECT DISTINCT * FROM (" + NORMALIZE_STAYS_SQL + "))")
+    + ") GROUP BY destination, year) "
+    "SELECT c.destination, c.year, c.nuitees, p.nuitees AS prev_nuitees, "
+    "CASE WHEN p.nuitees <> 0 THEN (c.nuitees - p.nuitees) / p.nuitees END AS growth "
+    "FROM per_year c LEFT JOIN per_year p ON p.destination = c.destination "
+    "AND CAST(p.year AS INTEGER) = CAST(c.year AS INTEGER) - 1"
+)

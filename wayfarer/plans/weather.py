@@ -166,3 +166,67 @@ wet AS (
 SELECT h.destination, h.yr AS year, hottest_date, max_temp, wettest_date, max_precipitation
 FROM hot h LEFT JOIN wet w ON h.destination = w.destination AND h.yr = w.yr
 """
+
+
+# Captures: the first failing check of each, then the daily rows of the
+# readable ones (the four arrays unnested side by side).
+PARSED_CAPTURES_CTE = """
+parsed AS (
+  SELECT response_id, destination, fetched_at, payload, CASE
+    WHEN payload IS NULL THEN 'null_payload'
+    WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT' THEN 'invalid_json'
+    WHEN coalesce(json_type(payload, '$.daily.time'), '') <> 'ARRAY'
+      OR coalesce(json_type(payload, '$.daily.temperature_2m_max'), '') <> 'ARRAY'
+      OR coalesce(json_type(payload, '$.daily.temperature_2m_min'), '') <> 'ARRAY'
+      OR coalesce(json_type(payload, '$.daily.precipitation_sum'), '') <> 'ARRAY' THEN 'missing_daily'
+    WHEN json_array_length(payload, '$.daily.time') <> json_array_length(payload, '$.daily.temperature_2m_max')
+      OR json_array_length(payload, '$.daily.time') <> json_array_length(payload, '$.daily.temperature_2m_min')
+      OR json_array_length(payload, '$.daily.time') <> json_array_length(payload, '$.daily.precipitation_sum')
+      THEN 'ragged_arrays'
+    END AS reason
+  FROM weather_responses
+),
+typed_captures AS (
+  SELECT response_id, fetched_at, destination,
+    json_transform(payload, '{"daily": {"time": ["VARCHAR"], "temperature_2m_max": ["DOUBLE"],
+      "temperature_2m_min": ["DOUBLE"], "precipitation_sum": ["DOUBLE"]}}') AS j
+  FROM parsed WHERE reason IS NULL
+),
+flat AS (
+  SELECT response_id, fetched_at, destination,
+    unnest(j.daily.time) AS t, unnest(j.daily.temperature_2m_max) AS temp_max,
+    unnest(j.daily.temperature_2m_min) AS temp_min, unnest(j.daily.precipitation_sum) AS precipitation
+  FROM typed_captures
+),
+flattened AS (
+  SELECT response_id, fetched_at, destination,
+    CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(t AS DATE) END AS date,
+    temp_max, temp_min, precipitation
+  FROM flat
+)
+"""
+
+FLATTEN_WEATHER_RESPONSES_SQL = "WITH " + PARSED_CAPTURES_CTE + "SELECT * FROM flattened"
+
+QUARANTINE_WEATHER_PAYLOADS_SQL = (
+    "WITH " + PARSED_CAPTURES_CTE + "SELECT response_id, destination, fetched_at, reason FROM parsed "
+    "WHERE reason IS NOT NULL"
+)
+
+UPSERT_WEATHER_RESPONSES_SQL = "WITH " + PARSED_CAPTURES_CTE + """
+SELECT destination, date, temp_max, temp_min, precipitation, fetched_at, response_id FROM flattened
+WHERE destination IS NOT NULL AND date IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY destination, date ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+COMBINED_WEATHER_SQL = (
+    "WITH "
+    + PARSED_CAPTURES_CTE
+    + """, combined_raw AS (
+  SELECT date, temp_max, temp_min, precipitation, destination FROM weather_raw
+  UNION ALL
+  SELECT strftime(date, '%Y-%m-%d'), temp_max, temp_min, precipitation, destination FROM flattened
+), """
+    + CLEAN_WEATHER_CTE.replace("FROM weather_raw", "FROM combined_raw")
+    + "SELECT * FROM clean_weather"
+)

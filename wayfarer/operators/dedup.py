@@ -40,11 +40,22 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | C
     """One row per ``keys``: the first by ``order_by``, NULLs last.
 
     NULL key values form one group. Output columns keep the input order.
+    Columns that are plain order keys are read back from the order fields,
+    so the aggregated struct carries each value once.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(*order_fields(order_by), F.struct(*others).alias("_row")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, "_best._row.*").select(*df.columns)
+    as_order_key = {item: i for i, item in enumerate(order_by) if isinstance(item, str)}
+    rest = [c for c in others if c not in as_order_key]
+    fields = order_fields(order_by)
+    if rest:
+        fields.append(F.struct(*rest).alias("_row"))
+    best = F.min(F.struct(*fields)).alias("_best")
+    picked = [
+        F.col(f"_best._v{as_order_key[c]}").alias(c) if c in as_order_key else F.col(f"_best._row.{c}").alias(c)
+        for c in others
+    ]
+    return df.groupBy(*keys).agg(best).select(*keys, *picked).select(*df.columns)
 
 
 def first_per_key_by_other_columns(df: DataFrame, keys: Sequence[str]) -> DataFrame:

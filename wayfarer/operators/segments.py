@@ -46,6 +46,14 @@ def client_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def assemble_features(df: DataFrame, cols=FEATURES, out: str = "features") -> DataFrame:
+    """Pack feature columns into one Spark ML vector column, for callers that
+    feed ``pyspark.ml`` estimators; rows with a NULL feature are skipped."""
+    from pyspark.ml.feature import VectorAssembler
+
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="skip").transform(df)
+
+
 def complete(features=FEATURES) -> Column:
     out = F.lit(True)
     for f in features:

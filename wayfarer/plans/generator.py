@@ -19,7 +19,7 @@ Per booking:
   (travellers - 1)), rounded to cents;
 * client: one of n // 3 accounts, uniformly; nationality and age are drawn
   per booking;
-* received_at: within three days after the booking date.
+* received_at: within three days after the booking date (UTC).
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions import draws
 from wayfarer.functions.numeric import clip_to_int
+from wayfarer.functions.synthetic import days_before, format_id, seasonal_date, seasonal_weight, stay_price
 from wayfarer.sources.tables import read_table
 
 # Party sizes 1 to 6 and their weights.
@@ -40,8 +41,6 @@ NATIONALITY_WEIGHTS = [
     ("MA", 0.30), ("FR", 0.25), ("ES", 0.12), ("GB", 0.10),
     ("DE", 0.08), ("US", 0.07), ("BE", 0.05), ("OTHER", 0.03),
 ]
-PEAK_WEIGHT = 3.0
-OFF_PEAK_WEIGHT = 1.0
 DATE_TRIES = 5
 MAX_DESTINATIONS = 100_000
 
@@ -74,33 +73,22 @@ def generate_reservations(
     weights = [float(r["popularity_weight"]) for r in lookup]
 
     rid = F.col("id")
-    days = (end - start).days + 1
     df = spark.range(1, n + 1)
     dest_idx = draws.weighted_index(draws.uniform(rid, seed, "destination"), weights) + 1
     df = df.withColumn("_d", dest_idx)
     peak_list = F.element_at(peaks, F.col("_d"))
-
-    # Seasonal travel date by rejection sampling with at most DATE_TRIES tries.
-    travel = None
-    for attempt in reversed(range(DATE_TRIES)):
-        offset = draws.uniform_int(rid, seed, f"date{attempt}", 0, days - 1)
-        candidate = F.date_add(F.lit(start), offset.cast("int"))
-        if travel is None:
-            travel = candidate
-            continue
-        weight = F.when(F.array_contains(peak_list, F.month(candidate)), F.lit(PEAK_WEIGHT)).otherwise(
-            F.lit(OFF_PEAK_WEIGHT)
-        )
-        accept = draws.uniform(rid, seed, f"accept{attempt}") < weight / F.lit(PEAK_WEIGHT)
-        travel = F.when(accept, candidate).otherwise(travel)
-    df = df.withColumn("_travel", travel)
-    in_peak = F.array_contains(peak_list, F.month("_travel"))
+    df = df.withColumn("_travel", seasonal_date(rid, seed, start, end, peak_list, DATE_TRIES))
 
     lead = clip_to_int(draws.exponential(rid, seed, "lead", 30.0), 1, 180)
     nights = clip_to_int(draws.normal(rid, seed, "nights", 5.0, 2.0), 1, 14)
-    party = draws.weighted_index(draws.uniform(rid, seed, "party"), PARTY_SIZE_WEIGHTS) + 1
-    season = F.when(in_peak, F.lit(1.5)).otherwise(F.lit(0.5))
-    nightly = F.round(F.element_at(prices, F.col("_d")) * season * draws.normal(rid, seed, "price", 1.0, 0.15), 2)
+    party = (draws.weighted_index(draws.uniform(rid, seed, "party"), PARTY_SIZE_WEIGHTS) + 1).cast("int")
+    nightly, total = stay_price(
+        F.element_at(prices, F.col("_d")),
+        seasonal_weight("_travel", peak_list),
+        draws.normal(rid, seed, "price", 1.0, 0.15),
+        "duration_nights",
+        "n_travelers",
+    )
     nat_codes = F.array(*[F.lit(c) for c, _ in NATIONALITY_WEIGHTS])
     nat = F.element_at(
         nat_codes, draws.weighted_index(draws.uniform(rid, seed, "nationality"), [w for _, w in NATIONALITY_WEIGHTS]) + 1
@@ -109,34 +97,22 @@ def generate_reservations(
     client = draws.uniform_int(rid, seed, "client", 1, clients)
     age = clip_to_int(draws.normal(rid, seed, "age", 38.0, 12.0), 18, 75)
 
-    df = df.withColumns(
-        {
-            "_lead": lead,
-            "duration_nights": nights,
-            "n_travelers": party.cast("int"),
-            "price_per_night": nightly,
-        }
-    )
+    df = df.withColumns({"_lead": lead, "duration_nights": nights, "n_travelers": party})
     booking = F.date_sub("_travel", F.col("_lead"))
     received = F.timestamp_seconds(
-        F.unix_timestamp(booking.cast("timestamp"))
+        F.unix_date(booking).cast("long") * F.lit(86400)
         + F.floor(draws.uniform(rid, seed, "received") * F.lit(3 * 86400)).cast("long")
     )
     out = df.select(
-        F.format_string("RES%012d", rid).alias("reservation_id"),
-        F.format_string("CLI%010d", client).alias("client_id"),
+        format_id("RES", rid, 12).alias("reservation_id"),
+        format_id("CLI", client, 10).alias("client_id"),
         F.element_at(names, F.col("_d")).alias("destination"),
-        F.date_format(booking, "yyyy-MM-dd").alias("booking_date"),
+        days_before("_travel", F.col("_lead")).alias("booking_date"),
         F.date_format("_travel", "yyyy-MM-dd").alias("travel_date"),
         "duration_nights",
         "n_travelers",
-        "price_per_night",
-        F.round(
-            F.col("price_per_night")
-            * F.col("duration_nights")
-            * (F.lit(1.0) + F.lit(0.15) * (F.col("n_travelers") - 1)),
-            2,
-        ).alias("total_price"),
+        nightly.alias("price_per_night"),
+        total.alias("total_price"),
         nat.alias("nationality"),
         age.alias("client_age"),
         received.alias("received_at"),

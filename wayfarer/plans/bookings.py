@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import parse_iso_date, utc_day
 from wayfarer.operators import bookings as ops
+from wayfarer.sources import versioned
 from wayfarer.sources.files import new_work_path, sink_parquet
 from wayfarer.sources.tables import read_table
 
@@ -114,36 +115,18 @@ def curated_view(stored: DataFrame) -> DataFrame:
     return ops.type_dates(stored).select(*MERGED_COLUMNS)
 
 
-def apply_batch(spark: SparkSession, table_path: str, version: int, batch: DataFrame) -> int:
-    """Merge ``batch`` into the versioned table at ``table_path``.
+def apply_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
+    """Merge ``batch`` into the versioned table at ``table_path`` and return
+    the new version number. A stop during the merge leaves the previous
+    version in force; the batch can simply be applied again."""
+    merged = merge_reservations(versioned.read_latest(spark, table_path), batch)
+    return versioned.write_next(spark, table_path, merged)
 
-    Each merge writes a complete new version folder; readers use the newest
-    version that finished writing, so a stop during a merge leaves the
-    previous version intact and the batch can simply be applied again.
-    Returns the new version number.
-    """
-    current = read_latest_version(spark, table_path)
-    merged = merge_reservations(current, batch)
-    new_version = version + 1
-    sink_parquet(merged, f"{table_path}/version={new_version:06d}")
-    return new_version
-
-
-def read_latest_version(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest completely written version of a versioned table, or None."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    versions = sorted(
-        status.getPath().getName()
-        for status in fs.listStatus(jvm_path)
-        if status.getPath().getName().startswith("version=")
-        and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-    )
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path}/{versions[-1]}")
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The curated view of the newest merged version, or None."""
+    stored = versioned.read_latest(spark, table_path)
+    return None if stored is None else curated_view(stored)
 
 
 def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> DataFrame:
@@ -159,7 +142,6 @@ def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> D
     cuts = raw.agg(F.percentile_approx(micros, probs, 1000).alias("c")).first()["c"] or []
     bounds = [None, *cuts, None]
     table_path = new_work_path(spark, "reservations_merged")
-    version = 0
     batches = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
@@ -169,8 +151,8 @@ def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> D
             cond = cond & (micros <= F.lit(hi))
         batches.append(raw.filter(cond))
     for batch in [*batches, batches[-1]]:
-        version = apply_batch(spark, table_path, version, batch)
-    return curated_view(read_latest_version(spark, table_path))
+        apply_batch(spark, table_path, batch)
+    return read_merged(spark, table_path)
 
 
 # -- reference SQL (DuckDB) used by the tests ---------------------------------

@@ -47,6 +47,14 @@ def forecast_backtest(spark: SparkSession, root: str, horizon: int = HORIZON) ->
     return ops.backtest_seasonal_trend(monthly_demand(spark, root), horizon)
 
 
+def run_demand_forecast(spark: SparkSession, root: str, out_path: str, additive_model: bool = False) -> int:
+    """Write the six-month forecast (seasonal trend, or the changepoint model)
+    as one UTF-8 CSV file with a header; return its row count."""
+    fc = demand_forecast_additive(spark, root) if additive_model else demand_forecast(spark, root)
+    write_forecast_csv(fc, out_path)
+    return spark.read.option("header", "true").csv(out_path).count()
+
+
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Write a forecast as one UTF-8 CSV file with a header. A forecast has
     six rows per destination, so one writer task is enough."""

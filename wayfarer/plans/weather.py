@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import month_start
 from wayfarer.operators import weather as ops
+from wayfarer.sources import versioned
 from wayfarer.sources.files import sink_parquet
 from wayfarer.sources.tables import read_table
 
@@ -54,6 +55,27 @@ def upsert_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     return ops.newest_per_day(flatten_weather_responses(spark, root))
 
 
+def apply_capture_batch(spark: SparkSession, table_path: str, quarantine_path: str, captures: DataFrame) -> int:
+    """Merge a batch of captures into the versioned weather table keyed by
+    destination and date, appending unreadable captures to the quarantine.
+
+    The newest capture per day wins whatever order batches arrive in, and a
+    batch applied twice changes nothing. Returns the new table version.
+    """
+    parsed = ops.parse_payloads(captures).persist()
+    quarantined = ops.payload_quarantine(parsed)
+    current = versioned.read_latest(spark, quarantine_path)
+    if current is not None:
+        quarantined = current.unionByName(quarantined).dropDuplicates(["response_id"])
+    versioned.write_next(spark, quarantine_path, quarantined)
+    rows = ops.newest_per_day(ops.flatten_parsed(parsed))
+    table = versioned.read_latest(spark, table_path)
+    merged = rows if table is None else ops.newest_per_day(table.unionByName(rows))
+    version = versioned.write_next(spark, table_path, merged)
+    parsed.unpersist()
+    return version
+
+
 def combined_weather(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows and flattened captures appended, then cleaned as one
     delivered table."""

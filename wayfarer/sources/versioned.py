@@ -1,0 +1,49 @@
+"""Tables replaced by complete new versions.
+
+A merge reads the newest complete version, computes the merged table and
+writes it as a new ``version=<n>`` folder. Readers take the newest version
+whose write finished (Spark's ``_SUCCESS`` marker), so a merge stopped
+midway leaves the previous version in force and can simply be run again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wayfarer.sources.files import sink_parquet
+
+_PREFIX = "version="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Numbers of the completely written versions, ascending."""
+    root, fs = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith(_PREFIX) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest complete version, or None when there is none."""
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{_PREFIX}{versions[-1]:06d}")
+
+
+def write_next(spark: SparkSession, table_path: str, df: DataFrame) -> int:
+    """Write ``df`` as the version after the newest complete one."""
+    versions = committed_versions(spark, table_path)
+    version = (versions[-1] if versions else 0) + 1
+    sink_parquet(df, f"{table_path.rstrip('/')}/{_PREFIX}{version:06d}")
+    return version

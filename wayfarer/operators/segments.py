@@ -168,23 +168,23 @@ def _assign_local(pts: np.ndarray, c: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[list[float]] | None:
-    """Starting centres from k-means on a bounded sample, solved in NumPy.
-
-    The sample keeps clients whose hashed draw falls under
-    ``max_points / n``, so it has about ``max_points`` rows whatever the data
-    size and does not depend on partitioning. Returns None when the sample
-    has fewer than k distinct points.
-    """
+def draw_sample(z: DataFrame, seed: int, cols, max_points: int) -> np.ndarray:
+    """About ``max_points`` clients' features, chosen by a hash of the client
+    id (so the sample does not depend on partitioning), in client order."""
     n = z.count()
     if n == 0:
-        return None
+        return np.empty((0, len(cols)))
     fraction = min(1.0, max_points / n)
     draw = uniform("client_id", seed, "presolve")
     sample = z.filter(draw < F.lit(fraction)).select("client_id", *cols).toArrow().to_pandas()
     sample = sample.sort_values("client_id", kind="stable")
-    pts = sample[list(cols)].to_numpy(dtype=float)
-    if len(np.unique(pts, axis=0)) < k:
+    return sample[list(cols)].to_numpy(dtype=float)
+
+
+def presolve(pts: np.ndarray, k: int, seed: int) -> list[list[float]] | None:
+    """Starting centres: k-means++ then Lloyd's algorithm in NumPy on a
+    bounded sample. None when the sample has fewer than k distinct points."""
+    if len(pts) == 0 or len(np.unique(pts, axis=0)) < k:
         return None
     rng = np.random.default_rng(seed)
     centres = [pts[rng.integers(len(pts))]]
@@ -202,8 +202,17 @@ def _presolve(z: DataFrame, k: int, seed: int, cols, max_points: int) -> list[li
     return c.tolist()
 
 
+def _same_centres(a: list[list[float]], b: list[list[float]]) -> bool:
+    return all(abs(x - y) <= 1e-12 * (1.0 + abs(x)) for ca, cb in zip(a, b) for x, y in zip(ca, cb))
+
+
 def fit_kmeans(
-    z: DataFrame, k: int = 4, seed: int = 42, cols=Z_FEATURES, presolve_points: int = 200_000
+    z: DataFrame,
+    k: int = 4,
+    seed: int = 42,
+    cols=Z_FEATURES,
+    presolve_points: int = 200_000,
+    sample: np.ndarray | None = None,
 ) -> list[list[float]]:
     """Centres of a k-means fixed point of ``z`` (persist ``z`` first).
 
@@ -214,7 +223,9 @@ def fit_kmeans(
     means of their own members. An emptied segment restarts at the point
     farthest from its centre.
     """
-    centres = _presolve(z, k, seed, cols, presolve_points) if presolve_points else None
+    if sample is None and presolve_points:
+        sample = draw_sample(z, seed, cols, presolve_points)
+    centres = presolve(sample, k, seed) if sample is not None else None
     if centres is None:
         centres = _seed_centres(z, k, seed, cols)
     while len(centres) < k:
@@ -222,6 +233,10 @@ def fit_kmeans(
     previous = None
     for step in range(MAX_ITERATIONS):
         means, changed = _lloyd_step(z, previous, centres, cols)
+        if len(means) == k and _same_centres(centres, [means[j] for j in range(k)]):
+            # The members' means are the centres themselves: a fixed point.
+            log.info("k-means with k=%d reached a fixed point after %d steps", k, step + 1)
+            return [means[j] for j in range(k)]
         if changed == 0 and len(means) == k:
             log.info("k-means with k=%d reached a fixed point after %d steps", k, step)
             return centres

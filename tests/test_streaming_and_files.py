@@ -112,3 +112,14 @@ def test_generator_distributions_and_partition_independence(spark):
     assert abs(share - expected) < 0.015
     again = generator.generate_reservations(dest.repartition(3), n, seed=7).repartition(7)
     assert again.exceptAll(out).count() == 0
+
+
+def test_review_stream_equals_batch_scoring(spark):
+    from tests.conftest import data_root
+    from wayfarer.plans.reviews import reviews_sentiment
+    from wayfarer.streaming.reviews import stream_reviews_sentiment
+
+    root = data_root("sf0.01")
+    streamed = stream_reviews_sentiment(spark, root)
+    batch = reviews_sentiment(spark, root).drop("ingested_at").select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0

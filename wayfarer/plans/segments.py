@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import segments as ops
 from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
-from wayfarer.sources.files import sink_parquet
+from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
 
 # Segment centres used by ``assign_segments`` when none are given: the
 # average client, and clients one standard deviation away in spend, in
@@ -37,6 +37,7 @@ def standardize_client_features(spark: SparkSession, root: str) -> DataFrame:
 def _materialized_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles written to the shared checkpoint folder (lineage cut) and
     cached, since the fit reads them once per iteration."""
+    ensure_checkpoint_folder(spark)
     return client_profile(spark, root).checkpoint().persist()
 
 
@@ -81,6 +82,7 @@ def run_client_segments(spark: SparkSession, reservations_path: str, out_path: s
     """Segment clients of a curated reservations table, write the segments
     (replacing them), and report sizes and mean profiles from the written
     table."""
+    ensure_checkpoint_folder(spark)
     profiles = ops.client_profile(spark.read.parquet(reservations_path)).checkpoint().persist()
     segmented, centres = segment_clients(profiles, k, seed)
     sink_parquet(segmented, out_path)

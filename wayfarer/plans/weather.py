@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.dates import month_start
 from wayfarer.operators import weather as ops
 from wayfarer.sources import versioned
-from wayfarer.sources.files import sink_parquet
+from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
 from wayfarer.sources.tables import read_table
 
 
@@ -45,6 +45,7 @@ def run_flatten_weather_responses(spark: SparkSession, root: str, rows_path: str
     The parsed captures are checkpointed to the shared folder so the JSON is
     parsed once for both outputs.
     """
+    ensure_checkpoint_folder(spark)
     parsed = ops.parse_payloads(_responses(spark, root)).checkpoint()
     sink_parquet(ops.payload_quarantine(parsed), quarantine_path)
     sink_parquet(ops.flatten_parsed(parsed), rows_path)

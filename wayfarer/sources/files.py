@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``, which is shared by all executors.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,15 +48,28 @@ CSV_READ_OPTIONS = {
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: intermediate tables must live on
-    storage every executor can reach, never on one machine's local disk.
+    Intermediate tables must live on storage every executor can reach,
+    never on one machine's local disk, so a cluster session without the
+    setting is an error. A local-mode session runs every executor in one
+    process, so when it names no folder a fresh scratch folder is made and
+    set as its checkpoint folder.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return folder.rstrip("/")
+    folder = tempfile.mkdtemp(prefix="wayfarer-")
+    spark.sparkContext.setCheckpointDir(folder)
+    spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
+
+
+def ensure_checkpoint_folder(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` has the shared folder to write to."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

@@ -189,3 +189,12 @@ def test_kmeans_result_is_a_fixed_point(spark):
     assert len(means) == 4
     for j, (ma, mb) in means.items():
         assert abs(ma - fitted[j][0]) < 1e-9 and abs(mb - fitted[j][1]) < 1e-9
+
+
+def test_additive_backtest_is_near_exact_on_line_plus_season(spark):
+    from wayfarer.operators.additive import backtest_additive
+
+    monthly, _ = _line_plus_season(spark, months=48)
+    rows = backtest_additive(monthly, 6).collect()
+    assert len(rows) == 6
+    assert all(r.abs_pct_error is not None and r.abs_pct_error < 0.01 for r in rows)

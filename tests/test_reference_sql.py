@@ -64,6 +64,7 @@ CASES = {
     "assign_segments": (segments.assign_segments, segments.ASSIGN_SEGMENTS_SQL),
     "forecast_backtest": (forecast.forecast_backtest, forecast.FORECAST_BACKTEST_SQL),
     "stream_weather_latest": (stream_weather.stream_weather_latest, weather.UPSERT_WEATHER_RESPONSES_SQL),
+    "weather_coverage_by_destination": (weather.weather_coverage_by_destination, weather.WEATHER_COVERAGE_SQL),
     "stream_clean_reservations": (stream.stream_clean_reservations, stream.STREAM_CLEAN_RESERVATIONS_SQL),
     "stream_monthly_demand": (stream.stream_monthly_demand, stream.STREAM_MONTHLY_DEMAND_SQL),
     "stream_daily_arrivals": (stream.stream_daily_arrivals, stream.STREAM_DAILY_ARRIVALS_SQL),

@@ -132,3 +132,37 @@ def _schema_for(key: str):
 
 def empty_forecast(spark) -> DataFrame:
     return spark.createDataFrame([], FORECAST_SCHEMA).select(*[F.col(f.name) for f in FORECAST_SCHEMA.fields])
+
+
+BACKTEST_SCHEMA = "destination string, ds date, y bigint, yhat double, error double, abs_pct_error double"
+
+
+def backtest_additive(monthly: DataFrame, horizon: int = 6, min_train: int = 6, key: str = "destination") -> DataFrame:
+    """Hide each series' last ``horizon`` months, fit the changepoint model on
+    the rest and compare its forecast with the actual bookings. Series
+    shorter than ``horizon + min_train`` months give no rows."""
+    z = z_value(0.8)
+
+    def backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        if len(pdf) < horizon + min_train:
+            return pd.DataFrame(columns=[key, "ds", "y", "yhat", "error", "abs_pct_error"])
+        train, held = pdf.iloc[:-horizon], pdf.iloc[-horizon:]
+        fc = fit_predict_series(train["ds"], train["y"], horizon, z)
+        y = held["y"].to_numpy(dtype=float)
+        err = fc["yhat"].to_numpy() - y
+        with np.errstate(divide="ignore", invalid="ignore"):
+            ape = np.where(y != 0, np.abs(err) / np.where(y != 0, y, 1.0), np.nan)
+        return pd.DataFrame(
+            {
+                key: pdf[key].iloc[0],
+                "ds": list(held["ds"]),
+                "y": held["y"].astype("int64").to_numpy(),
+                "yhat": fc["yhat"].to_numpy(),
+                "error": err,
+                "abs_pct_error": [None if np.isnan(v) else float(v) for v in ape],
+            }
+        )
+
+    schema = BACKTEST_SCHEMA if key == "destination" else BACKTEST_SCHEMA.replace("destination", key, 1)
+    return monthly.select(key, "ds", "y").groupBy(key).applyInPandas(backtest_group, schema)

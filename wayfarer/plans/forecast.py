@@ -55,6 +55,12 @@ def run_demand_forecast(spark: SparkSession, root: str, out_path: str, additive_
     return spark.read.option("header", "true").csv(out_path).count()
 
 
+def forecast_backtest_additive(spark: SparkSession, root: str, horizon: int = HORIZON) -> DataFrame:
+    """Accuracy of the changepoint model on each series' last months, to
+    compare with :func:`forecast_backtest`."""
+    return additive.backtest_additive(monthly_demand(spark, root), horizon)
+
+
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Write a forecast as one UTF-8 CSV file with a header. A forecast has
     six rows per destination, so one writer task is enough."""

@@ -85,6 +85,52 @@ def combined_weather(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_weather(delivered.unionByName(captured))
 
 
+def weather_coverage_by_destination(spark: SparkSession, root: str) -> DataFrame:
+    """Per destination and year: days between the destination's first and
+    last weather day, and how many of them have a clean observation from
+    delivered rows, from captures, and from both combined.
+
+    Each source is reduced to distinct (destination, day) pairs before they
+    are joined, so the work after the first aggregation is bounded by
+    destinations x days.
+    """
+    delivered = clean_weather(spark, root).filter(F.col("date").isNotNull()).select(
+        "destination", "date", F.lit(True).alias("_d")
+    )
+    captured = (
+        upsert_weather_responses(spark, root).select("destination", "date", F.lit(True).alias("_c")).distinct()
+    )
+    days = delivered.join(captured, ["destination", "date"], "full")
+    spans = days.groupBy("destination").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    years = spans.select(
+        "destination", "_first", "_last",
+        F.explode(F.sequence(F.year("_first"), F.year("_last"))).alias("year"),
+    )
+    expected = years.select(
+        "destination",
+        F.col("year").cast("int").alias("year"),
+        (
+            F.datediff(
+                F.least(F.col("_last"), F.make_date("year", F.lit(12), F.lit(31))),
+                F.greatest(F.col("_first"), F.make_date("year", F.lit(1), F.lit(1))),
+            )
+            + 1
+        ).alias("expected_days"),
+    )
+    covered = days.groupBy("destination", F.year("date").cast("int").alias("year")).agg(
+        F.count_if(F.col("_d")).alias("delivered_days"),
+        F.count_if(F.col("_c")).alias("captured_days"),
+        F.count(F.lit(1)).alias("covered_days"),
+    )
+    out = expected.join(covered, ["destination", "year"], "left").na.fill(
+        0, ["delivered_days", "captured_days", "covered_days"]
+    )
+    return out.select(
+        "destination", "year", F.col("expected_days").cast("int"), "delivered_days", "captured_days",
+        "covered_days", (F.col("covered_days") / F.col("expected_days")).alias("coverage"),
+    )
+
+
 def monthly_weather_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """Clean weather per destination and calendar month."""
     return monthly_weather(clean_weather(spark, root))
@@ -253,3 +299,38 @@ COMBINED_WEATHER_SQL = (
     + CLEAN_WEATHER_CTE.replace("FROM weather_raw", "FROM combined_raw")
     + "SELECT * FROM clean_weather"
 )
+
+WEATHER_COVERAGE_SQL = (
+    "WITH "
+    + PARSED_CAPTURES_CTE
+    + ", "
+    + CLEAN_WEATHER_CTE
+    + """
+, delivered AS (SELECT DISTINCT destination, date FROM clean_weather WHERE date IS NOT NULL),
+captured AS (SELECT DISTINCT destination, date FROM flattened WHERE destination IS NOT NULL AND date IS NOT NULL),
+days AS (
+  SELECT coalesce(d.destination, c.destination) AS destination, coalesce(d.date, c.date) AS date,
+         d.date IS NOT NULL AS in_delivered, c.date IS NOT NULL AS in_captured
+  FROM delivered d FULL JOIN captured c ON d.destination = c.destination AND d.date = c.date
+),
+spans AS (SELECT destination, min(date) AS first_day, max(date) AS last_day FROM days GROUP BY destination),
+years AS (
+  SELECT destination, first_day, last_day, unnest(range(year(first_day), year(last_day) + 1)) AS yr FROM spans
+),
+expected AS (
+  SELECT destination, CAST(yr AS INTEGER) AS year,
+         CAST(date_diff('day', greatest(first_day, make_date(yr, 1, 1)), least(last_day, make_date(yr, 12, 31))) + 1
+              AS INTEGER) AS expected_days
+  FROM years
+),
+covered AS (
+  SELECT destination, CAST(year(date) AS INTEGER) AS year, count(*) FILTER (WHERE in_delivered) AS delivered_days,
+         count(*) FILTER (WHERE in_captured) AS captured_days, count(*) AS covered_days
+  FROM days GROUP BY ALL
+)
+SELECT e.destination, e.year, e.expected_days, coalesce(c.delivered_days, 0) AS delivered_days,
+       coalesce(c.captured_days, 0) AS captured_days, coalesce(c.covered_days, 0) AS covered_days,
+       coalesce(c.covered_days, 0) / e.expected_days AS coverage
+FROM expected e LEFT JOIN covered c USING (destination, year)
+"""
+)

@@ -123,3 +123,38 @@ def test_review_stream_equals_batch_scoring(spark):
     streamed = stream_reviews_sentiment(spark, root)
     batch = reviews_sentiment(spark, root).drop("ingested_at").select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def _land(spark, rows, folder):
+    spark.createDataFrame(rows, RESERVATIONS_RAW).coalesce(1).write.parquet(folder)
+
+
+def test_watermark_drops_rows_later_than_the_bound(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, cp = (os.path.join(work, x) for x in ("landing", "t", "cp"))
+    def at(h, m=0):
+        return dt.datetime(2024, 1, 1, h, m)
+
+    first = [_row("R1", 10.0, 0)[:11] + (at(10, 5),), _row("R2", 10.0, 0)[:11] + (at(12, 40),)]
+    _land(spark, first, os.path.join(landing, "p1"))
+    stream.start_bookings_watermarked(spark, landing + "/*", target, cp).awaitTermination()
+    # The watermark is now 12:40 - 2h = 10:40: a row at 07:00 is too late, one at 11:30 is not.
+    second = [_row("R3", 10.0, 0)[:11] + (at(7, 0),), _row("R4", 10.0, 0)[:11] + (at(11, 30),),
+              _row("R5", 10.0, 0)[:11] + (at(16, 0),)]
+    _land(spark, second, os.path.join(landing, "p2"))
+    stream.start_bookings_watermarked(spark, landing + "/*", target, cp).awaitTermination()
+    got = {(r.window_start.hour, r.n_rows) for r in read_batches(spark, target).collect()}
+    assert (10, 1) in got and (11, 1) in got
+    assert all(h != 7 for h, _ in got)
+
+
+def test_daily_arrivals_survive_restart_without_double_counting(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, cp = (os.path.join(work, x) for x in ("landing", "t", "cp"))
+    _land(spark, [_row("R1", 10.0, 0), _row("R2", -1.0, 60 * 30)], os.path.join(landing, "p1"))
+    stream.start_daily_arrivals(spark, landing + "/*", target, cp).awaitTermination()
+    # A late row for the first day, and a repeated row, land after the restart.
+    _land(spark, [_row("R3", 10.0, 5), _row("R1", 10.0, 0)], os.path.join(landing, "p2"))
+    stream.start_daily_arrivals(spark, landing + "/*", target, cp).awaitTermination()
+    got = sorted((r.window_start, r.n_rows, r.n_valid) for r in stream.latest_complete_result(spark, target).collect())
+    assert got == [(dt.datetime(2024, 1, 1), 3, 3), (dt.datetime(2024, 1, 2), 1, 0)]

@@ -126,3 +126,12 @@ def test_approximate_reports_are_close_to_exact(spark):
             target = q * n
             assert v in values
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_table_lexicon_scores_like_literal_lexicon(spark):
+    from wayfarer.operators.sentiment import lexicon_table, score_reviews, score_reviews_with_table
+
+    clean = reviews.clean_reviews(spark, data_root(ROOT), at="2024-01-01 00:00:00")
+    by_map = score_reviews(clean)
+    by_table = score_reviews_with_table(clean, lexicon_table(spark))
+    assert by_map.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_map).count() == 0

@@ -128,3 +128,64 @@ def score_reviews(reviews, lexicon: Lexicon = DEFAULT_LEXICON, text: str = "revi
         "polarity", _polarity_of_tokens(F.col("_tokens"), *_lexicon_columns(lexicon))
     )
     return scored.drop("_tokens").withColumn("sentiment", sentiment_label("polarity"))
+
+
+# -- lexicons held as tables ---------------------------------------------------
+
+MAX_BROADCAST_LEXICON_ROWS = 2_000_000
+
+
+def lexicon_table(spark, lexicon: Lexicon = DEFAULT_LEXICON):
+    """A lexicon as a DataFrame (word, kind, value) with kind one of
+    ``word``, ``intensifier`` and ``negator``."""
+    rows = [(w.lower(), "word", float(v)) for w, v in lexicon.words.items()]
+    rows += [(w.lower(), "intensifier", float(v)) for w, v in lexicon.intensifiers.items()]
+    rows += [(w.lower(), "negator", None) for w in lexicon.negators]
+    return spark.createDataFrame(rows, "word string, kind string, value double")
+
+
+def score_reviews_with_table(reviews, lexicon_df, text: str = "review_text"):
+    """``score_reviews`` for a lexicon too large to carry in the plan.
+
+    Each text's tokens are exploded with the one and two tokens before them,
+    kept only where the token is a lexicon word, and joined with the
+    lexicon; the lexicon is broadcast when a count shows it is small enough.
+    Contributions are summed per text as exact integers, as in
+    :func:`polarity`. ``text`` must identify a row (curated reviews hold
+    one row per text).
+    """
+    size = lexicon_df.count()
+    lex = F.broadcast(lexicon_df) if size <= MAX_BROADCAST_LEXICON_ROWS else lexicon_df
+    words = lex.filter(F.col("kind") == "word").select(
+        F.col("word").alias("t"), F.round(F.col("value") * 100).cast("long").alias("w")
+    )
+    factors = lex.filter(F.col("kind") == "intensifier").select(
+        F.col("word").alias("p1"), F.round(F.col("value") * 100).cast("long").alias("f")
+    )
+    negators = lex.filter(F.col("kind") == "negator").select(F.col("word").alias("_neg"))
+
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    n = F.size(F.col("_tokens"))
+    none = F.array(F.lit(None).cast("string"))
+    prev1 = F.concat(none, F.slice("_tokens", 1, F.greatest(n - 1, F.lit(0))))
+    prev2 = F.concat(none, none, F.slice("_tokens", 1, F.greatest(n - 2, F.lit(0))))
+    exploded = (
+        reviews.select(F.col(text).alias("_key"), tokens.alias("_tokens"))
+        .select("_key", F.inline(F.arrays_zip(F.col("_tokens").alias("t"), prev1.alias("p1"), prev2.alias("p2"))))
+        .join(words, "t", "inner")
+        .join(factors, "p1", "left")
+    )
+    neg1 = negators.select(F.col("_neg").alias("p1"), F.lit(True).alias("_n1"))
+    neg2 = negators.select(F.col("_neg").alias("p2"), F.lit(True).alias("_n2"))
+    marked = exploded.join(neg1, "p1", "left").join(neg2, "p2", "left")
+    scaled = F.least(F.greatest(F.col("w") * F.coalesce(F.col("f"), F.lit(100)), F.lit(-10000)), F.lit(10000))
+    negated = F.coalesce(F.col("_n1"), F.lit(False)) | (F.col("f").isNotNull() & F.coalesce(F.col("_n2"), F.lit(False)))
+    contribution = F.when(negated, -scaled).otherwise(scaled * 2)
+    per_text = marked.groupBy("_key").agg(F.sum(contribution).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
+    scored = reviews.join(per_text, reviews[text] == per_text["_key"], "left")
+    polarity_col = F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / (F.lit(20000.0) * F.col("_cnt"))).otherwise(
+        F.lit(0.0)
+    )
+    return scored.select(*reviews.columns, polarity_col.alias("polarity")).withColumn(
+        "sentiment", sentiment_label("polarity")
+    )

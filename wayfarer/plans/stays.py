@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wayfarer.functions.text import fold_name
 from wayfarer.operators import stays as ops
 from wayfarer.plans.bookings import clean_reservations
-from wayfarer.sources.files import sink_csv, sink_parquet
+from wayfarer.sources.files import scan_delimited, sink_csv, sink_parquet
 from wayfarer.sources.tables import read_table
 
 
@@ -25,8 +25,6 @@ def unparsed_stays_rows(spark: SparkSession, root: str) -> DataFrame:
 def run_normalize_stays(spark: SparkSession, export_path: str, out_path: str, sep: str = ";") -> DataFrame:
     """Read a delimited export as text, write the numeric cross-tab as UTF-8
     CSV, and return the rows with unconverted cells."""
-    from wayfarer.sources.files import scan_delimited
-
     normalized = ops.normalize_stays(scan_delimited(spark, export_path, sep))
     sink_csv(normalized, out_path)
     return ops.unparsed_rows(normalized)

@@ -43,18 +43,26 @@ def uniform_int(row_id, seed: int, stream: str, lo: int, hi: int) -> Column:
     return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("long")
 
 
+MAX_CASE_BRANCHES = 64
+
+
 def weighted_index(u: Column, weights) -> Column:
-    """Index (from 0) drawn with the given weights, from a uniform draw ``u``.
+    """Index (from 0) drawn with the given weights from a uniform draw ``u``.
 
-    ``weights`` is a list of numbers or a Column holding an array of them.
-    The index is the number of cumulative weight bounds at or below
-    ``u * total``.
+    ``weights`` is a list of numbers. Cumulative bounds are computed once
+    here; up to ``MAX_CASE_BRANCHES`` weights become a ``CASE`` chain (code
+    generated), more become a literal array whose bounds at or below the
+    target are counted.
     """
-    w = F.array(*[F.lit(float(x)) for x in weights]) if isinstance(weights, (list, tuple)) else weights
-    total = F.aggregate(w, F.lit(0.0), lambda acc, x: acc + x)
-    target = u * total
-    bounds = F.transform(
-        w, lambda x, i: F.aggregate(F.slice(w, 1, i + 1), F.lit(0.0), lambda acc, y: acc + y)
-    )
-    n = F.size(F.filter(bounds, lambda b: b <= target))
-    return F.least(n, F.size(w) - 1)
+    cumulative, total = [], 0.0
+    for w in weights:
+        total += float(w)
+        cumulative.append(total)
+    target = u * F.lit(total)
+    if len(cumulative) <= MAX_CASE_BRANCHES:
+        out = F.lit(len(cumulative) - 1)
+        for i in reversed(range(len(cumulative) - 1)):
+            out = F.when(target < F.lit(cumulative[i]), F.lit(i)).otherwise(out)
+        return out
+    bounds = F.array(*[F.lit(c) for c in cumulative[:-1]])
+    return F.size(F.filter(bounds, lambda b: b <= target))

@@ -124,32 +124,26 @@ def _seed_centres(z: DataFrame, k: int, seed: int, cols) -> list[list[float]]:
     return centres
 
 
-def _lloyd_step(z: DataFrame, previous, centres: list[list[float]], cols):
-    """Assign every client to its nearest centre; return (means per segment,
-    how many clients changed segment against ``previous`` centres).
+def _lloyd_step(z: DataFrame, centres: list[list[float]], cols) -> dict[int, list[float]]:
+    """Assign every client to its nearest centre; return the members' mean
+    of each non-empty segment.
 
     One global aggregate with k x features sums: partial sums are combined
     map-side and no shuffle by segment is needed.
     """
     k = len(centres)
     point = [F.col(c) for c in cols]
-    projected = [nearest(point, centres)["s"].alias("_s"), *point]
-    if previous is not None:
-        projected.append(nearest(point, previous)["s"].alias("_p"))
     seg = F.col("_s")
     aggs = [F.count_if(seg == j).alias(f"n{j}") for j in range(k)]
     for j in range(k):
         aggs += [F.sum(F.when(seg == j, F.col(c))).alias(f"s{j}_{i}") for i, c in enumerate(cols)]
-    if previous is not None:
-        aggs.append(F.count_if(seg != F.col("_p")).alias("changed"))
-    row = z.select(*projected).agg(*aggs).first()
+    row = z.select(nearest(point, centres)["s"].alias("_s"), *point).agg(*aggs).first()
     means = {}
     for j in range(k):
         n = row[f"n{j}"]
         if n:
             means[j] = [row[f"s{j}_{i}"] / n for i in range(len(cols))]
-    changed = row["changed"] if previous is not None else None
-    return means, changed
+    return means
 
 
 def _farthest_point(z: DataFrame, centres: list[list[float]], cols) -> list[float]:
@@ -217,9 +211,9 @@ def fit_kmeans(
     Starting centres come from a bounded-sample solve (or, failing that,
     k-means++ seeding over all clients). Each distributed step then moves
     every centre to the mean of its members over all clients; the loop stops
-    when a step changes no client's segment, which makes the centres the
-    means of their own members. An emptied segment restarts at the point
-    farthest from its centre.
+    when the means equal the centres (to 1e-12 relative), which happens
+    exactly when no client changes segment. An emptied segment restarts at
+    the point farthest from its centre.
     """
     if sample is None and presolve_points:
         sample = draw_sample(z, seed, cols, presolve_points)
@@ -228,21 +222,18 @@ def fit_kmeans(
         centres = _seed_centres(z, k, seed, cols)
     while len(centres) < k:
         centres.append(_farthest_point(z, centres, cols))
-    previous = None
     for step in range(MAX_ITERATIONS):
-        means, changed = _lloyd_step(z, previous, centres, cols)
+        means = _lloyd_step(z, centres, cols)
         if len(means) == k and _same_centres(centres, [means[j] for j in range(k)]):
-            # The members' means are the centres themselves: a fixed point.
+            # Every centre is the mean of the clients nearest to it: the
+            # assignment no longer moves, so this is a fixed point.
             log.info("k-means with k=%d reached a fixed point after %d steps", k, step + 1)
             return [means[j] for j in range(k)]
-        if changed == 0 and len(means) == k:
-            log.info("k-means with k=%d reached a fixed point after %d steps", k, step)
-            return centres
         new = [means.get(j) for j in range(k)]
         for j in range(k):
             if new[j] is None:
                 new[j] = _farthest_point(z, [c for c in new if c is not None], cols)
-        previous, centres = centres, new
+        centres = new
     return centres
 
 

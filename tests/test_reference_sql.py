@@ -22,6 +22,7 @@ CASES = {
     "party_size_mix": (reports.party_size_mix, reports.PARTY_SIZE_MIX_SQL),
     "top_clients_by_spend": (reports.top_clients_by_spend, reports.TOP_CLIENTS_BY_SPEND_SQL),
     "repeat_clients": (reports.repeat_clients, reports.REPEAT_CLIENTS_SQL),
+    "client_lifetime_value": (reports.client_lifetime_value, reports.CLIENT_LIFETIME_VALUE_SQL),
     "client_attribute_conflicts": (reports.client_attribute_conflicts, reports.CLIENT_ATTRIBUTE_CONFLICTS_SQL),
     "peak_season_share": (reports.peak_season_share, reports.PEAK_SEASON_SHARE_SQL),
     "seasonal_price_index": (reports.seasonal_price_index, reports.SEASONAL_PRICE_INDEX_SQL),

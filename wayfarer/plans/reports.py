@@ -101,6 +101,27 @@ def top_clients_by_spend(spark: SparkSession, root: str, k: int = 100) -> DataFr
     return top.select(rank.cast("int").alias("rank"), "client_id", "total_spend", "nb_reservations")
 
 
+def client_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per client over clean bookings: first and last travel month, months
+    between them (inclusive), bookings, total spend (as decimals, rounded to
+    cents) and spend per booking. Bookings without a travel date count in
+    bookings and spend but not in the month span. Spend per booking is the
+    rounded total divided by the bookings, unrounded."""
+    clean = _clean(spark, root)
+    month = month_start("travel_date")
+    out = clean.groupBy("client_id").agg(
+        F.min(month).alias("first_month"),
+        F.max(month).alias("last_month"),
+        F.count(F.lit(1)).alias("nb_reservations"),
+        F.round(F.sum(F.col("total_price").cast("decimal(38,10)")), 2).cast("double").alias("total_spend"),
+    )
+    span = (F.months_between("last_month", "first_month").cast("int") + 1).alias("active_months")
+    return out.select(
+        "client_id", "first_month", "last_month", span, "nb_reservations", "total_spend",
+        (F.col("total_spend") / F.col("nb_reservations")).alias("spend_per_booking"),
+    )
+
+
 def repeat_clients(spark: SparkSession, root: str) -> DataFrame:
     """Distinct clients per destination and those with two or more bookings
     there."""
@@ -338,6 +359,19 @@ SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, client_id) AS INTEGER)
 FROM spend QUALIFY rank <= 100
 """
 
+CLIENT_LIFETIME_VALUE_SQL = _WITH_CLEAN + """
+, per_client AS (
+  SELECT client_id, min(date_trunc('month', travel_date))::DATE AS first_month,
+         max(date_trunc('month', travel_date))::DATE AS last_month, count(*) AS nb_reservations,
+         CAST(round(sum(CAST(total_price AS DECIMAL(38, 10))), 2) AS DOUBLE) AS total_spend
+  FROM clean GROUP BY client_id
+)
+SELECT client_id, first_month, last_month,
+       CAST(date_diff('month', first_month, last_month) + 1 AS INTEGER) AS active_months,
+       nb_reservations, total_spend, total_spend / nb_reservations AS spend_per_booking
+FROM per_client
+"""
+
 REPEAT_CLIENTS_SQL = _WITH_CLEAN + """
 , pairs AS (SELECT destination, client_id, count(*) AS n FROM clean GROUP BY destination, client_id)
 SELECT destination, count(*) AS n_clients, count(*) FILTER (WHERE n >= 2) AS n_repeat,

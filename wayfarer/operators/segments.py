@@ -4,14 +4,14 @@ Profiles are one row per client. K-means runs Lloyd's algorithm with Spark
 aggregations: each iteration assigns every client to the nearest centre
 with a native expression and sums the members of every segment in one
 global aggregate (combined map-side, no shuffle); only k x 5 sums and k
-counts travel to the driver.
-Iterations continue until no client changes segment, so the result is a
-fixed point: each client is nearest to its own segment's mean.
+counts travel to the driver. Iterations continue until the members' means
+equal the centres, that is until no client changes segment, so the result is
+a fixed point: each client is nearest to its own segment's mean.
 
 Starting centres come from k-means solved in NumPy on a bounded sample of
-clients chosen by a hash of the client id (so the sample has a fixed size
-and does not depend on partitioning); the distributed steps then usually
-need only a few passes to reach the full-data fixed point.
+clients (at most 200k) chosen by a hash of the client id, so the sample has
+a fixed size and does not depend on partitioning; the distributed steps then
+start close to a full-data fixed point.
 """
 
 from __future__ import annotations

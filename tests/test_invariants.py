@@ -135,3 +135,17 @@ def test_table_lexicon_scores_like_literal_lexicon(spark):
     by_map = score_reviews(clean)
     by_table = score_reviews_with_table(clean, lexicon_table(spark))
     assert by_map.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_map).count() == 0
+
+
+def test_segments_do_not_depend_on_partitioning(spark):
+    root = data_root("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = segments.client_segments(spark, root).select("client_id", "segment").collect()
+            results.append(sorted((r.client_id, r.segment) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

@@ -61,3 +61,22 @@ def test_clean_weather_survives_json_captures(spark):
     assert quarantined.count() == 0
     back = daily.select(*weather.WEATHER_COLUMNS)
     assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
+
+
+def test_csv_columns_typed_by_name_with_extras_kept(spark):
+    from wayfarer.sources.files import cast_declared, scan_csv
+    from wayfarer.sources.schemas import WEATHER_RAW
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(work, "weather.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("destination,date,station,temp_max,temp_min,precipitation\n")
+        fh.write("Aït Vensar,2024-01-01,S1,21.5,9.0,0.0\n")
+        fh.write("Tazroumt,2024-01-02,S2,n/a,8.5,\n")
+    typed = cast_declared(scan_csv(spark, path), WEATHER_RAW)
+    assert typed.columns == ["destination", "date", "station", "temp_max", "temp_min", "precipitation"]
+    rows = {r.destination: r for r in typed.collect()}
+    assert rows["Aït Vensar"].temp_max == 21.5 and rows["Aït Vensar"].station == "S1"
+    assert rows["Tazroumt"].temp_max is None and rows["Tazroumt"].precipitation is None
+    inferred = scan_csv(spark, path, infer_schema=True)
+    assert dict(inferred.dtypes)["temp_min"] == "double"

@@ -83,19 +83,38 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multiline: bool = True,
+    infer_schema: bool = False,
+) -> DataFrame:
     """Read comma-separated UTF-8 files with a header.
 
     With a schema, the header must name its columns in order. Without one,
-    every column is read as text (no inference pass). ``multiline`` keeps
-    quoted newlines inside one record; such files are not split across tasks.
+    every column is read as text, or typed by an extra inference pass when
+    ``infer_schema`` is set (for exploration). ``multiline`` keeps quoted
+    newlines inside one record; such files are not split across tasks.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
+    elif infer_schema:
+        reader = reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
+def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
+    """Type the declared columns by name with ``try_cast`` (a value that
+    does not convert becomes NULL); columns the schema does not name pass
+    through unchanged, in their original order."""
+    declared = {f.name: f.dataType for f in schema.fields}
+    return df.select(
+        *[F.col(c).try_cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns]
+    )
+
+
 def scan_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Read a delimited export with a header, every column as text."""
     return spark.read.options(**CSV_READ_OPTIONS).option("sep", sep).option("multiLine", "false").csv(path)

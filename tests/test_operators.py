@@ -198,3 +198,11 @@ def test_additive_backtest_is_near_exact_on_line_plus_season(spark):
     rows = backtest_additive(monthly, 6).collect()
     assert len(rows) == 6
     assert all(r.abs_pct_error is not None and r.abs_pct_error < 0.01 for r in rows)
+
+
+def test_cutoff_drops_the_partial_last_month(spark):
+    rows = [("A", dt.date(2024, 1, 10)), ("A", dt.date(2024, 7, 1)), ("A", dt.date(2024, 8, 1))]
+    clean = spark.createDataFrame(rows, "destination string, travel_date date")
+    full = forecast.monthly_demand(clean).agg(F.max("ds")).first()[0]
+    cut = forecast.monthly_demand(clean, cutoff=dt.date(2024, 8, 1)).agg(F.max("ds")).first()[0]
+    assert (full, cut) == (dt.date(2024, 8, 1), dt.date(2024, 7, 1))

@@ -41,15 +41,21 @@ FORECAST_SCHEMA = StructType(
 )
 
 
-def monthly_demand(clean: DataFrame, key: str = "destination", date: str = "travel_date") -> DataFrame:
+def monthly_demand(
+    clean: DataFrame, key: str = "destination", date: str = "travel_date", cutoff=None
+) -> DataFrame:
     """(key, ds, y): bookings per key and month, gaps filled with 0.
 
     Bookings are counted per (key, month) first; only the per-key month
     range is expanded, so the work after the first aggregation is bounded by
-    keys x months.
+    keys x months. With ``cutoff`` (a date), only months that end before the
+    cutoff's month count, which drops a partly covered last month.
     """
+    dated = clean.filter(F.col(date).isNotNull())
+    if cutoff is not None:
+        dated = dated.filter(F.col(date) < F.trunc(F.lit(cutoff).cast("date"), "month"))
     counts = (
-        clean.filter(F.col(date).isNotNull())
+        dated
         .groupBy(key, month_start(date).alias("ds"))
         .agg(F.count(F.lit(1)).alias("y"))
     )

@@ -13,9 +13,10 @@ HORIZON = 6
 MIN_MONTHS = 6
 
 
-def monthly_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Bookings per destination and travel month, interior gaps as 0."""
-    return ops.monthly_demand(clean_reservations(spark, root))
+def monthly_demand(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    """Bookings per destination and travel month, interior gaps as 0; with
+    ``cutoff``, months from the cutoff's month on are left out."""
+    return ops.monthly_demand(clean_reservations(spark, root), cutoff=cutoff)
 
 
 def eligible_series(spark: SparkSession, root: str, min_months: int = MIN_MONTHS) -> DataFrame:

@@ -21,6 +21,7 @@ def _capture(rid, fetched_day, days, tmax):
 
 
 def test_weather_merge_is_order_and_replay_independent(spark):
+    # Made-up captures for the test; the last one is deliberately truncated JSON.
     caps = [
         _capture(1, 5, ["2024-01-01", "2024-01-02"], 10.0),
         _capture(2, 9, ["2024-01-02", "2024-01-03"], 20.0),

@@ -40,6 +40,7 @@ def _capture(rid, payload, dest="A"):
 
 
 def test_weather_captures_flatten_and_quarantine(spark):
+    # Made-up captures for the test, including a deliberately truncated payload.
     ok = {"daily": {"time": ["2024-01-01", "2024-01-02"], "temperature_2m_max": [20.0, None],
                     "temperature_2m_min": [10.0, 11.0], "precipitation_sum": [0.0, 1.5]}}
     empty = {"daily": {"time": [], "temperature_2m_max": [], "temperature_2m_min": [], "precipitation_sum": []}}

@@ -15,18 +15,21 @@ def data_root(sf: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("wayfarer-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    # Use the configured checkpoint folder; only a session without one gets a scratch folder.
+    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        session.conf.set("spark.checkpoint.dir", folder)
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

@@ -42,3 +42,15 @@ def test_additive_forecast_written_as_one_csv(spark):
     n = forecast.run_demand_forecast(spark, data_root(ROOT), path, additive_model=True)
     assert n == forecast.future_months(spark, data_root(ROOT)).count()
     assert len(glob.glob(os.path.join(path, "part-*.csv"))) == 1
+
+
+def test_command_line_runs_a_job_and_the_refresh(spark, capsys):
+    from wayfarer.__main__ import main
+
+    out = _out("cli")
+    assert main(["run", "plans.reports.bookings_by_destination", "--root", data_root(ROOT), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == bookings.clean_reservations(spark, data_root(ROOT)).select("destination").distinct().count()
+    warehouse = _out("warehouse")
+    assert main(["refresh", "--root", data_root(ROOT), "--warehouse", warehouse, "--date", "2024-05-01"]) == 0
+    printed = capsys.readouterr().out
+    assert "reservations\t" in printed and "reviews_sentiment\t" in printed

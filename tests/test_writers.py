@@ -54,3 +54,10 @@ def test_command_line_runs_a_job_and_the_refresh(spark, capsys):
     assert main(["refresh", "--root", data_root(ROOT), "--warehouse", warehouse, "--date", "2024-05-01"]) == 0
     printed = capsys.readouterr().out
     assert "reservations\t" in printed and "reviews_sentiment\t" in printed
+
+
+def test_partitioned_curated_table_reads_back_whole(spark):
+    path = _out("partitioned")
+    report = bookings.run_clean_reservations(spark, data_root(ROOT), path, "2024-01-01 00:00:00", ["destination"])
+    assert report["row_count"] == bookings.clean_reservations(spark, data_root(ROOT)).count()
+    assert any(name.startswith("destination=") for name in os.listdir(path))

@@ -29,10 +29,17 @@ def bookings_per_destination(clean: DataFrame) -> DataFrame:
     return clean.groupBy("destination").count().orderBy(F.desc("count"), F.asc("destination"))
 
 
-def run_clean_reservations(spark: SparkSession, root: str, out_path: str, at=None) -> dict:
+def run_clean_reservations(
+    spark: SparkSession, root: str, out_path: str, at=None, partition_by: list[str] | None = None
+) -> dict:
     """Write the curated reservations table (replacing it) and report its row
-    count and bookings per destination, both read from the written table."""
-    sink_parquet(clean_reservations(spark, root, at), out_path)
+    count and bookings per destination, both read from the written table.
+
+    ``partition_by`` (for example a travel-month column added by the caller,
+    or ``["destination"]``) lets later month- or place-filtered reads skip
+    whole folders.
+    """
+    sink_parquet(clean_reservations(spark, root, at), out_path, partition_by)
     written = spark.read.parquet(out_path)
     return {"row_count": written.count(), "by_destination": bookings_per_destination(written)}
 

@@ -58,6 +58,9 @@ def test_command_line_runs_a_job_and_the_refresh(spark, capsys):
 
 def test_partitioned_curated_table_reads_back_whole(spark):
     path = _out("partitioned")
-    report = bookings.run_clean_reservations(spark, data_root(ROOT), path, "2024-01-01 00:00:00", ["destination"])
-    assert report["row_count"] == bookings.clean_reservations(spark, data_root(ROOT)).count()
-    assert any(name.startswith("destination=") for name in os.listdir(path))
+    at = "2024-01-01 00:00:00"
+    bookings.run_clean_reservations(spark, data_root(ROOT), path, at, ["travel_date"])
+    assert any(name.startswith("travel_date=") for name in os.listdir(path))
+    expected = bookings.clean_reservations(spark, data_root(ROOT), at)
+    back = spark.read.parquet(path).select(*expected.columns)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0

@@ -35,9 +35,9 @@ def run_clean_reservations(
     """Write the curated reservations table (replacing it) and report its row
     count and bookings per destination, both read from the written table.
 
-    ``partition_by`` (for example a travel-month column added by the caller,
-    or ``["destination"]``) lets later month- or place-filtered reads skip
-    whole folders.
+    ``partition_by`` (for example ``["travel_date"]``) lets later
+    date-filtered reads skip whole folders. Avoid free-text columns: an
+    empty string in a folder name reads back as NULL.
     """
     sink_parquet(clean_reservations(spark, root, at), out_path, partition_by)
     written = spark.read.parquet(out_path)

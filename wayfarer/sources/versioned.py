@@ -1,49 +1,54 @@
 """Tables replaced by complete new versions.
 
-A merge reads the newest complete version, computes the merged table and
-writes it as a new ``version=<n>`` folder. Readers take the newest version
-whose write finished (Spark's ``_SUCCESS`` marker), so a merge stopped
-midway leaves the previous version in force and can simply be run again.
+A merge reads the newest committed version, computes the merged table and
+writes it to a new, uniquely named folder; only then is the version added to
+the table's commit log (``<table>/_commits``, a small JSON table written
+with the DataFrame writer). Readers take the newest committed version, so a
+merge stopped midway leaves the previous version in force and can simply be
+run again. Nothing is ever replaced or removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.sources.files import sink_parquet
 
-_PREFIX = "version="
+COMMIT_SCHEMA = "version int, folder string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+def _commits_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_commits"
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Numbers of the completely written versions, ascending."""
-    root, fs = _fs(spark, table_path)
-    if not fs.exists(root):
+def committed_versions(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(version, folder) of every committed version, ascending."""
+    try:
+        rows = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table_path)).collect()
+    except AnalysisException:
         return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(_PREFIX) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+    return sorted((r["version"], r["folder"]) for r in rows)
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest complete version, or None when there is none."""
+    """The newest committed version, or None when there is none."""
     versions = committed_versions(spark, table_path)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/{_PREFIX}{versions[-1]:06d}")
+    return spark.read.parquet(f"{table_path.rstrip('/')}/{versions[-1][1]}")
 
 
 def write_next(spark: SparkSession, table_path: str, df: DataFrame) -> int:
-    """Write ``df`` as the version after the newest complete one."""
+    """Write ``df`` as the version after the newest committed one, then
+    commit it; returns the new version number."""
     versions = committed_versions(spark, table_path)
-    version = (versions[-1] if versions else 0) + 1
-    sink_parquet(df, f"{table_path.rstrip('/')}/{_PREFIX}{version:06d}")
+    version = (versions[-1][0] if versions else 0) + 1
+    folder = f"version={version:06d}-{uuid.uuid4().hex[:12]}"
+    sink_parquet(df, f"{table_path.rstrip('/')}/{folder}")
+    spark.createDataFrame([(version, folder)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        _commits_path(table_path)
+    )
     return version

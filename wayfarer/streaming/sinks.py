@@ -9,6 +9,7 @@ union of all batch folders.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,18 +23,13 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(target, batch_id))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and len(fs.listStatus(jvm_path)) > 0
-
-
-def read_batches(spark: SparkSession, target: str, schema=None, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
     """Rows of all written batches (optionally only batches before
     ``before``), without the batch column; None when nothing was written."""
-    if not _exists(spark, target):
+    try:
+        df = spark.read.parquet(target)
+    except AnalysisException:
         return None
-    df = spark.read.parquet(target)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df.drop("batch_id")

@@ -207,3 +207,11 @@ def test_cutoff_drops_the_partial_last_month(spark):
     full = forecast.monthly_demand(clean).agg(F.max("ds")).first()[0]
     cut = forecast.monthly_demand(clean, cutoff=dt.date(2024, 8, 1)).agg(F.max("ds")).first()[0]
     assert (full, cut) == (dt.date(2024, 8, 1), dt.date(2024, 7, 1))
+
+
+def test_kmeans_refuses_fewer_distinct_points_than_k(spark):
+    import pytest
+
+    z = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 2.0)], "client_id string, x double")
+    with pytest.raises(ValueError):
+        segments.fit_kmeans(z, 3, 42, ["x"])

@@ -219,6 +219,8 @@ def fit_kmeans(
         sample = draw_sample(z, seed, cols, presolve_points)
     centres = presolve(sample, k, seed) if sample is not None else None
     if centres is None:
+        if z.select(*cols).distinct().limit(k).count() < k:
+            raise ValueError(f"k-means needs at least k={k} distinct clients")
         centres = _seed_centres(z, k, seed, cols)
     while len(centres) < k:
         centres.append(_farthest_point(z, centres, cols))

@@ -25,11 +25,8 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     # Use the configured checkpoint folder; only a session without one gets a scratch folder.
-    folder = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
     if not session.sparkContext.getCheckpointDir():
+        folder = session.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-", dir="/tmp")
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

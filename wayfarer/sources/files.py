@@ -52,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     never on one machine's local disk, so a cluster session without the
     setting is an error. A local-mode session runs every executor in one
     process, so when it names no folder a fresh scratch folder is made and
-    set as its checkpoint folder.
+    becomes its checkpoint folder.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
@@ -61,7 +61,6 @@ def shared_folder(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="wayfarer-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

@@ -3,3 +3,10 @@
 Each module holds one operator with its own general interface and one thin
 query over the raw tables. Nothing else in the library imports this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python workers get this package's functions with the job and need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyspark
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,3 +27,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def worker_memory() -> dict:
+    """A dictionary that lives as long as the Python worker, across its tasks."""
+    return vars(pyspark).setdefault("_wayfarer_memory", {})

@@ -26,7 +26,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 1_000_000
 RANGES = 1024
 
 

@@ -203,8 +203,7 @@ def without_passages(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     @F.udf("string", useArrow=True)
     def rest(text, spans):
-        return cut_spans(text, [(s["low"], s["high"]) for s in spans]).decode("utf-8", "ignore")
+        return cut_spans(text, [(s["low"], s["high"]) for s in spans or []]).decode("utf-8", "ignore")
 
     found = with_spans(docs, text_col)
-    left = F.when(F.col("spans").isNull(), F.col("text").cast("string")).otherwise(rest("text", "spans"))
-    return found.select(F.col("row").withField(f"`{text_col}`", left).alias("row")).select("row.*")
+    return found.select(F.col("row").withField(f"`{text_col}`", rest("text", "spans")).alias("row")).select("row.*")

@@ -121,12 +121,15 @@ def judge_quality(docs: DataFrame, text_col: str = "text", max_lost: float = MAX
         "left_chars", F.char_length(F.regexp_replace("cleaned", r"[\x20\x09-\x0D]+", ""))
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.select(
+    judged = F.struct(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"),
         (~failed & (F.col("left_chars") >= (1 - max_lost) * F.col("word_chars"))).alias("kept"),
         "cleaned",
     )
+    # A filter on the verdict can't sink below a generated row. Without one it would reach the scan with
+    # all steps above written out in it, and run each of them many times.
+    return measured.select(F.explode(F.array(judged)).alias("judged")).select("judged.*")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,8 @@ def fold_name(c) -> Column:
     c = _col(c)
     trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     accented, bases = _accent_table()
-    return F.translate(F.lower(trimmed), accented, bases)
+    # Text may carry its accents as combining marks already.
+    return F.regexp_replace(F.translate(F.lower(trimmed), accented, bases), r"\p{M}+", "")
 
 
 def _accent_table() -> tuple[str, str]:

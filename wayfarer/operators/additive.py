@@ -32,7 +32,6 @@ CHANGEPOINT_RANGE = 0.8
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_PENALTY = 10.0
 FOURIER_PENALTY = 1e-6
-YEARLY_MIN_MONTHS = 24
 
 
 def _design(t: np.ndarray, month: np.ndarray, changepoints: np.ndarray, order: int, t_scale: float):
@@ -73,7 +72,7 @@ def fit_predict_series(ds: pd.Series, y: pd.Series, horizon: int, z: float) -> p
 
     n_cp = min(MAX_CHANGEPOINTS, max(int(np.floor(CHANGEPOINT_RANGE * n)) - 1, 0))
     changepoints = np.linspace(0, CHANGEPOINT_RANGE * t[-1], n_cp + 2)[1:-1] if n_cp > 0 else np.array([])
-    order = MAX_FOURIER_ORDER if n >= YEARLY_MIN_MONTHS else 0
+    order = MAX_FOURIER_ORDER
 
     X = _design(t, month, changepoints, order, t_scale)
     lam = _penalties(len(changepoints), order)

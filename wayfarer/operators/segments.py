@@ -8,10 +8,7 @@ counts travel to the driver. Iterations continue until the members' means
 equal the centres, that is until no client changes segment, so the result is
 a fixed point: each client is nearest to its own segment's mean.
 
-Starting centres come from k-means solved in NumPy on a bounded sample of
-clients (at most 200k) chosen by a hash of the client id, so the sample has
-a fixed size and does not depend on partitioning; the distributed steps then
-start close to a full-data fixed point.
+Starting centres come from Spark ML's k-means over all clients.
 """
 
 from __future__ import annotations
@@ -19,16 +16,15 @@ from __future__ import annotations
 import logging
 import math
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.functions.draws import uniform
-
 FEATURES = ["nb_reservations", "avg_spend", "avg_duration", "avg_lead_time", "avg_travelers"]
 Z_FEATURES = [f"z_{f}" for f in FEATURES]
-MAX_ITERATIONS = 500
+# Partitions of the fit: fixed, so that sums are added in the same groups every time.
+FIT_PARTITIONS = 32
 
 log = logging.getLogger(__name__)
 
@@ -110,20 +106,6 @@ def assign(z: DataFrame, centres: list[list[float]], cols=Z_FEATURES) -> DataFra
     return z.select("client_id", best["s"].cast("int").alias("segment"), best["d"].alias("distance"))
 
 
-def _seed_centres(z: DataFrame, k: int, seed: int, cols) -> list[list[float]]:
-    point = [F.col(c) for c in cols]
-    first = z.agg(F.min_by(F.struct(*point), uniform("client_id", seed, "seed0")).alias("p")).first()["p"]
-    centres = [list(first)]
-    for j in range(1, k):
-        d2 = nearest(point, centres)["d"]
-        race = -F.log(uniform("client_id", seed, f"seed{j}")) / d2
-        row = z.filter(d2 > 0).agg(F.min_by(F.struct(*point), race).alias("p")).first()["p"]
-        if row is None:
-            break
-        centres.append(list(row))
-    return centres
-
-
 def _lloyd_step(z: DataFrame, centres: list[list[float]], cols) -> dict[int, list[float]]:
     """Assign every client to its nearest centre; return the members' mean
     of each non-empty segment.
@@ -152,46 +134,16 @@ def _farthest_point(z: DataFrame, centres: list[list[float]], cols) -> list[floa
     return list(z.agg(F.max_by(F.struct(*point), d).alias("p")).first()["p"])
 
 
-def _assign_local(pts: np.ndarray, c: np.ndarray) -> np.ndarray:
-    labels = np.empty(len(pts), dtype=np.int64)
-    for lo in range(0, len(pts), 50_000):
-        chunk = pts[lo : lo + 50_000]
-        labels[lo : lo + 50_000] = np.argmin(((chunk[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), axis=1)
-    return labels
-
-
-def draw_sample(z: DataFrame, seed: int, cols, max_points: int) -> np.ndarray:
-    """About ``max_points`` clients' features, chosen by a hash of the client
-    id (so the sample does not depend on partitioning), in client order."""
-    n = z.count()
-    if n == 0:
-        return np.empty((0, len(cols)))
-    fraction = min(1.0, max_points / n)
-    draw = uniform("client_id", seed, "presolve")
-    sample = z.filter(draw < F.lit(fraction)).select("client_id", *cols).toArrow().to_pandas()
-    sample = sample.sort_values("client_id", kind="stable")
-    return sample[list(cols)].to_numpy(dtype=float)
-
-
-def presolve(pts: np.ndarray, k: int, seed: int) -> list[list[float]] | None:
-    """Starting centres: k-means++ then Lloyd's algorithm in NumPy on a
-    bounded sample. None when the sample has fewer than k distinct points."""
-    if len(pts) == 0 or len(np.unique(pts, axis=0)) < k:
-        return None
-    rng = np.random.default_rng(seed)
-    centres = [pts[rng.integers(len(pts))]]
-    for _ in range(1, k):
-        nearest_idx = _assign_local(pts, np.array(centres))
-        d2 = ((pts - np.array(centres)[nearest_idx]) ** 2).sum(axis=1)
-        centres.append(pts[rng.choice(len(pts), p=d2 / d2.sum())])
-    c = np.array(centres)
-    for _ in range(MAX_ITERATIONS):
-        labels = _assign_local(pts, c)
-        new = np.array([pts[labels == j].mean(axis=0) if np.any(labels == j) else c[j] for j in range(k)])
-        if np.array_equal(new, c):
-            break
-        c = new
-    return c.tolist()
+def _first_fit(z: DataFrame, k: int, seed: int, cols) -> list[list[float]]:
+    """Centres that Spark ML's k-means finds over all clients. Rows are dealt and sorted by client, so
+    the outcome doesn't depend on how ``z`` was partitioned."""
+    dealt = z.repartition(FIT_PARTITIONS, "client_id").sortWithinPartitions("client_id", *cols)
+    points = assemble_features(dealt, cols).select("features").persist()
+    try:
+        fitted = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(points)
+    finally:
+        points.unpersist()
+    return sorted(c.tolist() for c in fitted.clusterCenters())
 
 
 def _same_centres(a: list[list[float]], b: list[list[float]]) -> bool:
@@ -203,28 +155,22 @@ def fit_kmeans(
     k: int = 4,
     seed: int = 42,
     cols=Z_FEATURES,
-    presolve_points: int = 200_000,
-    sample: np.ndarray | None = None,
+    max_steps: int = 1000,
 ) -> list[list[float]]:
     """Centres of a k-means fixed point of ``z`` (persist ``z`` first).
 
-    Starting centres come from a bounded-sample solve (or, failing that,
-    k-means++ seeding over all clients). Each distributed step then moves
-    every centre to the mean of its members over all clients; the loop stops
-    when the means equal the centres (to 1e-12 relative), which happens
-    exactly when no client changes segment. An emptied segment restarts at
-    the point farthest from its centre.
+    Spark ML's k-means runs over all clients first. Further steps then move
+    every centre to the mean of its members until the means equal the
+    centres (to 1e-12 relative), which happens exactly when no client changes
+    segment. An emptied segment restarts at the point farthest from its
+    centre. A fit that is not done after ``max_steps`` raises an error.
     """
-    if sample is None and presolve_points:
-        sample = draw_sample(z, seed, cols, presolve_points)
-    centres = presolve(sample, k, seed) if sample is not None else None
-    if centres is None:
-        if z.select(*cols).distinct().limit(k).count() < k:
-            raise ValueError(f"k-means needs at least k={k} distinct clients")
-        centres = _seed_centres(z, k, seed, cols)
+    if z.select(*cols).distinct().limit(k).count() < k:
+        raise ValueError(f"k-means needs at least k={k} distinct clients")
+    centres = _first_fit(z, k, seed, cols)
     while len(centres) < k:
         centres.append(_farthest_point(z, centres, cols))
-    for step in range(MAX_ITERATIONS):
+    for step in range(max_steps):
         means = _lloyd_step(z, centres, cols)
         if len(means) == k and _same_centres(centres, [means[j] for j in range(k)]):
             # Every centre is the mean of the clients nearest to it: the
@@ -236,7 +182,7 @@ def fit_kmeans(
             if new[j] is None:
                 new[j] = _farthest_point(z, [c for c in new if c is not None], cols)
         centres = new
-    return centres
+    raise RuntimeError(f"k-means with k={k} still moved after {max_steps} steps")
 
 
 def order_by_spend(centres: list[list[float]], spend_index: int = 1) -> list[list[float]]:

@@ -57,12 +57,16 @@ DEFAULT_NEGATORS = ("not", "never", "no", "isn't", "wasn't")
 DEFAULT_LEXICON = Lexicon(DEFAULT_WORDS, DEFAULT_INTENSIFIERS, DEFAULT_NEGATORS)
 
 
+# Weights and factors are summed as whole millionths, so the order of words never changes a score.
+UNIT = 1_000_000
+
+
 def _int_map(d: dict[str, float]) -> Column:
     if not d:
-        return F.create_map().cast("map<string,int>")
+        return F.create_map().cast("map<string,bigint>")
     items = []
     for k, v in sorted(d.items()):
-        items += [F.lit(k.lower()), F.lit(int(round(v * 100)))]
+        items += [F.lit(k.lower()), F.lit(int(round(v * UNIT))).cast("bigint")]
     return F.create_map(*items)
 
 
@@ -96,18 +100,18 @@ def _polarity_of_tokens(tokens: Column, weights: Column, factors: Column, negato
     def contribution(x: Column) -> Column:
         w = F.element_at(weights, x["t"])
         f = F.element_at(factors, F.coalesce(x["p1"], F.lit("")))
-        scaled = F.least(F.greatest(w * F.coalesce(f, F.lit(100)), F.lit(-10000)), F.lit(10000))
+        scaled = F.least(F.greatest(w * F.coalesce(f, F.lit(UNIT)), F.lit(-UNIT * UNIT)), F.lit(UNIT * UNIT))
         negated = F.coalesce(F.array_contains(negators, x["p1"]), F.lit(False)) | (
             f.isNotNull() & F.coalesce(F.array_contains(negators, x["p2"]), F.lit(False))
         )
-        # Units of 1/20000: a plain contribution is doubled, a negated one is
+        # Units of half a squared millionth: a plain contribution is doubled, a negated one is
         # multiplied by -1 (that is -0.5 of the doubled value).
         return F.when(w.isNotNull(), F.when(negated, -scaled).otherwise(scaled * 2).cast("long"))
 
     contribs = F.filter(F.transform(F.filter(triples, lambda x: x["t"].isNotNull()), contribution), lambda c: c.isNotNull())
     total = F.aggregate(contribs, F.lit(0).cast("long"), lambda acc, c: acc + c)
     count = F.size(contribs)
-    return F.when(count > 0, total.cast("double") / (F.lit(20000.0) * count)).otherwise(F.lit(0.0))
+    return F.when(count > 0, total.cast("double") / (F.lit(2.0 * UNIT * UNIT) * count)).otherwise(F.lit(0.0))
 
 
 def sentiment_label(p, band: float = NEUTRAL_BAND) -> Column:
@@ -157,10 +161,10 @@ def score_reviews_with_table(reviews, lexicon_df, text: str = "review_text"):
     size = lexicon_df.count()
     lex = F.broadcast(lexicon_df) if size <= MAX_BROADCAST_LEXICON_ROWS else lexicon_df
     words = lex.filter(F.col("kind") == "word").select(
-        F.col("word").alias("t"), F.round(F.col("value") * 100).cast("long").alias("w")
+        F.col("word").alias("t"), F.round(F.col("value") * UNIT).cast("long").alias("w")
     )
     factors = lex.filter(F.col("kind") == "intensifier").select(
-        F.col("word").alias("p1"), F.round(F.col("value") * 100).cast("long").alias("f")
+        F.col("word").alias("p1"), F.round(F.col("value") * UNIT).cast("long").alias("f")
     )
     negators = lex.filter(F.col("kind") == "negator").select(F.col("word").alias("_neg"))
 
@@ -178,12 +182,12 @@ def score_reviews_with_table(reviews, lexicon_df, text: str = "review_text"):
     neg1 = negators.select(F.col("_neg").alias("p1"), F.lit(True).alias("_n1"))
     neg2 = negators.select(F.col("_neg").alias("p2"), F.lit(True).alias("_n2"))
     marked = exploded.join(neg1, "p1", "left").join(neg2, "p2", "left")
-    scaled = F.least(F.greatest(F.col("w") * F.coalesce(F.col("f"), F.lit(100)), F.lit(-10000)), F.lit(10000))
+    scaled = F.least(F.greatest(F.col("w") * F.coalesce(F.col("f"), F.lit(UNIT)), F.lit(-UNIT * UNIT)), F.lit(UNIT * UNIT))
     negated = F.coalesce(F.col("_n1"), F.lit(False)) | (F.col("f").isNotNull() & F.coalesce(F.col("_n2"), F.lit(False)))
     contribution = F.when(negated, -scaled).otherwise(scaled * 2)
     per_text = marked.groupBy("_key").agg(F.sum(contribution).alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
     scored = reviews.join(per_text, reviews[text] == per_text["_key"], "left")
-    polarity_col = F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / (F.lit(20000.0) * F.col("_cnt"))).otherwise(
+    polarity_col = F.when(F.col("_cnt") > 0, F.col("_sum").cast("double") / (F.lit(2.0 * UNIT * UNIT) * F.col("_cnt"))).otherwise(
         F.lit(0.0)
     )
     return scored.select(*reviews.columns, polarity_col.alias("polarity")).withColumn(

@@ -1,6 +1,6 @@
 """Official overnight stays: a French-formatted cross-tab of text cells.
 
-Year columns are those named ``y`` plus four digits. A cell becomes a whole
+Year columns are those named by four digits, with or without a ``y`` before them. A cell becomes a whole
 number after removing all Unicode white space, when it is a plain decimal
 with no fractional part other than zeros; anything else becomes NULL.
 """
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.text import is_blank, parse_grouped_int
 
-YEAR_COLUMN = re.compile(r"^y[0-9]{4}$")
+YEAR_COLUMN = re.compile(r"^y?[0-9]{4}\Z")
 
 
 def year_columns(df: DataFrame) -> list[str]:
-    """Year columns in table order."""
-    return [c for c in df.columns if YEAR_COLUMN.match(c)]
+    """Year columns in table order; a table without any is an error."""
+    found = [c for c in df.columns if YEAR_COLUMN.match(c)]
+    if not found:
+        raise ValueError(f"no year column among {df.columns}")
+    return found
 
 
 def normalize_stays(raw: DataFrame, id_col: str = "provinces") -> DataFrame:
@@ -50,6 +53,6 @@ def stays_long(normalized: DataFrame, id_col: str = "provinces") -> DataFrame:
     long = normalized.unpivot([id_col], years, "year_col", "nuitees")
     return long.select(
         F.col(id_col).alias("destination"),
-        F.substring("year_col", 2, 4).alias("year"),
+        F.right("year_col", F.lit(4)).alias("year"),
         F.col("nuitees").cast("bigint"),
     )

@@ -60,10 +60,10 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     for a in arrays[1:]:
         any_missing = any_missing | a.isNull()
     ragged = (sizes[0] != sizes[1]) | (sizes[0] != sizes[2]) | (sizes[0] != sizes[3])
-    # A complete object parses (keys are listed) and ends with its closing
-    # brace; a truncated one fails to parse, and text after the object fails
-    # the brace test.
-    complete_object = F.json_object_keys("payload").isNotNull() & F.col("payload").rlike(r"\}\s*$")
+    # A complete object lists its keys, and makes an array of one when put in
+    # brackets; anything after it makes that array longer or unreadable.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    complete_object = F.json_object_keys("payload").isNotNull() & F.coalesce(alone, F.lit(False))
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null_payload"))
         .when(~complete_object, F.lit("invalid_json"))
@@ -93,7 +93,7 @@ def flatten_parsed(parsed: DataFrame) -> DataFrame:
         "fetched_at",
         "destination",
         parse_iso_date("date").alias("date"),
-        *MEASURES,
+        *[F.col(m).try_cast("double").alias(m) for m in MEASURES],
     )
 
 

@@ -33,11 +33,22 @@ def run_daily_refresh(
     at = dt.datetime(run_date.year, run_date.month, run_date.day)
     paths = {name: f"{warehouse.rstrip('/')}/{name}" for name in TABLES}
 
-    run_clean_reservations(spark, root, paths["reservations"], at)
-    run_client_segments(spark, paths["reservations"], paths["client_segments"])
-
-    run_clean_reviews(spark, root, paths["reviews"], at)
-    run_reviews_sentiment(spark, paths["reviews"], paths["reviews_sentiment"])
+    def bookings() -> None:
+        run_clean_reservations(spark, root, paths["reservations"], at)
+        run_client_segments(spark, paths["reservations"], paths["client_segments"])
+
+    def reviews() -> None:
+        run_clean_reviews(spark, root, paths["reviews"], at)
+        run_reviews_sentiment(spark, paths["reviews"], paths["reviews_sentiment"])
+
+    failures = []
+    for chain in (bookings, reviews):  # neither chain stops the other
+        try:
+            chain()
+        except Exception as failure:
+            failures.append(failure)
+    if failures:
+        raise ExceptionGroup("the daily refresh failed in part", failures)
 
     return {name: spark.read.parquet(path).count() for name, path in paths.items()}
 

@@ -31,7 +31,7 @@ def client_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def standardize_client_features(spark: SparkSession, root: str) -> DataFrame:
     """Standardised profile measures of clients with all five measures."""
-    return ops.standardize_features(client_profile(spark, root))
+    return ops.standardize_features(_materialized_profiles(spark, root))
 
 
 def _materialized_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +128,9 @@ def segment_cost_by_k(spark: SparkSession, root: str, ks=(2, 3, 4, 5, 6, 7, 8),
     k-means fixed point for each k, to help choose the number of segments."""
     profiles = _materialized_profiles(spark, root)
     z = ops.standardize_features(profiles).persist()
-    sample = ops.draw_sample(z, seed, ops.Z_FEATURES, 200_000)
     rows = []
     for k in ks:
-        centres = ops.fit_kmeans(z, k, seed, sample=sample)
+        centres = ops.fit_kmeans(z, k, seed)
         counts = ops.assign(z, centres).groupBy("segment").count().collect()
         rows.append((k, float(ops.within_cost(z, centres)), min(r["count"] for r in counts), sum(r["count"] for r in counts)))
     return spark.createDataFrame(rows, "k int, cost double, smallest_segment long, n_clients long")

@@ -43,7 +43,7 @@ def run_stays_by_year(spark: SparkSession, root: str, out_path: str) -> int:
 
 def _distinct_long(spark: SparkSession, root: str) -> DataFrame:
     # Exact repeated source rows count once.
-    return ops.stays_long(normalize_stays(spark, root).distinct())
+    return ops.stays_long(ops.normalize_stays(read_table(spark, root, "stays_raw").distinct()))
 
 
 def stays_totals_by_year(spark: SparkSession, root: str) -> DataFrame:

@@ -98,7 +98,10 @@ def weather_coverage_by_destination(spark: SparkSession, root: str) -> DataFrame
         "destination", "date", F.lit(True).alias("_d")
     )
     captured = (
-        upsert_weather_responses(spark, root).select("destination", "date", F.lit(True).alias("_c")).distinct()
+        upsert_weather_responses(spark, root)
+        .filter(F.col("temp_max").isNotNull())
+        .select("destination", "date", F.lit(True).alias("_c"))
+        .distinct()
     )
     days = delivered.join(captured, ["destination", "date"], "full")
     spans = days.groupBy("destination").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
@@ -307,7 +310,12 @@ WEATHER_COVERAGE_SQL = (
     + CLEAN_WEATHER_CTE
     + """
 , delivered AS (SELECT DISTINCT destination, date FROM clean_weather WHERE date IS NOT NULL),
-captured AS (SELECT DISTINCT destination, date FROM flattened WHERE destination IS NOT NULL AND date IS NOT NULL),
+captured AS (
+  SELECT destination, date FROM (
+    SELECT destination, date, temp_max FROM flattened WHERE destination IS NOT NULL AND date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY destination, date ORDER BY fetched_at DESC, response_id DESC) = 1
+  ) WHERE temp_max IS NOT NULL
+),
 days AS (
   SELECT coalesce(d.destination, c.destination) AS destination, coalesce(d.date, c.date) AS date,
          d.date IS NOT NULL AS in_delivered, c.date IS NOT NULL AS in_captured

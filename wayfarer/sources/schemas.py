@@ -74,9 +74,9 @@ WEATHER_PAYLOAD = StructType(
             "daily",
             _struct(
                 ("time", ArrayType(StringType())),
-                ("temperature_2m_max", ArrayType(DoubleType())),
-                ("temperature_2m_min", ArrayType(DoubleType())),
-                ("precipitation_sum", ArrayType(DoubleType())),
+                ("temperature_2m_max", ArrayType(StringType())),
+                ("temperature_2m_min", ArrayType(StringType())),
+                ("precipitation_sum", ArrayType(StringType())),
             ),
             True,
         )

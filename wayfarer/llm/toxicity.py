@@ -102,9 +102,13 @@ def fit_words(toxic: list[bytes], others: list[bytes], rounds: int = 400) -> Mod
     rng = np.random.default_rng(0)
     marks = toxic[:LANDMARKS // 2] + [others[i] for i in rng.permutation(len(others))[: LANDMARKS - min(len(toxic), LANDMARKS // 2)]]
     words, labels = toxic + others, np.array([1.0] * len(toxic) + [-1.0] * len(others))
-    table = np.zeros((len(marks), SIZE), dtype=np.float32)
+    # One column per subsequence that a landmark has, and a last one that stays zero for all others.
+    used = np.unique(np.concatenate([number for _, number, _ in subsequences(marks)]))
+    column = np.full(SIZE, len(used), dtype=np.int32)
+    column[used] = np.arange(len(used))
+    table = np.zeros((len(marks), len(used) + 1), dtype=np.float32)
     for of, number, weight in subsequences(marks):
-        np.add.at(table, (of, number), weight)
+        np.add.at(table, (of, column[number]), weight)
     table /= lengths(marks)[:, None]
 
     def against(items: list[bytes]) -> np.ndarray:
@@ -112,7 +116,7 @@ def fit_words(toxic: list[bytes], others: list[bytes], rounds: int = 400) -> Mod
         for of, number, weight in subsequences(items):
             for at in range(0, len(of), 50_000):
                 part = slice(at, at + 50_000)
-                values = table[:, number[part]].T.astype(np.float64) * weight
+                values = table[:, column[number[part]]].T.astype(np.float64) * weight
                 starts = np.flatnonzero(np.diff(of[part], prepend=-1))
                 out[of[part][starts]] += np.add.reduceat(values, starts, axis=0) if len(starts) else 0
         return out / lengths(items)[:, None]
@@ -127,7 +131,9 @@ def fit_words(toxic: list[bytes], others: list[bytes], rounds: int = 400) -> Mod
         short = np.maximum(0, 1 - labels * (features @ w + b)) * labels * cost
         w = (1 - 1e-4) * w + 2.0 * features.T @ short
         b += 0.5 * short.sum()
-    return Model((project @ w @ table).astype(np.float32), float(b))
+    weights = np.zeros(SIZE, dtype=np.float32)
+    weights[used] = (project @ w @ table)[:-1]
+    return Model(weights, float(b))
 
 
 def text_margins(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -21,7 +21,7 @@ def test_day_with_line_end_is_no_date(spark):
 
 
 def test_accents_as_combining_marks_fold_away(spark):
-    df = spark.createDataFrame([("Aït Vensar",), ("Aït Vensar",)], "n string")
+    df = spark.createDataFrame([("A\u00eft Vensar",), ("Ai\u0308t Vensar",)], "n string")
     assert {r[0] for r in df.select(fold_name("n")).collect()} == {"ait vensar"}
 
 

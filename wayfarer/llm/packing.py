@@ -8,7 +8,10 @@ allow. Pieces then look up their place by their number among the pieces of their
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -30,28 +33,63 @@ REMEMBERED_WORDS = 1_000_000
 RANGES = 1024
 
 
+#: How the vocabulary splits lower-cased text, and the same for text of printable ASCII and À-ÿ.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: Byte-level vocabularies write bytes that don't print as the characters from 256 on.
+UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+SHOWN = {b: 256 + n for n, b in enumerate(UNPRINTED)}
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers, word by word.
 
     For vocabularies that never join text across white space; words met before aren't encoded again.
+    Words of plain Latin letters are split here, since most of their parts are known already, and only
+    new parts go to the vocabulary's model. All other words go through the whole tokenizer.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        steps = json.loads(vocabulary).get("pre_tokenizer") or {}
+        self.splits = [s.get("pattern", {}).get("Regex") for s in steps.get("pretokenizers", [])][:1] == [SPLIT]
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()  # bytes split at ASCII white space only
-        new = list({w for w in words if w not in self.known})
+        new = set(words).difference(self.known)
         if new:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = list(set(words))
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(new, coded))
+                self.parts.clear()
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        others = []
+        for word in words:
+            shown = word.decode()
+            if self.splits and PLAIN.fullmatch(shown) and "<|" not in shown:  # special tokens start with <|
+                self.known[word] = b"".join([self.parts.get(p) or self._part(p) for p in PLAIN_SPLIT.findall(shown.lower())])
+            else:
+                others.append(word)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, _packed(c.ids)) for w, c in zip(others, coded))
+
+    def _part(self, part: str) -> bytes:
+        shown = part if part.isascii() else part.encode().decode("latin-1").translate(SHOWN)
+        self.parts[part] = ids = _packed([t.id for t in self.model.tokenize(shown)])
+        return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 def _encoder(vocabulary: str) -> WordEncoder:
     """The worker's encoder, which outlives a task."""

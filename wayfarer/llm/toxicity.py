@@ -9,6 +9,7 @@ any length is scored in one pass, by its most toxic words.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import nlargest
@@ -16,10 +17,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import WORD, keep
+from wayfarer.llm.text import keep
 from wayfarer.sources.tables import read_table
 
 LETTERS = 4
@@ -33,6 +35,8 @@ TOXIC_WORDS, OTHER_WORDS, LANDMARKS = 200, 60000, 300
 FITTED_WORDS = 5000
 #: A text is judged by its so many most toxic words.
 WORST = 3
+#: Whatever isn't a letter at a word's begin or end.
+MARKS_AROUND = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 
 _GAPS = [(0, *rest) for rest in combinations(range(1, SPREAD), LETTERS - 1)]
 
@@ -182,6 +186,23 @@ def largest(model: Model, texts: list[list[bytes]]) -> list[list[float]]:
     return [(nlargest(WORST, map(margin.__getitem__, words)) + [model.bias] * WORST)[:WORST] for words in texts]
 
 
+def sentence_words(docs: DataFrame) -> DataFrame:
+    """The different words of each text in ``docs`` (text, toxic) without the marks around them: word,
+    toxic and family, the smallest hash of the text's sentences."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, toxic in zip(batch.column(0), batch.column(1)):
+                text = text.as_py().lower()
+                family = min(xxhash.xxh64_intdigest(s) for s in re.split(r"[.!?\n]", text)) - (1 << 63)
+                bare = {MARKS_AROUND.sub("", w) for w in set(re.findall(r"[^\x20\x09-\x0D.!?]+", text))}
+                found = [w for w in bare if len(w) >= LETTERS]
+                columns = [pa.array(found, pa.string()), pa.array([toxic.as_py()] * len(found), pa.int32()), pa.array([family] * len(found), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "toxic", "family"])
+
+    return docs.select("text", F.col("toxic").cast("int")).mapInArrow(run, "word string, toxic int, family long")
+
+
 def train_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
     """Fit a model to ``labelled`` (doc_id, text, toxic), on at most ``documents`` rows drawn by hash.
 
@@ -189,12 +210,11 @@ def train_toxicity(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     other texts, once for texts that share their sentence of smallest hash, which keeps copies from
     voting often. Those that stand in toxic texts more than chance allows are the toxic examples.
     """
-    drawn = keep(labelled.where("toxic is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic"), "toxicity-sample")
-    parts = drawn.withColumn("sentences", F.split(F.lower("text"), r"[.!?\n]"))
-    family = F.array_min(F.transform("sentences", lambda x: F.xxhash64(x)))
-    sentences = parts.select("toxic", family.alias("family"), F.explode("sentences").alias("sentence"))
-    inner = F.transform(F.regexp_extract_all("sentence", F.lit(WORD), F.lit(0)), lambda w: F.regexp_replace(w, r"^\P{L}+|\P{L}+$", ""))
-    met = sentences.select("toxic", "family", F.explode(inner).alias("word")).where(F.length("word") >= LETTERS).groupBy("word", "family").agg(F.max("toxic").alias("toxic"))
+    known = labelled.where("toxic is not null")
+    # Ids are drawn without their texts, some of which are very long.
+    ids = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    drawn = keep(known.join(F.broadcast(ids), "doc_id", "left_semi").select(F.coalesce("text", F.lit("")).alias("text"), "toxic"), "toxicity-sample")
+    met = sentence_words(drawn).groupBy("word", "family").agg(F.max("toxic").alias("toxic"))
     counted = met.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     counted = keep(counted, "toxicity-words")
     share, n = drawn.agg(F.avg("toxic")).first()[0] or 0.0, counted.count()

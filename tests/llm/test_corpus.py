@@ -108,12 +108,17 @@ def test_language_model_is_normalised(spark):
     words = {r.word: r.p for r in model.words.collect()}
     assert sum(words.values()) + model.unknown == pytest.approx(1)
     after = collections.defaultdict(dict)
-    for r in model.pairs.collect():
+    for r in model.pairs.join(model.histories, "before").withColumn("p", model.after()).collect():
         after[r.before][r.word] = r.p
-    for r in model.backoffs.collect():
+    weights = {r.before: r.weight for r in model.histories.collect()}
+    for r in model.histories.collect():
         rest = model.unknown + sum(p for w, p in words.items() if w not in after[r.before])
         assert sum(after[r.before].values()) + r.weight * rest == pytest.approx(1)
-    assert all(math.isfinite(r.score) for r in language_model.score(pairs, model).collect())
+    expected = collections.Counter()
+    for r in pairs.collect():
+        alone = words.get(r.word, model.unknown)
+        expected[r.mark] += r.n * math.log10(after[r.before].get(r.word) or weights.get(r.before, 1.0) * alone)
+    assert {r.mark: r.score for r in language_model.score(pairs, model).collect()} == pytest.approx(dict(expected))
 
 
 def test_neighbours_match_brute_force(spark):

@@ -9,8 +9,9 @@ with the words of each text; nothing of the model passes through the driver but
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -22,12 +23,14 @@ from wayfarer.sources.tables import read_table
 
 #: Counts above this are trusted as they are.
 TRUSTED = 5
+#: Word pairs are counted and looked up in so many parts, by hash.
+PARTS = 8
 #: Stand for a text's begin and end; no word holds white space.
 BEGIN, END = b"\r", b"\n"
 
 
 def word_pairs(docs: DataFrame) -> DataFrame:
-    """How often each word follows another, per text: mark, learn, before, word and n.
+    """How often each word follows another, per text: mark, learn, before, word, n and the pair's part.
 
     ``docs`` has mark, learn and text (as binary). A-Z are lower-cased. Words are hashed to 64 bits.
     """
@@ -50,7 +53,7 @@ def word_pairs(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(marks, pa.int64()), pa.array(learns, pa.bool_()), pa.array(befores, pa.int64()), pa.array(afters, pa.int64()), pa.array(ns, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["mark", "learn", "before", "word", "n"])
 
-    return docs.select("mark", "learn", "text").mapInArrow(run, "mark long, learn boolean, before long, word long, n int")
+    return docs.select("mark", "learn", "text").mapInArrow(run, "mark long, learn boolean, before long, word long, n int").withColumn("part", F.pmod(F.xxhash64("before", "word"), F.lit(PARTS)).cast("int"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -73,21 +76,36 @@ def discounted(count: Column, factors: list[float]) -> Column:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``words``: word, count, p. ``pairs``: before, word, p. ``backoffs``: before, weight.
-    ``tokens`` and ``distinct`` count the training tokens; ``unknown`` is the probability of all
-    words never seen."""
+    """``words``: word, count, p. ``pairs``: before, word, count, part, with ``factors`` to discount the
+    counts. ``histories``: before, total, weight. ``tokens`` and ``distinct`` count the training tokens;
+    ``unknown`` is the probability of all words never seen."""
 
     words: DataFrame
     pairs: DataFrame
-    backoffs: DataFrame
+    factors: list[float]
+    histories: DataFrame
     tokens: int
     distinct: int
     unknown: float
 
+    def after(self) -> Column:
+        """A seen pair's probability, from its count and its history's total."""
+        return discounted(F.col("count"), self.factors) / F.col("total")
+
+
+def by_part(build: Callable[[int], DataFrame], name: str) -> DataFrame:
+    """Build and keep a table one part after the other, so that shuffles need disk for one part only."""
+    return reduce(DataFrame.unionByName, [keep(build(part), name) for part in range(PARTS)])
+
 
 def learn(pairs: DataFrame) -> KatzModel:
     """Build the tables from the rows of :func:`word_pairs` marked ``learn``."""
-    counts = keep(pairs.where("learn").groupBy("before", "word").agg(F.sum("n").alias("count")), "pair-counts")
+
+    def counted(part: int) -> DataFrame:
+        own = pairs.where(F.col("learn") & (F.col("part") == part))
+        return own.groupBy("before", "word").agg(F.sum("n").alias("count")).withColumn("part", F.lit(part)).sortWithinPartitions("before")
+
+    counts = by_part(counted, "pair-counts")
     words = keep(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     once = discounted(F.col("count"), discounts(words))
@@ -96,30 +114,41 @@ def learn(pairs: DataFrame) -> KatzModel:
     if tokens and unknown <= 0:  # every count is trusted: one more token makes room for unknown words
         words, unknown = words.withColumn("p", F.col("count") / (tokens + 1)), 1 / (tokens + 1)
 
-    weighed = counts.withColumn("kept", discounted(F.col("count"), discounts(counts))).join(words.select("word", F.col("p").alias("alone")), "word")
-    history = weighed.groupBy("before").agg(F.sum("count").alias("all"), F.sum("kept").alias("kept_all"), F.sum("alone").alias("seen"))
+    factors = discounts(counts)
+    alone = words.select("word", F.col("p").alias("alone"))
+
+    def summed(part: int) -> DataFrame:
+        own = counts.where(F.col("part") == part).join(alone, "word")
+        return own.groupBy("before").agg(F.sum("count").alias("all"), F.sum(discounted(F.col("count"), factors)).alias("kept_all"), F.sum("alone").alias("seen"))
+
+    history = by_part(summed, "history-sums").groupBy("before").agg(*[F.sum(c).alias(c) for c in ("all", "kept_all", "seen")])
     # A history whose counts are all trusted frees nothing; it counts one token more.
     total = F.when(F.col("all") - F.col("kept_all") > 1e-9, F.col("all")).otherwise(F.col("all") + 1)
-    history = keep(history.select("before", total.alias("total"), ((total - F.col("kept_all")) / total / (1 - F.col("seen"))).alias("weight")), "backoff-weights")
-    known = weighed.join(history, "before").select("before", "word", (F.col("kept") / F.col("total")).alias("p"))
-    return KatzModel(words, keep(known, "pair-probabilities"), history.select("before", "weight"), tokens, distinct, unknown)
+    history = history.select("before", total.alias("total"), ((total - F.col("kept_all")) / total / (1 - F.col("seen"))).alias("weight"))
+    return KatzModel(words, counts, factors, keep(history, "backoff-weights"), tokens, distinct, unknown)
 
 
 def score(pairs: DataFrame, model: KatzModel) -> DataFrame:
     """Per text: mark, n_tokens, n_known, base_score (add-one word model) and score, both as log10 of
     the text's probability. A pair never seen backs off to its word alone, a word never seen to the
     share of all unknown words."""
-    words = model.words.select("word", "count", F.col("p").alias("alone"))
-    joined = pairs.join(model.pairs, ["before", "word"], "left").join(words, "word", "left").join(model.backoffs, "before", "left")
+    words = model.words.select("word", F.col("count").alias("known"), F.col("p").alias("alone"))
     alone = F.coalesce("alone", F.lit(model.unknown))
-    p = F.coalesce("p", F.coalesce("weight", F.lit(1.0)) * alone)
-    base = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(model.tokens + model.distinct + 1)))
-    return joined.groupBy("mark").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("count").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * base).alias("base_score"),
-        F.sum(F.col("n") * F.log10(p)).alias("score"),
-    )
+    p = F.coalesce(model.after(), F.coalesce("weight", F.lit(1.0)) * alone)
+    base = F.log10((F.coalesce("known", F.lit(0)) + 1) / F.lit(float(model.tokens + model.distinct + 1)))
+
+    def scored(part: int) -> DataFrame:
+        own = pairs.where(F.col("part") == part).select("mark", "before", "word", "n")
+        seen = model.pairs.where(F.col("part") == part).drop("part")
+        joined = own.join(seen, ["before", "word"], "left").join(words, "word", "left").join(model.histories, "before", "left")
+        return joined.groupBy("mark").agg(
+            F.sum("n").alias("n_tokens"),
+            F.sum(F.when(F.col("known").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("n") * base).alias("base_score"),
+            F.sum(F.col("n") * F.log10(p)).alias("score"),
+        )
+
+    return by_part(scored, "score-sums").groupBy("mark").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -130,7 +159,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     marked = docs.select("doc_id", held_out.alias("held_out"), F.xxhash64("doc_id", "text").alias("mark"), F.col("text").cast("binary").alias("text"))
-    pairs = keep(word_pairs(marked.withColumn("learn", ~F.col("held_out"))), "word-pairs")
+    pairs = keep(word_pairs(marked.withColumn("learn", ~F.col("held_out"))), "word-pairs", by="part")
     model = learn(pairs)
     # Equal rows have equal marks, and their sums are shared out again.
     copies = marked.groupBy("mark", "doc_id", "held_out").agg(F.count("*").alias("copies"))

@@ -19,19 +19,20 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
+def keep(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later steps then read a table that outlives lost executors instead of
     computing ``df`` again. Once the table is written, nobody reads the
-    shuffle files of ``df`` again, so Spark is told to remove them.
+    shuffle files of ``df`` again, so Spark is told to remove them. ``by``,
+    the last column, gets a folder for each of its values.
     """
     spark: SparkSession = df.sparkSession
     path = new_work_path(spark, name)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*[by] * bool(by)).parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)

@@ -42,9 +42,9 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(size + 1), key=lambda i: text[i:].tolist())
 
 
-@pytest.mark.parametrize("most", [1000, 1])
+@pytest.mark.parametrize("most", [1000, 3, 1])
 def test_repeated_passages(docs, monkeypatch, most):
-    monkeypatch.setattr(passages, "MOST_REGIONS", most)  # 1: every string is counted by itself
+    monkeypatch.setattr(passages, "MOST_REGIONS", most)  # 1: every group is split to single strings
     rows = [t.encode() for _, t in plain(docs)]
     seen = collections.Counter(b[i : i + 200] for b in rows for i in range(len(b) - 199))
     want = []

@@ -5,18 +5,20 @@ bytes is filed under an anchor, the piece of it with the smallest hash, which de
 alone. The strings of one anchor that follow each other in a text make a region. Anchors met only once
 are settled, and so are those whose regions are all alike. What is left are regions that partly agree:
 shards of them are sorted by induced sorting, and a string is repeated if its suffix shares 200 bytes
-with a neighbour.
+with a neighbour. An anchor with too many different regions for a shard, such as a piece of a line that
+many documents share, is first split by what stands before and after it.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.llm.suffixes import longest_shared, suffix_array
@@ -28,7 +30,7 @@ ANCHOR = 40
 #: Text is scanned in stretches of this many bytes, so memory doesn't follow the longest text.
 STRETCH = 1 << 20
 SHARD_BYTES = 1 << 20
-#: Anchors with more different regions than this don't fit a shard; their strings are counted one by one.
+#: Groups with more different regions than this don't fit a shard and are split.
 MOST_REGIONS = 1000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -62,8 +64,9 @@ def _window_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def regions(text: bytes) -> np.ndarray:
-    """Rows (anchor, content, start, n): ``n`` strings from ``start`` on have the same anchor; ``content``
-    is a hash of all their bytes. Each start of a full string is in one row."""
+    """Rows (anchor, content, start, n, place): ``n`` strings from ``start`` on have the same anchor, which
+    lies ``place`` bytes after ``start``; ``content`` is a hash of all their bytes. Each start of a full
+    string is in one row."""
     found = []
     for at in range(0, len(text) - LENGTH + 1, STRETCH):
         part = np.frombuffer(text, np.uint8, min(len(text) - at, STRETCH + LENGTH - 1), at)
@@ -73,14 +76,15 @@ def regions(text: bytes) -> np.ndarray:
         first = (_window_min(grams & ~_PLACE | places, LENGTH - ANCHOR + 1) & _PLACE).astype(np.int64)
         start = np.flatnonzero(np.diff(first, prepend=-1))
         n = np.diff(np.append(start, len(first)))
+        place = first[start] - start
         whole = (sums[start + n + LENGTH - 1] - sums[start]) * _DOWN[start]
-        content = _mixed(whole + _mixed((n * 1024 + first[start] - start).astype(np.uint64)))
-        found.append(np.stack([grams[first[start]].view(np.int64), content.view(np.int64), start + at, n]))
-    return np.hstack(found) if found else np.zeros((4, 0), dtype=np.int64)
+        content = _mixed(whole + _mixed((n * 1024 + place).astype(np.uint64)))
+        found.append(np.stack([grams[first[start]].view(np.int64), content.view(np.int64), start + at, n, place]))
+    return np.hstack(found) if found else np.zeros((5, 0), dtype=np.int64)
 
 
 def _region_rows(docs: DataFrame) -> DataFrame:
-    """One row per region of each text: mark, anchor, content, start and n."""
+    """One row per region of each text: mark, anchor, content, start, n and place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,25 +92,76 @@ def _region_rows(docs: DataFrame) -> DataFrame:
                 part = batch.slice(at, 256)
                 rows = [regions(t.as_py() or b"") for t in part.column(1)]
                 marks = np.repeat(part.column(0).to_numpy(), [r.shape[1] for r in rows])
-                anchor, content, start, n = np.hstack(rows)
-                yield pa.RecordBatch.from_arrays([pa.array(marks), pa.array(anchor), pa.array(content), pa.array(start), pa.array(n, pa.int32())], ["mark", "anchor", "content", "start", "n"])
+                anchor, content, start, n, place = np.hstack(rows)
+                columns = [pa.array(marks), pa.array(anchor), pa.array(content), pa.array(start), pa.array(n, pa.int32()), pa.array(place, pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, ["mark", "anchor", "content", "start", "n", "place"])
 
-    return docs.mapInArrow(run, "mark long, anchor long, content long, start long, n int")
+    return docs.mapInArrow(run, "mark long, anchor long, content long, start long, n int, place int")
 
 
 def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """Starts, counted within each region, of the strings that a shard's suffix array finds twice."""
+    """Starts, counted within each region, of the strings that a shard's suffix array finds twice. ``skip``
+    starts of the region come before the shard's bytes of it."""
     pieces = [np.append(np.frombuffer(b, np.uint8).astype(np.int64) + 2, 1) for b in shard["bytes"]]
     text = np.append(np.concatenate(pieces), 0)
     shared = longest_shared(np.where(text == 1, 0, text), suffix_array(text), 4 * LENGTH)
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
     hits = []
-    for begin, piece in zip(begins, pieces):
+    for begin, piece, skip in zip(begins, pieces, shard["skip"]):
         hit = np.flatnonzero(shared[begin : begin + len(piece) - LENGTH] >= LENGTH)
-        hits.append(hit.astype(np.int32))
+        hits.append((hit + skip).astype(np.int32))
     return pd.DataFrame({"anchor": shard["anchor"], "content": shard["content"], "hits": hits})
 
 
+def _halves(slices: DataFrame) -> DataFrame:
+    """Split regions in two: strings with many bytes before their anchor, and strings with few.
+
+    In a group, the anchor lies from ``low`` to ``high`` bytes after the start of each string. Half that
+    range leaves more bytes that all strings of a region have in common, and equal strings agree in them.
+    So these bytes make smaller groups, in which equal strings still meet. With ``low`` equal to
+    ``high``, they are whole strings.
+    """
+    middle = ((F.col("low") + F.col("high")) / 2).cast("int")
+
+    def half(low: Column, high: Column) -> Column:
+        place = F.least("place", high)
+        skipped = F.col("place") - place
+        n = place - F.greatest(F.col("place") - F.col("n") + 1, low) + 1
+        common = F.substr("bytes", F.col("place") - low + 1, LENGTH - high + low)
+        own = F.substr("bytes", skipped + 1, n + LENGTH - 1)
+        group = F.xxhash64("group", low, high, common)
+        return F.struct(group.alias("group"), low.alias("low"), high.alias("high"), (F.col("skip") + skipped).alias("skip"), n.alias("n"), place.alias("place"), own.alias("bytes"))
+
+    both = F.array(half(F.col("low"), middle), half(middle + 1, F.col("high")))
+    return slices.select("anchor", "content", F.inline(both)).where("n > 0")
+
+
+def _repeated_in_groups(slices: DataFrame) -> DataFrame:
+    """Find the repeated strings of different regions: anchor, content and hits, starts within a region.
+
+    ``slices`` has group, low, high, skip, n, place and bytes for each region, and ``different`` and
+    ``alike`` for its group: how many regions it has, and whether they are all the same.
+    """
+    found = []
+    while True:
+        every = F.sequence(F.col("skip"), F.col("skip") + F.col("n") - 1)
+        found.append(slices.where("alike").select("anchor", "content", every.alias("hits")))
+        fit = slices.where(~F.col("alike") & (F.col("different") <= MOST_REGIONS))
+        total = fit.agg(F.sum(F.col("n") + LENGTH)).first()[0] or 0
+        shard = F.pmod(F.xxhash64("group"), F.lit(1 + total // SHARD_BYTES))
+        shards = fit.select("anchor", "content", "skip", "bytes", shard.alias("shard")).groupBy("shard")
+        found.append(shards.applyInPandas(repeated_in_shard, "anchor long, content long, hits array<int>"))
+        crowded = slices.where(~F.col("alike") & (F.col("different") > MOST_REGIONS))
+        if crowded.isEmpty():
+            break
+        split = keep(_halves(crowded), "region-halves")
+        same = F.xxhash64("place", "bytes")
+        groups = split.groupBy("group").agg(F.count("*").alias("different"), (F.min(same) == F.max(same)).alias("alike"))
+        slices = keep(split.join(groups.where("different > 1"), "group"), "region-groups")
+    hits = reduce(DataFrame.unionByName, found).where(F.size("hits") > 0)
+    return hits.groupBy("anchor", "content").agg(F.flatten(F.collect_list("hits")).alias("hits"))
+
+
 def _join_starts(starts: np.ndarray, n: np.ndarray) -> list[tuple[int, int]]:
     """Merge the bytes of strings, given as ``n`` starts in a row from each of ``starts``, into spans."""
     order = np.argsort(starts, kind="stable")
@@ -129,29 +184,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     twice = met.where("times > 1").select(F.col("anchor").alias("of"), (F.col("low") != F.col("high")).alias("partly"))
     again = keep(found.join(twice, F.col("anchor") == F.col("of")).drop("of"), "repeated-regions")
     partly = again.where("partly")
-    counts = partly.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("mark", "start", "n")).alias("one"))
+    counts = partly.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("mark", "start", "n", "place")).alias("one"))
     counts = keep(counts, "different-regions")
     # One copy of each different region brings its bytes.
-    wanted = counts.select("one.mark", F.struct("anchor", "content", "one.start", "one.n").alias("r")).groupBy("mark").agg(F.collect_list("r").alias("regions"))
+    wanted = counts.select("one.mark", F.struct("anchor", "content", "one.start", "one.n", "one.place").alias("r")).groupBy("mark").agg(F.collect_list("r").alias("regions"))
     asked = docs.dropDuplicates(["mark"]).join(wanted, "mark").select("text", F.explode("regions").alias("r"))
     own = F.substr("text", (F.col("r.start") + 1).cast("int"), (F.col("r.n") + LENGTH - 1).cast("int"))
-    texts = asked.select("r.anchor", "r.content", own.alias("bytes"))
-    crowd = counts.groupBy("anchor").agg(F.count("*").alias("different"), F.sum(F.col("one.n") + LENGTH).alias("size"))
-    sized = keep(texts.join(crowd, "anchor"), "region-bytes")
-
-    fit = sized.where(F.col("different") <= MOST_REGIONS)
-    total = crowd.where(F.col("different") <= MOST_REGIONS).agg(F.sum("size")).first()[0] or 0
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // SHARD_BYTES))
-    few = fit.select("anchor", "content", "bytes", shard.alias("shard")).groupBy("shard").applyInPandas(repeated_in_shard, "anchor long, content long, hits array<int>")
-    each = sized.where(F.col("different") > MOST_REGIONS).select(
-        "anchor", "content", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("bytes") - LENGTH + 1), lambda i: F.xxhash64(F.substr("bytes", i, F.lit(LENGTH))))).alias("hit", "string")
-    )
-    common = each.groupBy(F.col("string").alias("of")).agg(F.count("*").alias("times")).where("times > 1")
-    many = each.join(common, F.col("string") == F.col("of")).groupBy("anchor", "content").agg(F.collect_list("hit").alias("hits"))
-
-    hits = few.unionByName(many).select(F.col("anchor").alias("a"), F.col("content").alias("c"), "hits")
+    texts = asked.select("r.anchor", "r.content", "r.n", "r.place", own.alias("bytes"))
+    crowd = counts.groupBy("anchor").agg(F.count("*").alias("different"))
+    whole = {"group": F.col("anchor"), "low": F.lit(0), "high": F.lit(LENGTH - ANCHOR), "skip": F.lit(0), "alike": F.lit(False)}
+    hits = _repeated_in_groups(keep(texts.join(crowd, "anchor").withColumns(whole), "region-bytes"))
+    hits = hits.select(F.col("anchor").alias("a"), F.col("content").alias("c"), "hits")
+
     several = counts.where("times > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"), F.lit(None).cast("array<int>").alias("hits"))
-    settled = hits.join(several.select("a", "c"), ["a", "c"], "left_anti").where(F.size("hits") > 0).unionByName(several)
+    settled = hits.join(several.select("a", "c"), ["a", "c"], "left_anti").unionByName(several)
     part = partly.join(settled, (F.col("anchor") == F.col("a")) & (F.col("content") == F.col("c"))).select("mark", "start", "n", "hits")
     all_known = again.where("not partly").select("mark", "start", "n", F.lit(None).cast("array<int>").alias("hits")).unionByName(part)
     gathered = all_known.distinct().groupBy("mark").agg(F.collect_list(F.struct("start", "n", "hits")).alias("found"))

@@ -8,12 +8,13 @@ with the words of each text; nothing of the model passes through the driver but
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,34 @@ from wayfarer.sources.tables import read_table
 
 #: Counts above this are trusted as they are.
 TRUSTED = 5
-#: Word pairs are counted and looked up in so many parts, by hash.
+#: Word pairs are counted and looked up in so many parts, by the hash of their first word.
 PARTS = 8
 #: Stand for a text's begin and end; no word holds white space.
 BEGIN, END = b"\r", b"\n"
 
 
+def _count_pairs(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For each text and each pair of words in it: the text's place, both words' hashes and the count."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    words, own = pc.list_flatten(split), pc.list_parent_indices(split)
+    real = pc.not_equal(words, "")  # white space at either end leaves an empty word
+    coded, own = words.filter(real).dictionary_encode(), own.filter(real).to_numpy()
+    hashes = np.array([_hashed(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()], dtype=np.int64)
+    text = np.repeat(np.arange(len(texts)), np.bincount(own, minlength=len(texts)) + 1)
+    after = np.full(len(text), _hashed(END), dtype=np.int64)
+    after[np.arange(len(own)) + own] = hashes[coded.indices.to_numpy()]
+    before = np.where(np.diff(text, prepend=-1) > 0, _hashed(BEGIN), np.roll(after, 1))
+    pair = (before * 0x2545F4914F6CDD1D ^ after) * 0x1B873593CC9E2D51 + text * 0x165667B19E3779F9
+    _, first, n = np.unique(pair, return_index=True, return_counts=True)
+    order = np.argsort(first)
+    first = first[order]
+    return text[first], before[first], after[first], n[order]
+
+
+def _hashed(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
+
+
 def word_pairs(docs: DataFrame) -> DataFrame:
     """How often each word follows another, per text: mark, learn, before, word, n and the pair's part.
 
@@ -38,22 +61,13 @@ def word_pairs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                marks, learns, befores, afters, ns = [], [], [], [], []
-                hashes: dict[bytes, int] = {}
-                for mark, learn, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    words = (text or b"").lower().split()  # bytes split at ASCII white space only
-                    for word in {BEGIN, END, *words}.difference(hashes):
-                        hashes[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
-                    pairs = Counter(zip([BEGIN, *words], [*words, END]))
-                    marks += [mark] * len(pairs)
-                    learns += [learn] * len(pairs)
-                    befores += [hashes[a] for a, _ in pairs]
-                    afters += [hashes[b] for _, b in pairs]
-                    ns += pairs.values()
-                columns = [pa.array(marks, pa.int64()), pa.array(learns, pa.bool_()), pa.array(befores, pa.int64()), pa.array(afters, pa.int64()), pa.array(ns, pa.int32())]
+                mark, learn, texts = batch.slice(at, 500).columns
+                place, before, after, n = _count_pairs(texts)
+                columns = [mark.take(pa.array(place)), learn.take(pa.array(place)), pa.array(before), pa.array(after), pa.array(n, pa.int32())]
                 yield pa.RecordBatch.from_arrays(columns, ["mark", "learn", "before", "word", "n"])
 
-    return docs.select("mark", "learn", "text").mapInArrow(run, "mark long, learn boolean, before long, word long, n int").withColumn("part", F.pmod(F.xxhash64("before", "word"), F.lit(PARTS)).cast("int"))
+    found = docs.select("mark", "learn", "text").mapInArrow(run, "mark long, learn boolean, before long, word long, n int")
+    return found.withColumn("part", F.pmod(F.xxhash64("before"), F.lit(PARTS)).cast("int"))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -109,7 +123,7 @@ def learn(pairs: DataFrame) -> KatzModel:
     words = keep(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     once = discounted(F.col("count"), discounts(words))
-    words = keep(words.withColumn("p", once / max(tokens, 1)), "word-probabilities")
+    words = words.withColumn("p", once / max(tokens, 1))
     unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
     if tokens and unknown <= 0:  # every count is trusted: one more token makes room for unknown words
         words, unknown = words.withColumn("p", F.col("count") / (tokens + 1)), 1 / (tokens + 1)
@@ -117,35 +131,42 @@ def learn(pairs: DataFrame) -> KatzModel:
     factors = discounts(counts)
     alone = words.select("word", F.col("p").alias("alone"))
 
-    def summed(part: int) -> DataFrame:
+    def weighted(part: int) -> DataFrame:
         own = counts.where(F.col("part") == part).join(alone, "word")
-        return own.groupBy("before").agg(F.sum("count").alias("all"), F.sum(discounted(F.col("count"), factors)).alias("kept_all"), F.sum("alone").alias("seen"))
+        sums = own.groupBy("before").agg(F.sum("count").alias("all"), F.sum(discounted(F.col("count"), factors)).alias("kept_all"), F.sum("alone").alias("seen"))
+        # A history whose counts are all trusted frees nothing; it counts one token more.
+        total = F.when(F.col("all") - F.col("kept_all") > 1e-9, F.col("all")).otherwise(F.col("all") + 1)
+        return sums.select("before", total.alias("total"), ((total - F.col("kept_all")) / total / (1 - F.col("seen"))).alias("weight"))
 
-    history = by_part(summed, "history-sums").groupBy("before").agg(*[F.sum(c).alias(c) for c in ("all", "kept_all", "seen")])
-    # A history whose counts are all trusted frees nothing; it counts one token more.
-    total = F.when(F.col("all") - F.col("kept_all") > 1e-9, F.col("all")).otherwise(F.col("all") + 1)
-    history = history.select("before", total.alias("total"), ((total - F.col("kept_all")) / total / (1 - F.col("seen"))).alias("weight"))
-    return KatzModel(words, counts, factors, keep(history, "backoff-weights"), tokens, distinct, unknown)
+    return KatzModel(words, counts, factors, by_part(weighted, "backoff-weights"), tokens, distinct, unknown)
 
 
 def score(pairs: DataFrame, model: KatzModel) -> DataFrame:
     """Per text: mark, n_tokens, n_known, base_score (add-one word model) and score, both as log10 of
     the text's probability. A pair never seen backs off to its word alone, a word never seen to the
-    share of all unknown words."""
+    share of all unknown words.
+
+    Rows of ``pairs`` marked ``learn`` must be those that the model has learned from. The model has seen
+    all their pairs, so only the others are searched for pairs that need to back off.
+    """
     words = model.words.select("word", F.col("count").alias("known"), F.col("p").alias("alone"))
-    alone = F.coalesce("alone", F.lit(model.unknown))
-    p = F.coalesce(model.after(), F.coalesce("weight", F.lit(1.0)) * alone)
     base = F.log10((F.coalesce("known", F.lit(0)) + 1) / F.lit(float(model.tokens + model.distinct + 1)))
+    backed_off = F.coalesce("weight", F.lit(1.0)) * F.coalesce("alone", F.lit(model.unknown))
 
     def scored(part: int) -> DataFrame:
-        own = pairs.where(F.col("part") == part).select("mark", "before", "word", "n")
-        seen = model.pairs.where(F.col("part") == part).drop("part")
-        joined = own.join(seen, ["before", "word"], "left").join(words, "word", "left").join(model.histories, "before", "left")
-        return joined.groupBy("mark").agg(
+        own = pairs.where(F.col("part") == part)
+        # Each pair of the model gets its scores once, before it meets the texts that hold it.
+        met = model.pairs.where(F.col("part") == part).join(model.histories, "before").join(words, "word")
+        met = met.select("before", "word", F.lit(True).alias("is_known"), base.alias("base"), F.log10(model.after()).alias("katz"))
+        seen = own.select("mark", "before", "word", "n").join(met, ["before", "word"])
+        new = own.where(~F.col("learn")).select("mark", "before", "word", "n").join(model.pairs.where(F.col("part") == part).select("before", "word"), ["before", "word"], "left_anti")
+        new = new.join(words, "word", "left").join(model.histories, "before", "left")
+        new = new.select("before", "word", "mark", "n", F.col("known").isNotNull().alias("is_known"), base.alias("base"), F.log10(backed_off).alias("katz"))
+        return seen.unionByName(new).groupBy("mark").agg(
             F.sum("n").alias("n_tokens"),
-            F.sum(F.when(F.col("known").isNotNull(), F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * base).alias("base_score"),
-            F.sum(F.col("n") * F.log10(p)).alias("score"),
+            F.sum(F.when(F.col("is_known"), F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("n") * F.col("base")).alias("base_score"),
+            F.sum(F.col("n") * F.col("katz")).alias("score"),
         )
 
     return by_part(scored, "score-sums").groupBy("mark").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])

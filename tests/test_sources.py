@@ -4,10 +4,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
-from wayfarer.plans import bookings
+from wayfarer.plans import bookings, reports
+from wayfarer.plans import stays as stays_plans
+from wayfarer.sources.files import sink_csv
 from wayfarer.sources.tables import read_table
 
 
@@ -38,3 +41,32 @@ def test_utc_days_do_not_follow_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_jobs_read_csv_exports(spark):
+    source, root = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sink_csv(read_table(spark, source, "reservations_raw"), f"{root}/reservations_raw.csv")
+    # CSV has one form for empty and missing text.
+    want = [r for r in reports.bookings_by_destination(spark, source).collect() if r.destination]
+    assert want and reports.bookings_by_destination(spark, root).collect() == want
+    spark.createDataFrame([("7", "Alba", "[6, 7]")], "destination_id string, name string, peak_months string").write.csv(
+        f"{root}/destinations.csv", header=True, escape='"'
+    )
+    place = read_table(spark, root, "destinations").first()
+    assert (place.destination_id, place.name, place.region, place.peak_months) == (7, "Alba", None, [6, 7])
+    with pytest.raises(AnalysisException):
+        read_table(spark, root, "weather_raw")
+
+
+def test_listed_places_with_a_hyphen_keep_their_whole_name(spark):
+    source, root = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_table(spark, source, "reservations_raw").write.parquet(f"{root}/reservations_raw.parquet")
+    places = read_table(spark, source, "destinations").limit(0)
+    names = spark.createDataFrame([(1, "Port-Louis"), (2, "Alba")], "destination_id long, name string")
+    places.unionByName(names, allowMissingColumns=True).write.parquet(f"{root}/destinations.parquet")
+    stays = read_table(spark, source, "stays_raw")
+    year = next(c for c in stays.columns if c[-4:].isdigit())
+    rows = spark.createDataFrame([("Port-Louis", "10"), ("Alba-Nord", "20"), ("Elsewhere", "30")], f"{stays.columns[0]} string, {year} string")
+    stays.limit(0).unionByName(rows, allowMissingColumns=True).write.parquet(f"{root}/stays_raw.parquet")
+    got = {r.province: r.name for r in stays_plans.stays_vs_bookings(spark, root).select("province", F.col("name").alias("name")).collect()}
+    assert got == {"Port-Louis": "Port-Louis", "Alba-Nord": "Alba", "Elsewhere": None}

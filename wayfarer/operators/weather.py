@@ -128,40 +128,42 @@ def weather_rows_as_text(daily: DataFrame) -> DataFrame:
     )
 
 
-def enrich_with_weather(bookings: DataFrame, weather: DataFrame, salt_buckets: int = 64) -> DataFrame:
-    """Left-join arrival-day weather onto bookings.
+def arrivals(bookings: DataFrame) -> DataFrame:
+    """How many bookings (``n``) arrive at each destination on each day. Reports
+    on arrival-day weather join this table, which is bounded by places x days,
+    instead of every booking."""
+    return bookings.groupBy("destination", "travel_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def enrich_with_weather(bookings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Left-join arrival-day weather onto bookings or :func:`arrivals`.
 
     Keys are the exact destination text and ``travel_date = date``. Clean
-    weather is unique on that key, so every booking gives exactly one row.
-    Bookings without a travel date cannot match; they get a salt so that
-    they spread over many shuffle partitions instead of all hashing to the
-    NULL key's partition.
+    weather is unique on that key, so every row gives exactly one row. Rows
+    without a travel date stay and have no weather.
     """
     w = weather.select(
         F.col("destination").alias("_w_destination"),
         F.col("date").alias("_w_date"),
-        F.lit(0).alias("_w_salt"),
         *MEASURES,
     ).filter(F.col("_w_date").isNotNull())
-    salt = F.when(F.col("travel_date").isNull(), F.pmod(F.xxhash64("reservation_id"), F.lit(salt_buckets))).otherwise(
-        F.lit(0)
-    )
-    b = bookings.withColumn("_b_salt", salt.cast("int"))
-    cond = (
-        (b["destination"] == w["_w_destination"])
-        & (b["travel_date"] == w["_w_date"])
-        & (b["_b_salt"] == w["_w_salt"])
-    )
-    joined = b.join(w, cond, "left")
-    return joined.select(*bookings.columns, *MEASURES)
+    cond = (bookings["destination"] == w["_w_destination"]) & (bookings["travel_date"] == w["_w_date"])
+    return bookings.join(w, cond, "left").select(*bookings.columns, *MEASURES)
+
+
+def total_where(condition: Column, n: Column) -> Column:
+    """Sum of ``n`` over the rows that meet a condition; 0 when none does."""
+    return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
 
 
-def match_rate(enriched: DataFrame, marker: str = "temp_max") -> DataFrame:
+def match_rate(enriched: DataFrame, marker: str = "temp_max", n: Column | None = None) -> DataFrame:
     """One row: matched (marker not NULL), total, and the match percentage
-    rounded half up to one decimal (NULL when there are no rows)."""
+    rounded half up to one decimal (NULL when there are no rows). A row stands
+    for ``n`` bookings, by default for one."""
+    n = F.lit(1) if n is None else n
     return enriched.agg(
-        F.count(marker).alias("matched"),
-        F.count(F.lit(1)).alias("total"),
+        total_where(F.col(marker).isNotNull(), n).alias("matched"),
+        total_where(F.lit(True), n).alias("total"),
     ).select(
         "matched",
         "total",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import weather as wops
@@ -33,28 +33,36 @@ def run_reservations_weather(spark: SparkSession, root: str, out_path: str) -> d
     }
 
 
+def _arrivals_weather(spark: SparkSession, root: str) -> DataFrame:
+    return wops.enrich_with_weather(wops.arrivals(clean_reservations(spark, root)), clean_weather(spark, root))
+
+
 def join_match_rate(spark: SparkSession, root: str) -> DataFrame:
     """Matched and total clean bookings and the match percentage."""
-    return wops.match_rate(reservations_weather(spark, root))
+    return wops.match_rate(_arrivals_weather(spark, root), n=F.col("n"))
 
 
-def avg_temp(enriched: DataFrame) -> DataFrame:
-    return enriched.groupBy("destination").agg(F.avg("temp_max").alias("temp_moyenne")).orderBy("destination")
+def avg_temp(enriched: DataFrame, n: Column | None = None) -> DataFrame:
+    """Mean maximum temperature per destination, where a row stands for ``n``
+    bookings (by default for one)."""
+    n = F.lit(1) if n is None else n
+    known = wops.total_where(F.col("temp_max").isNotNull(), n)
+    mean = F.try_divide(F.sum(F.col("temp_max") * n), known)
+    return enriched.groupBy("destination").agg(mean.alias("temp_moyenne")).orderBy("destination")
 
 
 def avg_temp_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """Mean arrival-day maximum temperature per destination, over bookings."""
-    return avg_temp(reservations_weather(spark, root))
+    return avg_temp(_arrivals_weather(spark, root), n=F.col("n"))
 
 
 def rainy_day_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Share of weather-matched bookings per destination arriving on a rainy
     day."""
-    enriched = reservations_weather(spark, root)
     matched = F.col("temp_max").isNotNull()
-    out = enriched.groupBy("destination").agg(
-        F.count_if(matched).alias("n_matched"),
-        F.count_if(matched & wops.is_rainy(F.col("precipitation"))).alias("n_rainy"),
+    out = _arrivals_weather(spark, root).groupBy("destination").agg(
+        wops.total_where(matched, F.col("n")).alias("n_matched"),
+        wops.total_where(matched & wops.is_rainy(F.col("precipitation")), F.col("n")).alias("n_rainy"),
     )
     return out.withColumn("rainy_share", F.try_divide(F.col("n_rainy").cast("double"), F.col("n_matched")))
 

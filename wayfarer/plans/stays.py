@@ -75,18 +75,19 @@ def stays_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Official stays per province and year beside platform bookings and
     travellers per listed destination and travel year.
 
-    A province matches a listed destination when its name, folded (outer
-    space, case, accents) and cut at the first ``-`` suffix, equals the
-    folded destination name; official names often carry a suffix such as
-    ``-Nord``. Bookings are aggregated per destination and year before the
+    A province matches a listed destination when their names are equal once
+    folded (outer space, case, accents). Official names often carry a suffix
+    such as ``-Nord``, so a name that is not listed is tried again without
+    its last ``-`` part. Bookings are aggregated per destination and year before the
     join; unmatched provinces keep NULL booking figures.
     """
     long = _distinct_long(spark, root).groupBy("destination", "year").agg(F.sum("nuitees").alias("nuitees"))
-    province_key = fold_name(F.regexp_replace(F.col("destination"), r"-[^-]*$", ""))
-    stays = long.select(
-        F.col("destination").alias("province"), "year", "nuitees", province_key.alias("_key")
-    )
     dest = read_table(spark, root, "destinations").select("destination_id", "name", fold_name("name").alias("_key"))
+    listed = dest.select(F.col("_key").alias("_listed")).distinct()
+    short = fold_name(F.regexp_replace(F.col("destination"), r"-[^-]*$", ""))
+    stays = long.join(listed, fold_name("destination") == F.col("_listed"), "left").select(
+        F.col("destination").alias("province"), "year", "nuitees", F.coalesce("_listed", short).alias("_key")
+    )
     bookings = (
         clean_reservations(spark, root)
         .filter(F.col("travel_date").isNotNull())

@@ -10,9 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # CSV options that keep text intact on a round trip: quote fields holding
 # separators, quotes or newlines, escape quotes by doubling them, keep outer
@@ -76,6 +77,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder of part files as one table."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -105,13 +111,16 @@ def scan_csv(
 
 
 def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
-    """Type the declared columns by name with ``try_cast`` (a value that
-    does not convert becomes NULL); columns the schema does not name pass
-    through unchanged, in their original order."""
+    """Type the declared columns by name (a value that does not convert
+    becomes NULL; arrays are read as JSON lists); columns the schema does not
+    name pass through unchanged, in their original order."""
     declared = {f.name: f.dataType for f in schema.fields}
-    return df.select(
-        *[F.col(c).try_cast(declared[c]).alias(c) if c in declared else F.col(c) for c in df.columns]
-    )
+
+    def typed(name: str) -> Column:
+        kind = declared[name]
+        return F.from_json(name, kind) if isinstance(kind, ArrayType) else F.col(name).try_cast(kind)
+
+    return df.select(*[typed(c).alias(c) if c in declared else F.col(c) for c in df.columns])
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:

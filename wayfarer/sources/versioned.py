@@ -15,7 +15,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfarer.sources.files import sink_parquet
+from wayfarer.sources.files import is_missing, sink_parquet
 
 COMMIT_SCHEMA = "version int, folder string"
 
@@ -28,7 +28,9 @@ def committed_versions(spark: SparkSession, table_path: str) -> list[tuple[int,
     """(version, folder) of every committed version, ascending."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(table_path)).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return []
     return sorted((r["version"], r["folder"]) for r in rows)
 

@@ -13,6 +13,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfarer.sources.files import is_missing
+
 
 def batch_folder(target: str, batch_id: int) -> str:
     return f"{target.rstrip('/')}/batch_id={batch_id:012d}"
@@ -28,7 +30,9 @@ def read_batches(spark: SparkSession, target: str, before: int | None = None) ->
     ``before``), without the batch column; None when nothing was written."""
     try:
         df = spark.read.parquet(target)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return None
     if before is not None:
         df = df.filter(F.col("batch_id") < before)

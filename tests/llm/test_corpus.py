@@ -154,11 +154,35 @@ def test_chat_layouts_and_control_strings(spark):
     assert [tuple(t) for t in row.t] == [("user", said), ("assistant", said + "\n")] and row.l == said + "\n"
 
 
+def toxic_model(insults, letters="aehinorst"):
+    """A model of windows with made-up insults in them, and the made-up words it was told are harmless."""
+    rng = random.Random(0)
+    others = ["".join(random.Random(i).choices(letters, k=4 + i % 6)) for i in range(600)]
+
+    def windows(texts):
+        return np.stack([toxicity.symbols(t.encode())[toxicity.WINDOW - 1 :][: toxicity.WINDOW] for t in texts])
+
+    toxic = [f"{i} {rng.choice(others)}" for i in insults for _ in range(20)]
+    model = toxicity.fit_windows(windows(toxic), windows([f"{w} {rng.choice(others)}" for w in others]))
+    return model, others
+
+
+def worst_margins(model, texts):
+    return [m[0] for m in model.margins([t.encode() for t in texts])]
+
+
 def test_toxic_words_are_found_behind_marks_and_extra_letters():
-    others = ["".join(random.Random(i).choices("aehinorst", k=4 + i % 6)).encode() for i in range(600)]
-    model = toxicity.fit_words([b"blockhead", b"nincompoop", b"blocxkhead"], others)  # mild made-up insults
-    worst = model.margins(others).max()
-    assert min(model.margins([b"b.l.o.c.k.h.e.a.d", b"nincompoop!", b"nincxompoop"])) > worst
+    model, others = toxic_model(["blockhead", "nincompoop", "blocxkhead"])  # mild made-up insults
+    worst = max(worst_margins(model, others))
+    assert min(worst_margins(model, ["b.l.o.c.k.h.e.a.d", "nincompoop!", "nincxompoop"])) > worst
+
+
+def test_toxic_words_are_found_in_pieces_and_when_short():
+    model, others = toxic_model(["blockhead", "nincompoop", "oaf", "go jump"])  # mild made-up insults
+    worst = max(worst_margins(model, others))
+    around = " ".join(others[:3]), " ".join(others[3:6])
+    hidden = ["block head", "bl ockh ead", "nincom poop", "n i n c o m p o o p", "oaf", "go jump"]
+    assert min(worst_margins(model, [f"{around[0]} {h} {around[1]}" for h in hidden] + ["oaf"])) > worst
 
 
 def test_quality_votes_and_trust():

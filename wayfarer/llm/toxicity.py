@@ -167,20 +167,17 @@ def fit_windows(toxic: np.ndarray, others: np.ndarray, rounds: int = 40, decay:
     rows = np.concatenate([toxic, others])
     labels = np.repeat([1.0, -1.0], [len(toxic), len(others)])
     cost = np.where(labels > 0, 0.5 / max(1, len(toxic)), 0.5 / max(1, len(others)))
-    used, columns = np.unique(np.stack([number for number, _ in subsequences(rows)]), return_inverse=True)
-    columns = columns.reshape(len(_DECAYS), len(rows), STARTS)
-    w, b = np.zeros(len(used)), 0.0
+    columns = [number.astype(np.int32) for number, _ in subsequences(rows)]
+    w, b = np.zeros(SIZE), 0.0
     ahead, ahead_b = w, b
     for step in range(1, rounds + 1):  # squared hinge loss, by accelerated gradient steps
         margin = sum(ahead[c].sum(axis=1) * d for c, d in zip(columns, _DECAYS)) / _NORM + ahead_b
         short = np.maximum(0, 1 - labels * margin) * labels * cost
-        pull = sum(np.bincount(c.ravel(), np.repeat(short, STARTS), len(used)) * d for c, d in zip(columns, _DECAYS)) / _NORM
+        pull = sum(np.bincount(c.ravel(), np.repeat(short, STARTS), SIZE) * d for c, d in zip(columns, _DECAYS)) / _NORM
         last, last_b = w, b
         w, b = ahead + 0.5 * (2 * pull - decay * ahead), ahead_b + short.sum()
         ahead, ahead_b = w + (w - last) * (step - 1) / (step + 2), b + (b - last_b) * (step - 1) / (step + 2)
-    weights = np.zeros(SIZE, dtype=np.float32)
-    weights[used] = w
-    return Model(weights, float(b))
+    return Model(w.astype(np.float32), float(b))
 
 
 def text_margins(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -32,9 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     marked = docs.select(F.struct("*").alias("row")).withColumn("mark", F.xxhash64("row"))
     found = simhash.near_duplicates(marked.select("row.doc_id", "mark", "row.text"))
     first = F.min(F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "row.mark"))
-    # A group is one fingerprint component; its smallest fingerprint row may lack an id.
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("#"), F.col("fingerprint").cast("string")))
-    best = found.groupBy(group).agg(first.alias("best")).select("best.mark")
+    best = found.groupBy("component").agg(first.alias("best")).select("best.mark")
     return marked.join(best, "mark", "left_semi").dropDuplicates(["mark"]).select("row.*")
 
 

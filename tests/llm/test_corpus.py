@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wayfarer.llm import chat, classifier, language_model, mixing, neighbours, packing, passages, quality, simhash, toxicity
 from wayfarer.llm.suffixes import suffix_array
 
@@ -72,6 +73,17 @@ def test_near_duplicates_link_all_close_fingerprints(docs):
     assert len(got) == docs.count()
 
 
+def test_near_duplicate_groups_stay_apart_without_good_ids(spark):
+    def text(seed):
+        return " ".join("".join(random.Random(seed * 1000 + i).choices("abcdefgh", k=5)) for i in range(400))
+
+    rows = [(1, text(1)), (1, text(2)), (None, text(3)), (None, text(3) + " end0"), (None, text(4))]
+    marks = [simhash.fingerprint(t.encode()) for _, t in rows]
+    assert 0 < (marks[2] ^ marks[3]).bit_count() <= simhash.MAX_BITS  # near copies, not equal ones
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text[:20] for r in kept) == sorted(text(i)[:20] for i in (1, 2, 3, 4))
+
+
 def test_packing_fills_sequences():
     counts = {4096: 3, 3000: 2, 1096: 2, 100: 5, 7: 1}
     plan = packing.plan_sequences(counts)

@@ -90,9 +90,10 @@ def near_pairs(marks: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGME
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:
     """Every row's fingerprint and group.
 
-    Returns ``row`` (without its text), fingerprint and component_id: the smallest id reachable over
-    links of ``max_bits`` or fewer differing bits, the row's own included. Equal fingerprints are one
-    node, whatever their number. Null texts and texts without words have fingerprint 0 and link like
+    Returns ``row`` (without its text), fingerprint, component_id and component. component_id is the
+    smallest id reachable over links of ``max_bits`` or fewer differing bits, the row's own included;
+    component is a fingerprint of the group, which tells groups apart even where ids are missing or
+    repeated. Equal fingerprints are one node, whatever their number. Null texts and texts without words have fingerprint 0 and link like
     any other. A null id counts only where a group has no other.
     """
     marked = keep(fingerprints(docs, text_col), "fingerprints")
@@ -100,8 +101,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = connected_components(near_pairs(nodes.select("fingerprint"), max_bits))
     grouped = nodes.join(linked, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = grouped.join(least, "component").select(F.col("fingerprint").alias("of"), "component_id")
-    return marked.join(named, F.col("fingerprint") == F.col("of")).select("row", "fingerprint", "component_id")
+    named = grouped.join(least, "component").select(F.col("fingerprint").alias("of"), "component_id", "component")
+    return marked.join(named, F.col("fingerprint") == F.col("of")).select("row", "fingerprint", "component_id", "component")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

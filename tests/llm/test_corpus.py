@@ -197,6 +197,11 @@ def test_toxic_words_are_found_in_pieces_and_when_short():
     assert min(worst_margins(model, [f"{around[0]} {h} {around[1]}" for h in hidden] + ["oaf"])) > worst
 
 
+def test_toxic_words_of_other_scripts_differ_from_clean_ones():
+    model, others = toxic_model(["балбес", "чурбан"], letters="аеинорст")  # mild made-up insults
+    assert min(worst_margins(model, ["балбес", "чурбан"])) > max(worst_margins(model, others))
+
+
 def test_quality_votes_and_trust():
     good, bad = b"A plain line with quite a few words in it, as texts have. " * 2, b"XX## YY!! ZZ$$ " * 20
     patterns = {classifier.votes(good): 90, classifier.votes(bad): 10}

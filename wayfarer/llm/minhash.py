@@ -4,9 +4,9 @@ Each distinct set of shingles gets many MinHash samples. Some are cut into bands
 band are candidates. All samples are folded into a parity bitmap, the odd sketch; the bits in which two of
 them differ tell closely how similar two sets are, so few candidates are left for the exact check.
 
-A band's members are first compared with one of them. Whatever that joins into one component needs no
-further links, so only members of different components are then compared with each other. A group of copies
-thus never yields all its pairs.
+A band's members are first compared with the one that shares the most bands with others. Whatever that joins
+into one component needs no further links, so only members of different components are then compared with
+each other. A group of copies thus never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -36,19 +36,36 @@ SKETCH_BITS = 1024
 SPREADS = 4
 #: Hashes taken at a time, to bound the memory of very long texts.
 BLOCK = 2048
+#: A task remembers the hashes of so many words.
+HELD_WORDS = 1_000_000
 
 _random = np.random.default_rng(85)
-_FACTORS, _SHIFTS = (_random.integers(0, 2**32, SAMPLES, dtype=np.uint32) for _ in range(2))
-_FACTORS |= 1
+_FACTORS = _random.integers(0, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 _PLACES = _random.integers(0, 2**64, SAMPLES, dtype=np.uint64) | np.uint64(1)
+_TURNS = _random.integers(0, 2**64, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def shingles(text: bytes | None) -> np.ndarray:
-    """The sorted distinct hashes of a text's shingles. A-Z are lower-cased; a text with fewer words than a
-    shingle has one of all its words, and a text without words none."""
+class _WordHashes(dict):
+    """Hashes of words, remembered."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > HELD_WORDS:
+            self.clear()
+        self[word] = found = xxhash.xxh3_64_intdigest(word)
+        return found
+
+
+def shingles(text: bytes | None, known: _WordHashes | None = None) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles, each made from its words' hashes. A-Z are
+    lower-cased; a text with fewer words than a shingle has one of all its words, and a text without words
+    none."""
     words = (text or b"").lower().split()
-    runs = zip(*(words[i:] for i in range(SHINGLE_WORDS))) if len(words) >= SHINGLE_WORDS else [words] if words else []
-    return np.unique(np.fromiter((xxhash.xxh3_64_intdigest(b" ".join(run)) for run in runs), dtype=np.uint64))
+    known = _WordHashes() if known is None else known
+    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+    width = min(len(words), SHINGLE_WORDS)
+    runs = sum((hashes[i : len(words) - width + 1 + i] * _TURNS[i] for i in range(width)), np.zeros(0 if not width else 1, dtype=np.uint64))
+    return np.unique((runs ^ runs >> np.uint64(31)) * _MIX)
 
 
 def _signature(hashes: np.ndarray) -> tuple[list[int], list[int]]:
@@ -56,9 +73,9 @@ def _signature(hashes: np.ndarray) -> tuple[list[int], list[int]]:
     least = np.full(SAMPLES, 2**32 - 1, dtype=np.uint32)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(short), BLOCK):
-        np.minimum(least, (short[at : at + BLOCK, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
+        np.minimum(least, (short[at : at + BLOCK, None] * _FACTORS).min(axis=0), out=least)
     mixed = (least.astype(np.uint64) + np.uint64(1)) * _PLACES
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * _MIX
     bands = np.bitwise_xor.reduce(mixed[: BANDS * BAND_SAMPLES].reshape(BANDS, -1), axis=1)
     odd = np.bincount((mixed >> np.uint64(32)) % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1
     return bands.view(np.int64).tolist(), np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
@@ -73,22 +90,24 @@ def most_bits(similarity: int = SIMILARITY) -> int:
 
 
 def _signed(docs: DataFrame, text_col: str) -> DataFrame:
-    """``row`` (without the text), text, set_key (equal for equal sets, null for none), n_shingles, bands and sketch."""
+    """``row`` (without the text), text_key, set_key (equal for equal sets, null for none), n_shingles, bands and sketch."""
     others = [c for c in docs.columns if c != text_col]
-    given = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    text = F.col(text_col).cast("binary")
+    given = docs.select(F.struct(*others).alias("row"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _WordHashes()
         for batch in batches:
             made = []
-            for text in batch.column(1):
-                found = shingles(text.as_py())
+            for text in batch.column(2):
+                found = shingles(text.as_py(), known)
                 made.append((xxhash.xxh3_128_digest(found.tobytes()), len(found), *_signature(found)) if len(found) else (None, 0, None, None))
             longs = pa.list_(pa.int64())
             columns = [pa.array(c, kind) for c, kind in zip(zip(*made), (pa.binary(), pa.int64(), longs, longs))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], ["row", "text", "set_key", "n_shingles", "bands", "sketch"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["row", "text_key", "set_key", "n_shingles", "bands", "sketch"])
 
     kind = given.schema["row"].dataType.simpleString()
-    return given.mapInArrow(signed, f"row {kind}, text binary, set_key binary, n_shingles long, bands array<long>, sketch array<long>")
+    return given.mapInArrow(signed, f"row {kind}, text_key long, set_key binary, n_shingles long, bands array<long>, sketch array<long>")
 
 
 def _far(a: str, b: str) -> Column:
@@ -96,24 +115,26 @@ def _far(a: str, b: str) -> Column:
     return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
-    texts = sets.select("node", "text")
-    near = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full sets are similar enough. Only their texts are fetched."""
+    pairs = keep(pairs, "pairs")
+    nodes = keep(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "text_key"), "node"), "pair-nodes")
+    held = keep(texts.join(nodes, "text_key").groupBy("node").agg(F.first("text").alias("text")), "pair-texts")
+    near = pairs.join(held.toDF("b", "b_text"), "b").join(held.toDF("a", "a_text"), "a")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, a_set = None, None
+        known, last, a_set = _WordHashes(), None, None
         for batch in batches:
             kept = []
-            for a, a_text, b_text in zip(batch.column(0), batch.column(1), batch.column(2)):
+            for a, a_text, b_text in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 if a != last:
-                    last, a_set = a, shingles(a_text.as_py())
-                b_set = shingles(b_text.as_py())
+                    last, a_set = a, shingles(a_text.as_py(), known)
+                b_set = shingles(b_text.as_py(), known)
                 shared = len(np.intersect1d(a_set, b_set, assume_unique=True))
                 kept.append(100 * shared >= similarity * (len(a_set) + len(b_set) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(3)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return near.select("a", "a_text", "b_text", "b").mapInArrow(similar, "a long, b long")
+    return keep(near.select("a", "a_text", "b_text", "b").mapInArrow(similar, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: int = SIMILARITY) -> DataFrame:
@@ -125,33 +146,37 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of all their shingles or more. Null texts and those without words link with nothing. Equal sets are one
     node, whatever their number. A null id counts only where a group has no other.
     """
+    text = F.col(text_col).cast("binary")
+    texts = docs.select(F.xxhash64(text).alias("text_key"), text.alias("text"))
     signed = keep(_signed(docs, text_col), "signed-texts")
-    one = F.first(F.struct("text", "bands", "sketch")).alias("one")
-    grouped = signed.where("set_key is not null").groupBy("set_key").agg(F.min(F.col("row")[id_col]).alias("least_id"), one)
+    # Equal sets have equal bands and sketches, and any of their texts gives the set.
+    same = [F.min("text_key").alias("text_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")]
+    grouped = signed.where("set_key is not null").groupBy("set_key").agg(F.min(F.col("row")[id_col]).alias("least_id"), *same)
     # The numbers are written with the rows, so they stay the same whenever the table is read.
-    sets = keep(grouped.select(F.monotonically_increasing_id().alias("node"), "set_key", "least_id", "one.*"), "distinct-sets")
+    sets = keep(grouped.select(F.monotonically_increasing_id().alias("node"), "*"), "distinct-sets")
+    sketches, limit = sets.select("node", "sketch"), most_bits(similarity)
 
     members = sets.select("node", F.explode("bands").alias("band"))
-    # Mixing the band into the numbers lets every band choose its first member anew.
-    mask = F.col("band").bitwiseAND(F.lit(2**62 - 1))
-    chosen = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("least"), F.count("*").alias("n"))
-    chosen = chosen.where("n > 1").select("band", F.col("least").bitwiseXOR(mask).alias("a"))
-    sketches, limit = sets.select("node", "sketch"), most_bits(similarity)
-    stars = members.join(chosen, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = keep(members.join(shared, "band"), "shared-bands")
+    # The member with the most company in all its bands is the likeliest to link with the others.
+    company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    chosen = members.join(company, "node").groupBy("band").agg(F.max(F.struct("company", "node")).alias("first"))
+    members = members.join(chosen.select("band", "first.node").toDF("band", "first"), "band")
+    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     close = stars.join(sketches.toDF("b", "b_sketch"), "b").join(sketches.toDF("a", "a_sketch"), "a").where(_far("a_sketch", "b_sketch") <= limit)
-    first = keep(_links(close.select("a", "b"), sets, similarity), "first-links")
-
-    joined = connected_components(first)
-    placed = sets.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "bands", "sketch")
-    placed = keep(placed, "placed-sets")
-    spread = placed.select("component", F.explode("bands").alias("band")).groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_members = placed.select("node", "component", "sketch", F.explode("bands").alias("band")).join(spread.where("low != high").select("band"), "band")
-    sides = [open_members.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "sketch")]) for side in "ab"]
-    apart = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
-    rest = sides[0].join(sides[1], (sides[0].band == sides[1].band) & apart & (_far("a_sketch", "b_sketch") <= limit))
-    second = _links(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), sets, similarity)
-
-    linked = connected_components(first.unionByName(second))
+    links = _links(close.select("a", "b"), sets, texts, similarity)
+
+    joined = connected_components(links)
+    placed = keep(members.join(joined, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "placed-members")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = keep(placed.join(mixed.select("band"), "band").join(sketches, "node"), "members-apart")
+    sides = [apart.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "component", "sketch")]) for side in "ab"]
+    other = (F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
+    rest = sides[0].join(sides[1], (sides[0].band == sides[1].band) & other & (_far("a_sketch", "b_sketch") <= limit))
+    more = _links(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), sets, texts, similarity)
+
+    linked = connected_components(links.unionByName(more))
     named = sets.join(linked, "node", "left").select("set_key", "least_id", F.coalesce("component", "node").alias("component"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = signed.select("row", "n_shingles", "set_key").join(named.join(least, "component").drop("least_id"), "set_key", "left")

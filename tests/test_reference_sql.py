@@ -5,7 +5,9 @@ import pytest
 
 from tests.compare import duck, rows_equal
 from tests.conftest import data_root
-from wayfarer.plans import bookings, enrichment, forecast, reports, reviews, segments, stays, weather
+from wayfarer.plans import (
+    bookings, enrichment, forecast, guests, history, lexicon, reports, reviews, segments, stays, weather,
+)
 from wayfarer.streaming import reservations as stream
 from wayfarer.streaming import weather as stream_weather
 
@@ -69,6 +71,14 @@ CASES = {
     "stream_clean_reservations": (stream.stream_clean_reservations, stream.STREAM_CLEAN_RESERVATIONS_SQL),
     "stream_monthly_demand": (stream.stream_monthly_demand, stream.STREAM_MONTHLY_DEMAND_SQL),
     "stream_daily_arrivals": (stream.stream_daily_arrivals, stream.STREAM_DAILY_ARRIVALS_SQL),
+    "reservation_history": (history.reservation_history, history.RESERVATION_HISTORY_SQL),
+    "nightly_occupancy": (guests.nightly_occupancy, guests.NIGHTLY_OCCUPANCY_SQL),
+    "destination_return_intervals": (guests.destination_return_intervals, guests.RETURN_INTERVALS_SQL),
+    "recommend_destinations": (guests.recommend_destinations, guests.RECOMMEND_DESTINATIONS_SQL),
+    "learn_opinion_lexicon": (lexicon.learn_opinion_lexicon, lexicon.LEARN_OPINION_LEXICON_SQL),
+    "weather_demand_correlation": (
+        enrichment.weather_demand_correlation, enrichment.WEATHER_DEMAND_CORRELATION_SQL,
+    ),
 }
 
 

@@ -46,8 +46,7 @@ def test_utc_days_do_not_follow_the_session_time_zone(spark):
 def test_jobs_read_csv_exports(spark):
     source, root = data_root("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     sink_csv(read_table(spark, source, "reservations_raw"), f"{root}/reservations_raw.csv")
-    # CSV has one form for empty and missing text.
-    want = [r for r in reports.bookings_by_destination(spark, source).collect() if r.destination]
+    want = reports.bookings_by_destination(spark, source).collect()
     assert want and reports.bookings_by_destination(spark, root).collect() == want
     spark.createDataFrame([("7", "Alba", "[6, 7]")], "destination_id string, name string, peak_months string").write.csv(
         f"{root}/destinations.csv", header=True, escape='"'

@@ -11,7 +11,7 @@ from wayfarer.functions.dates import parse_iso_date, utc_day
 from wayfarer.operators import bookings as ops
 from wayfarer.sources import versioned
 from wayfarer.sources.files import new_work_path, sink_parquet
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_curated, read_table
 
 
 def raw_reservations(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +24,14 @@ def clean_reservations(spark: SparkSession, root: str, at: dt.datetime | str | N
     return ops.clean_reservations(raw_reservations(spark, root), at)
 
 
+def curated_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """The curated reservations table stored under ``root``, or, where there is
+    none, the one cleaned from the landed rows. Reports start here, so that a
+    folder with a written table is never cleaned again."""
+    stored = read_curated(spark, root, "reservations")
+    return clean_reservations(spark, root) if stored is None else stored
+
+
 def bookings_per_destination(clean: DataFrame) -> DataFrame:
     """Clean bookings per destination, largest first, ties by name."""
     return clean.groupBy("destination").count().orderBy(F.desc("count"), F.asc("destination"))

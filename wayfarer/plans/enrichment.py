@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import weather as wops
 from wayfarer.operators.forecast import monthly_demand as build_monthly_demand
-from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, curated_reservations
 from wayfarer.plans.forecast import MONTHLY_DEMAND_CTE
-from wayfarer.plans.weather import CLEAN_WEATHER_CTE, clean_weather, monthly_weather
+from wayfarer.plans.weather import CLEAN_WEATHER_CTE, curated_weather, monthly_weather
 from wayfarer.sources.files import sink_parquet
 
 
 def reservations_weather(spark: SparkSession, root: str) -> DataFrame:
     """Every clean booking with the weather of its destination on its arrival
     day (NULL when there is none)."""
-    return wops.enrich_with_weather(clean_reservations(spark, root), clean_weather(spark, root))
+    return wops.enrich_with_weather(curated_reservations(spark, root), curated_weather(spark, root))
 
 
 def run_reservations_weather(spark: SparkSession, root: str, out_path: str) -> dict:
@@ -34,7 +34,7 @@ def run_reservations_weather(spark: SparkSession, root: str, out_path: str) -> d
 
 
 def _arrivals_weather(spark: SparkSession, root: str) -> DataFrame:
-    return wops.enrich_with_weather(wops.arrivals(clean_reservations(spark, root)), clean_weather(spark, root))
+    return wops.enrich_with_weather(wops.arrivals(curated_reservations(spark, root)), curated_weather(spark, root))
 
 
 def join_match_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -75,8 +75,8 @@ def stay_weather_summary(spark: SparkSession, root: str) -> DataFrame:
     stays are expanded to nights and joined with weather; the per-stay
     summary then joins back to the bookings on the stay key.
     """
-    clean = clean_reservations(spark, root).select("reservation_id", "destination", "travel_date", "duration_nights")
-    weather = clean_weather(spark, root).filter(F.col("date").isNotNull()).select(
+    clean = curated_reservations(spark, root).select("reservation_id", "destination", "travel_date", "duration_nights")
+    weather = curated_weather(spark, root).filter(F.col("date").isNotNull()).select(
         F.col("destination").alias("_wd"), F.col("date").alias("_day"), "temp_max", "precipitation"
     )
     stays = clean.filter(F.col("travel_date").isNotNull()).select("destination", "travel_date", "duration_nights").distinct()
@@ -105,8 +105,8 @@ def stay_weather_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def demand_with_weather(spark: SparkSession, root: str) -> DataFrame:
     """Monthly demand (gap-filled) beside the destination's weather that month."""
-    demand = build_monthly_demand(clean_reservations(spark, root))
-    weather = monthly_weather(clean_weather(spark, root)).select(
+    demand = build_monthly_demand(curated_reservations(spark, root))
+    weather = monthly_weather(curated_weather(spark, root)).select(
         "destination", "ds", "avg_temp_max", "total_precipitation", "rainy_days"
     )
     return demand.join(weather, ["destination", "ds"], "left").select(
@@ -114,6 +114,42 @@ def demand_with_weather(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+#: Anomalies below this share of the largest value are rounding.
+ROUNDING = 1e-9
+
+
+def weather_correlation(months: DataFrame) -> DataFrame:
+    """How far bookings and weather leave their usual level together, per destination.
+
+    ``months`` has destination, ds, y, avg_temp_max and total_precipitation; months without one of the two
+    weather measures are ignored. Each value is taken as its distance from the mean of that destination's
+    same calendar months, so the season alone explains nothing. A correlation is NULL where one side never
+    leaves that mean.
+    """
+    measures = ["y", "avg_temp_max", "total_precipitation"]
+    known = months.where("avg_temp_max is not null and total_precipitation is not null")
+    alike = Window.partitionBy("destination", F.month("ds"))
+    away = known.select("destination", *measures, *[(F.col(c) - F.avg(c).over(alike)).alias(f"_{c}") for c in measures])
+
+    def moves(c: str) -> Column:
+        return F.max(F.abs(f"_{c}")) > F.greatest(F.max(F.abs(c)), F.lit(1.0)) * ROUNDING
+
+    def correlation(c: str) -> Column:
+        both = F.stddev_pop("_y") * F.stddev_pop(f"_{c}")
+        return F.when(moves("y") & moves(c), F.try_divide(F.covar_pop("_y", f"_{c}"), both))
+
+    return away.groupBy("destination").agg(
+        F.count("*").alias("n_months"),
+        correlation("avg_temp_max").alias("temp_correlation"),
+        correlation("total_precipitation").alias("rain_correlation"),
+    )
+
+
+def weather_demand_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether unusually warm or rainy months bring more or fewer bookings, per destination."""
+    return weather_correlation(demand_with_weather(spark, root))
+
+
 # -- reference SQL (DuckDB) used by the tests ---------------------------------
 
 _ENRICHED = (
@@ -186,3 +222,20 @@ SELECT m.destination, m.ds, m.y, w.avg_temp_max, w.total_precipitation, w.rainy_
 FROM monthly m LEFT JOIN mw w ON w.destination = m.destination AND w.ds = m.ds
 """
 )
+
+WEATHER_DEMAND_CORRELATION_SQL = (
+    "WITH months AS ("
+    + DEMAND_WITH_WEATHER_SQL
+    + """
+), away AS (
+  SELECT destination, y - avg(y) OVER m AS y, avg_temp_max - avg(avg_temp_max) OVER m AS t,
+         total_precipitation - avg(total_precipitation) OVER m AS r
+  FROM months WHERE avg_temp_max IS NOT NULL AND total_precipitation IS NOT NULL
+  WINDOW m AS (PARTITION BY destination, month(ds))
+)
+SELECT destination, count(*) AS n_months,
+       CASE WHEN max(abs(y)) > 1e-7 AND max(abs(t)) > 1e-7 THEN corr(y, t) END AS temp_correlation,
+       CASE WHEN max(abs(y)) > 1e-7 AND max(abs(r)) > 1e-7 THEN corr(y, r) END AS rain_correlation
+FROM away GROUP BY destination
+"""
+)

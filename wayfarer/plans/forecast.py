@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfarer.operators import additive
 from wayfarer.operators import forecast as ops
-from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, curated_reservations
 from wayfarer.sources.files import sink_csv
 
 HORIZON = 6
@@ -16,7 +16,7 @@ MIN_MONTHS = 6
 def monthly_demand(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Bookings per destination and travel month, interior gaps as 0; with
     ``cutoff``, months from the cutoff's month on are left out."""
-    return ops.monthly_demand(clean_reservations(spark, root), cutoff=cutoff)
+    return ops.monthly_demand(curated_reservations(spark, root), cutoff=cutoff)
 
 
 def eligible_series(spark: SparkSession, root: str, min_months: int = MIN_MONTHS) -> DataFrame:

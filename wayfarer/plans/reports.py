@@ -17,7 +17,7 @@ from wayfarer.functions.text import fold_name
 from wayfarer.plans.bookings import (
     CLEAN_RESERVATIONS_CTE,
     bookings_per_destination,
-    clean_reservations,
+    curated_reservations,
     raw_reservations,
 )
 from wayfarer.sources.schemas import RAW_TABLES
@@ -27,7 +27,7 @@ BOOKING_CURVE_DAYS = [0, 7, 14, 30, 60, 90, 120, 180]
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return clean_reservations(spark, root)
+    return curated_reservations(spark, root)
 
 
 def bookings_by_destination(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 from wayfarer.functions.numeric import is_number
 from wayfarer.functions.text import trim_spaces
 from wayfarer.operators import reviews as ops
-from wayfarer.operators.sentiment import DEFAULT_LEXICON, Lexicon, score_reviews
+from wayfarer.operators.sentiment import DEFAULT_LEXICON, Lexicon, score_reviews, score_reviews_with_table
 from wayfarer.sources.files import inspect_table, new_work_path, scan_csv, sink_csv, sink_parquet
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_curated, read_table
 
 CSV_COLUMNS = ["review_text", "rating", "review_length"]
 
@@ -27,6 +27,13 @@ def clean_reviews(spark: SparkSession, root: str, at: dt.datetime | str | None =
     return ops.clean_reviews(raw_reviews(spark, root), at)
 
 
+def curated_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The curated reviews table stored under ``root``, or else the raw
+    reviews, cleaned."""
+    stored = read_curated(spark, root, "reviews")
+    return clean_reviews(spark, root) if stored is None else stored
+
+
 def run_clean_reviews(spark: SparkSession, root: str, out_path: str, at=None) -> int:
     """Write the curated reviews table (replacing it); return its row count."""
     sink_parquet(clean_reviews(spark, root, at), out_path)
@@ -41,7 +48,7 @@ def inspect_reviews(spark: SparkSession, root: str) -> DataFrame:
 def preview_reviews(spark: SparkSession, root: str, n: int = 10, width: int = 80) -> DataFrame:
     """The first ``n`` clean reviews in code-point order of their text, cut
     to ``width`` code points."""
-    top = clean_reviews(spark, root).orderBy("review_text").limit(n)
+    top = curated_reviews(spark, root).orderBy("review_text").limit(n)
     position = F.row_number().over(Window.orderBy("review_text"))
     return top.select(
         position.cast("int").alias("position"),
@@ -72,7 +79,7 @@ def review_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def review_length_by_rating(spark: SparkSession, root: str) -> DataFrame:
     """Clean reviews and their length per rating."""
     return (
-        clean_reviews(spark, root)
+        curated_reviews(spark, root)
         .groupBy("rating")
         .agg(
             F.count(F.lit(1)).alias("n_reviews"),
@@ -84,10 +91,16 @@ def review_length_by_rating(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_sentiment(
-    spark: SparkSession, root: str, lexicon: Lexicon = DEFAULT_LEXICON, at=None
+    spark: SparkSession, root: str, lexicon: Lexicon | DataFrame = DEFAULT_LEXICON, at=None
 ) -> DataFrame:
-    """Clean reviews with lexicon polarity and a sentiment label."""
-    return score_reviews(clean_reviews(spark, root, at), lexicon)
+    """Clean reviews with lexicon polarity and a sentiment label. ``lexicon`` is
+    a :class:`Lexicon` or, for a learned or very large one, a table of word,
+    kind and value."""
+    return _scored(clean_reviews(spark, root, at), lexicon)
+
+
+def _scored(reviews: DataFrame, lexicon: Lexicon | DataFrame) -> DataFrame:
+    return score_reviews(reviews, lexicon) if isinstance(lexicon, Lexicon) else score_reviews_with_table(reviews, lexicon)
 
 
 def sentiment_counts(scored: DataFrame) -> DataFrame:
@@ -111,7 +124,7 @@ def polarity_by_rating(spark: SparkSession, root: str) -> DataFrame:
 def run_reviews_sentiment(spark: SparkSession, reviews_path: str, out_path: str, lexicon=DEFAULT_LEXICON) -> dict:
     """Score the curated reviews table, write the result (replacing it), and
     report reviews per label and mean polarity per rating from it."""
-    sink_parquet(score_reviews(spark.read.parquet(reviews_path), lexicon), out_path)
+    sink_parquet(_scored(spark.read.parquet(reviews_path), lexicon), out_path)
     written = spark.read.parquet(out_path)
     return {"by_sentiment": sentiment_counts(written), "by_rating": polarity_per_rating(written)}
 
@@ -138,7 +151,7 @@ def reviews_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the curated reviews to CSV in the shared folder and return the
     files read back."""
     path = new_work_path(spark, "reviews_csv")
-    export_reviews_csv(clean_reviews(spark, root), path)
+    export_reviews_csv(curated_reviews(spark, root), path)
     return read_reviews_csv(spark, path)
 
 

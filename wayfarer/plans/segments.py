@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.operators import segments as ops
-from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, clean_reservations
+from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, curated_reservations
 from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
 
 # Segment centres used by ``assign_segments`` when none are given: the
@@ -26,7 +26,7 @@ SEGMENT_COLUMNS = [
 
 def client_profile(spark: SparkSession, root: str) -> DataFrame:
     """Five booking measures per client."""
-    return ops.client_profile(clean_reservations(spark, root))
+    return ops.client_profile(curated_reservations(spark, root))
 
 
 def standardize_client_features(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +107,7 @@ def segment_destination_mix(spark: SparkSession, root: str) -> DataFrame:
     Bookings are counted per (client, destination) before joining the
     segments, so the bulk client's bookings are a few rows at the join.
     """
-    clean = clean_reservations(spark, root)
+    clean = curated_reservations(spark, root)
     per_pair = clean.groupBy("client_id", "destination").agg(F.count(F.lit(1)).alias("_n"))
     segmented = client_segments(spark, root).select("client_id", "segment")
     joined = per_pair.join(segmented, "client_id", "left")

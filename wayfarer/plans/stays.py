@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.text import fold_name
 from wayfarer.operators import stays as ops
-from wayfarer.plans.bookings import clean_reservations
+from wayfarer.plans.bookings import curated_reservations
 from wayfarer.sources.files import scan_delimited, sink_csv, sink_parquet
 from wayfarer.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def stays_vs_bookings(spark: SparkSession, root: str) -> DataFrame:
         F.col("destination").alias("province"), "year", "nuitees", F.coalesce("_listed", short).alias("_key")
     )
     bookings = (
-        clean_reservations(spark, root)
+        curated_reservations(spark, root)
         .filter(F.col("travel_date").isNotNull())
         .groupBy("destination", F.year("travel_date").cast("string").alias("year"))
         .agg(F.count(F.lit(1)).alias("bookings"), F.sum("n_travelers").cast("bigint").alias("travellers"))

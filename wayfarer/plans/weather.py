@@ -9,7 +9,7 @@ from wayfarer.functions.dates import month_start
 from wayfarer.operators import weather as ops
 from wayfarer.sources import versioned
 from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
-from wayfarer.sources.tables import read_table
+from wayfarer.sources.tables import read_curated, read_table
 
 
 def clean_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -17,6 +17,13 @@ def clean_weather(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_weather(read_table(spark, root, "weather_raw"))
 
 
+def curated_weather(spark: SparkSession, root: str) -> DataFrame:
+    """The curated weather table stored under ``root``, or else the delivered
+    rows, cleaned."""
+    stored = read_curated(spark, root, "weather")
+    return clean_weather(spark, root) if stored is None else stored
+
+
 def run_clean_weather(spark: SparkSession, root: str, out_path: str) -> int:
     """Write the curated weather table (replacing it); return its row count."""
     sink_parquet(clean_weather(spark, root), out_path)
@@ -136,7 +143,7 @@ def weather_coverage_by_destination(spark: SparkSession, root: str) -> DataFrame
 
 def monthly_weather_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """Clean weather per destination and calendar month."""
-    return monthly_weather(clean_weather(spark, root))
+    return monthly_weather(curated_weather(spark, root))
 
 
 def monthly_weather(clean: DataFrame) -> DataFrame:
@@ -157,7 +164,7 @@ def weather_date_gaps(spark: SparkSession, root: str) -> DataFrame:
     window partition is bounded by the length of the calendar, not by data
     volume.
     """
-    days = clean_weather(spark, root).filter(F.col("date").isNotNull()).select("destination", "date")
+    days = curated_weather(spark, root).filter(F.col("date").isNotNull()).select("destination", "date")
     nxt = F.lead("date").over(Window.partitionBy("destination").orderBy("date"))
     with_next = days.withColumn("_next", nxt)
     gaps = with_next.filter(F.datediff("_next", "date") > 1)
@@ -172,7 +179,7 @@ def weather_date_gaps(spark: SparkSession, root: str) -> DataFrame:
 def weather_extremes(spark: SparkSession, root: str) -> DataFrame:
     """Hottest and wettest day per destination and year (ties to the
     earliest day)."""
-    dated = clean_weather(spark, root).filter(F.col("date").isNotNull())
+    dated = curated_weather(spark, root).filter(F.col("date").isNotNull())
     hottest = F.min(F.struct((-F.col("temp_max")).alias("k"), F.col("date").alias("d"), F.col("temp_max").alias("v")))
     wet = F.col("precipitation")
     wettest = F.min(

@@ -40,7 +40,8 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    # An unquoted empty field is read as this mark and so becomes NULL, while a quoted one stays empty text.
+    "nullValue": "\u0000",
     "enforceSchema": "false",
     "mode": "FAILFAST",
 }
@@ -123,9 +124,9 @@ def cast_declared(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[typed(c).alias(c) if c in declared else F.col(c) for c in df.columns])
 
 
-def scan_delimited(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def scan_delimited(spark: SparkSession, path: str, sep: str = ";", multiline: bool = False) -> DataFrame:
     """Read a delimited export with a header, every column as text."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("sep", sep).option("multiLine", "false").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("sep", sep).option("multiLine", str(multiline).lower()).csv(path)
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -2,6 +2,8 @@
 
 A landing folder holds one table per raw input: ``<table>.parquet`` or, where
 that is missing, ``<table>.csv`` (each a file or a directory of part files).
+A folder with curated tables holds each under its own name, such as
+``reservations``.
 """
 
 from __future__ import annotations
@@ -52,3 +54,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         return rows
     typed = cast_declared(rows, schema)
     return typed.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_curated(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The curated table ``name`` written under ``root``, or None where there is none."""
+    try:
+        return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None

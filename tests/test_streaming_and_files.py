@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from wayfarer.functions import draws
 from wayfarer.operators import bookings
 from wayfarer.plans import generator
 from wayfarer.plans.reviews import export_reviews_csv, read_reviews_csv
@@ -114,6 +115,20 @@ def test_generator_distributions_and_partition_independence(spark):
     assert again.exceptAll(out).count() == 0
 
 
+def test_weighted_ranges_cover_every_draw_once(spark):
+    rows = [(f"P{i}", (i * 7919) % 100) for i in range(3000)] + [("huge", 50_000), ("none", None), ("less", -3)]
+    ranges = draws.weighted_ranges(spark.createDataFrame(rows, "name string, w int"), "name", "w", 500).collect()
+    spans = sorted({(r.low, r.high, r.name) for r in ranges})
+    assert spans[0][0] == 0 and spans[-1][1] == 1 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+    weights = {name: w for name, w in rows if w and w > 0}
+    total = sum(weights.values())
+    assert {name for _, _, name in spans} == set(weights)
+    assert all(abs(high - low - weights[name] / total) < 1e-12 for low, high, name in spans)
+    for r in ranges:
+        assert r.low * 500 < r.slot + 1 and r.high * 500 >= r.slot
+    assert len(ranges) <= len(weights) + 500
+
+
 def test_review_stream_equals_batch_scoring(spark):
     from tests.conftest import data_root
     from wayfarer.plans.reviews import reviews_sentiment

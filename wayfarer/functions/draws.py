@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_53 = float(2**53)
@@ -66,3 +66,29 @@ def weighted_index(u: Column, weights) -> Column:
         return out
     bounds = F.array(*[F.lit(c) for c in cumulative[:-1]])
     return F.size(F.filter(bounds, lambda b: b <= target))
+
+
+LOOKUP_BLOCKS = 256
+
+
+def weighted_ranges(rows: DataFrame, key: str, weight: str, n_slots: int) -> DataFrame:
+    """``rows`` with the part of [0, 1) that a draw by weight gives each: low, high, and slot, which of
+    ``n_slots`` equal parts to look in.
+
+    A uniform draw u picks the row with ``slot == floor(u * n_slots)`` and ``low <= u < high``. A row comes
+    once for each slot it reaches into, so with as many slots as rows there are at most twice as many. Running
+    sums are taken within blocks of rows and then over the few blocks, so any lookup fits. ``key`` must be
+    unique; rows whose weight is NULL or not positive are never drawn.
+    """
+    drawn = rows.where(F.col(weight) > 0).withColumns(
+        {"_w": F.col(weight).cast("decimal(20,6)"), "_block": F.pmod(F.xxhash64(key), F.lit(LOOKUP_BLOCKS))}
+    )
+    blocks = drawn.groupBy("_block").agg(F.sum("_w").alias("_sum"))
+    upto = F.sum("_sum").over(Window.orderBy("_block"))
+    blocks = blocks.select("_block", (upto - F.col("_sum")).alias("_before"), F.sum("_sum").over(Window.partitionBy()).alias("_total"))
+    end = F.col("_before") + F.sum("_w").over(Window.partitionBy("_block").orderBy(key))
+    ends = drawn.join(blocks, "_block").withColumn("_end", end)
+    total = F.col("_total").cast("double")
+    placed = ends.withColumns({"low": (F.col("_end") - F.col("_w")).cast("double") / total, "high": F.col("_end").cast("double") / total})
+    last = F.least(F.floor(F.col("high") * n_slots), F.lit(n_slots - 1))
+    return placed.withColumn("slot", F.explode(F.sequence(F.floor(F.col("low") * n_slots), last))).select(*rows.columns, "low", "high", "slot")

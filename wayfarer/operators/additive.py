@@ -6,7 +6,9 @@ changepoints spread over the first 80% of the history, plus yearly Fourier
 terms. Each series is fitted by ridge regression on scaled data: the base
 level and slope are free, changepoint deltas get a strong penalty and Fourier
 terms a light one, so even a six-month series is solvable. Intervals use the
-residual scale and the ridge leverage of each forecast point.
+residual scale and how much of the months' noise each forecast point takes up.
+A short series leaves the seasonal terms free to follow its noise exactly, so
+its scale is taken from a straight line instead.
 
 Series are small (one row per month), so each is fitted in a pandas batch by
 ``groupBy(key).applyInPandas``: Spark shuffles the monthly rows by key and
@@ -32,6 +34,8 @@ CHANGEPOINT_RANGE = 0.8
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_PENALTY = 10.0
 FOURIER_PENALTY = 1e-6
+#: The model's own residuals tell the noise only if it leaves so many degrees free.
+LEAST_FREE = 3.0
 
 
 def _design(t: np.ndarray, month: np.ndarray, changepoints: np.ndarray, order: int, t_scale: float):
@@ -56,7 +60,19 @@ def _penalties(n_changepoints: int, order: int) -> np.ndarray:
     )
 
 
-def fit_predict_series(ds: pd.Series, y: pd.Series, horizon: int, z: float) -> pd.DataFrame:
+def _noise(t: np.ndarray, y: np.ndarray, fitted: np.ndarray, free: float, z: float) -> float:
+    """Half an interval's width for one month's noise, widened as Student's distribution is for few free degrees."""
+    resid = y - fitted
+    if free < LEAST_FREE and len(t) > 2:
+        line = np.column_stack([np.ones_like(t), t])
+        resid, free = y - line @ np.linalg.lstsq(line, y, rcond=None)[0], len(t) - 2.0
+    free = max(free, 1.0)
+    return z * (1 + (z**2 + 1) / (4 * free)) * float(np.sqrt(np.sum(resid**2) / free))
+
+
+def fit_predict_series(
+    ds: pd.Series, y: pd.Series, horizon: int, z: float, max_changepoints: int = MAX_CHANGEPOINTS
+) -> pd.DataFrame:
     """Fit one monthly series and forecast ``horizon`` months after its end."""
     stamps = pd.to_datetime(ds)
     index = (stamps.dt.year * 12 + stamps.dt.month - 1).to_numpy(dtype=np.int64)
@@ -70,7 +86,7 @@ def fit_predict_series(ds: pd.Series, y: pd.Series, horizon: int, z: float) -> p
     ys = yv / y_scale
     t_scale = max(float(t[-1]), 1.0)
 
-    n_cp = min(MAX_CHANGEPOINTS, max(int(np.floor(CHANGEPOINT_RANGE * n)) - 1, 0))
+    n_cp = min(max_changepoints, max(int(np.floor(CHANGEPOINT_RANGE * n)) - 1, 0))
     changepoints = np.linspace(0, CHANGEPOINT_RANGE * t[-1], n_cp + 2)[1:-1] if n_cp > 0 else np.array([])
     order = MAX_FOURIER_ORDER
 
@@ -79,18 +95,16 @@ def fit_predict_series(ds: pd.Series, y: pd.Series, horizon: int, z: float) -> p
     A = X.T @ X + np.diag(lam)
     A_inv = np.linalg.pinv(A)
     beta = A_inv @ X.T @ ys
-    resid = ys - X @ beta
-    hat_trace = float(np.trace(X @ A_inv @ X.T))
-    dof = max(n - hat_trace, 1.0)
-    sigma = float(np.sqrt(np.sum(resid**2) / dof))
+    taken = X @ A_inv @ X.T
+    noise = _noise(t, ys, X @ beta, n - float(np.trace(taken)), z)
 
     fut = index[-1] + np.arange(1, horizon + 1)
     tf = (fut - index[0]).astype(float)
     mf = (fut % 12 + 1).astype(float)
     Xf = _design(tf, mf, changepoints, order, t_scale)
     yhat = Xf @ beta
-    lev = np.einsum("ij,jk,ik->i", Xf, A_inv, Xf)
-    half = z * sigma * np.sqrt(1.0 + np.maximum(lev, 0.0))
+    # Each forecast is a weighted sum of the months, and so takes up their noise.
+    half = noise * np.sqrt(1.0 + np.sum((Xf @ A_inv @ X.T) ** 2, axis=1))
     return pd.DataFrame(
         {
             "ds": [dt.date(int(i // 12), int(i % 12) + 1, 1) for i in fut],
@@ -102,15 +116,16 @@ def fit_predict_series(ds: pd.Series, y: pd.Series, horizon: int, z: float) -> p
 
 
 def forecast_additive(
-    monthly: DataFrame, horizon: int = 6, level: float = 0.8, key: str = "destination"
+    monthly: DataFrame, horizon: int = 6, level: float = 0.8, key: str = "destination", max_changepoints: int = MAX_CHANGEPOINTS
 ) -> DataFrame:
     """Forecast every series of ``monthly`` (key, ds, y) in parallel; columns
-    ds, yhat, yhat_lower, yhat_upper, key."""
+    ds, yhat, yhat_lower, yhat_upper, key. The trend may bend at up to
+    ``max_changepoints`` places; more suit very long histories."""
 
     z = z_value(level)
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = fit_predict_series(pdf["ds"], pdf["y"], horizon, z)
+        out = fit_predict_series(pdf["ds"], pdf["y"], horizon, z, max_changepoints)
         out[key] = pdf[key].iloc[0]
         return out[["ds", "yhat", "yhat_lower", "yhat_upper", key]]
 

@@ -42,7 +42,6 @@ NATIONALITY_WEIGHTS = [
     ("DE", 0.08), ("US", 0.07), ("BE", 0.05), ("OTHER", 0.03),
 ]
 DATE_TRIES = 5
-MAX_DESTINATIONS = 100_000
 
 
 def generate_reservations(
@@ -55,36 +54,27 @@ def generate_reservations(
 ) -> DataFrame:
     """A bookings table of ``n`` rows in the landed layout.
 
-    ``destinations`` needs name, base_price, popularity_weight and
-    peak_months. The lookup is checked to hold at most
-    ``MAX_DESTINATIONS`` rows and is then carried in the plan as literal
-    arrays, so generation needs no join.
+    ``destinations`` needs name (unique), base_price, popularity_weight and
+    peak_months. Each row draws its destination from the lookup's ranges of
+    cumulative weight by a join, so the lookup may have any size.
     """
-    spark = destinations.sparkSession
-    lookup_rows = destinations.select("name", "base_price", "popularity_weight", "peak_months").orderBy("name")
-    size = lookup_rows.count()
-    if size == 0 or size > MAX_DESTINATIONS:
-        raise ValueError(f"destination lookup must hold 1 to {MAX_DESTINATIONS} rows, found {size}")
-    lookup = lookup_rows.collect()
-
-    names = F.array(*[F.lit(r["name"]) for r in lookup])
-    prices = F.array(*[F.lit(float(r["base_price"])) for r in lookup])
-    peaks = F.array(*[F.array(*[F.lit(int(m)) for m in (r["peak_months"] or [])]).cast("array<int>") for r in lookup])
-    weights = [float(r["popularity_weight"]) for r in lookup]
+    lookup = destinations.select("name", "base_price", "popularity_weight", F.coalesce("peak_months", F.array().cast("array<int>")).alias("peak_months"))
+    n_slots = lookup.where("popularity_weight > 0").count()
+    if n_slots == 0:
+        raise ValueError("no destination has a positive popularity_weight")
+    places = draws.weighted_ranges(lookup, "name", "popularity_weight", n_slots)
 
     rid = F.col("id")
-    df = spark.range(1, n + 1)
-    dest_idx = draws.weighted_index(draws.uniform(rid, seed, "destination"), weights) + 1
-    df = df.withColumn("_d", dest_idx)
-    peak_list = F.element_at(peaks, F.col("_d"))
-    df = df.withColumn("_travel", seasonal_date(rid, seed, start, end, peak_list, DATE_TRIES))
+    drawn = destinations.sparkSession.range(1, n + 1).withColumn("_u", draws.uniform(rid, seed, "destination"))
+    here = (F.floor(F.col("_u") * n_slots) == places["slot"]) & (F.col("_u") >= places["low"]) & (F.col("_u") < places["high"])
+    df = drawn.join(places, here).withColumn("_travel", seasonal_date(rid, seed, start, end, F.col("peak_months"), DATE_TRIES))
 
     lead = clip_to_int(draws.exponential(rid, seed, "lead", 30.0), 1, 180)
     nights = clip_to_int(draws.normal(rid, seed, "nights", 5.0, 2.0), 1, 14)
     party = (draws.weighted_index(draws.uniform(rid, seed, "party"), PARTY_SIZE_WEIGHTS) + 1).cast("int")
     nightly, total = stay_price(
-        F.element_at(prices, F.col("_d")),
-        seasonal_weight("_travel", peak_list),
+        "base_price",
+        seasonal_weight("_travel", F.col("peak_months")),
         draws.normal(rid, seed, "price", 1.0, 0.15),
         "duration_nights",
         "n_travelers",
@@ -106,7 +96,7 @@ def generate_reservations(
     out = df.select(
         format_id("RES", rid, 12).alias("reservation_id"),
         format_id("CLI", client, 10).alias("client_id"),
-        F.element_at(names, F.col("_d")).alias("destination"),
+        F.col("name").alias("destination"),
         days_before("_travel", F.col("_lead")).alias("booking_date"),
         F.date_format("_travel", "yyyy-MM-dd").alias("travel_date"),
         "duration_nights",
@@ -120,8 +110,9 @@ def generate_reservations(
     return out.orderBy("booking_date", "reservation_id") if sort else out
 
 
-def generate_like_landed(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """A synthetic bookings table from the destination lookup, as large as
-    the landed bookings table."""
-    n = read_table(spark, root, "reservations_raw").count()
+def generate_like_landed(spark: SparkSession, root: str, seed: int = 42, n: int | None = None) -> DataFrame:
+    """A synthetic bookings table of ``n`` rows from the destination lookup,
+    by default as large as the landed bookings table."""
+    if n is None:
+        n = read_table(spark, root, "reservations_raw").count()
     return generate_reservations(read_table(spark, root, "destinations"), n, seed)

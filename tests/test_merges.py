@@ -8,8 +8,7 @@ import tempfile
 
 from tests.conftest import data_root
 from wayfarer.plans import bookings, forecast
-from wayfarer.plans.weather import apply_capture_batch
-from wayfarer.sources import versioned
+from wayfarer.plans.weather import apply_capture_batch, read_captured, read_quarantine
 from wayfarer.sources.schemas import WEATHER_RESPONSES
 from wayfarer.sources.tables import read_table
 
@@ -33,9 +32,9 @@ def test_weather_merge_is_order_and_replay_independent(spark):
         work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         table, quarantine = os.path.join(work, "w"), os.path.join(work, "q")
         for i in order:
-            apply_capture_batch(spark, table, quarantine, spark.createDataFrame([caps[i]], WEATHER_RESPONSES))
-        rows = sorted((str(r.date), r.temp_max, r.response_id) for r in versioned.read_latest(spark, table).collect())
-        quarantined = [(r.response_id, r.reason) for r in versioned.read_latest(spark, quarantine).collect()]
+            apply_capture_batch(table, quarantine, spark.createDataFrame([caps[i]], WEATHER_RESPONSES))
+        rows = sorted((str(r.date), r.temp_max, r.response_id) for r in read_captured(spark, table).collect())
+        quarantined = [(r.response_id, r.reason) for r in read_quarantine(spark, quarantine).collect()]
         results.append((rows, quarantined))
     assert results[0] == results[1]
     assert results[0][0] == [("2024-01-01", 10.0, 1), ("2024-01-02", 20.0, 2), ("2024-01-03", 20.0, 2)]
@@ -48,10 +47,16 @@ def test_reservation_merge_matches_single_pass(spark):
     table = os.path.join(work, "r")
     halves = raw.randomSplit([0.5, 0.5], seed=3)
     for part in [halves[1], halves[0], halves[1]]:
-        bookings.apply_batch(spark, table, part)
-    merged = bookings.read_merged(spark, table)
+        bookings.apply_batch(table, part)
     single = bookings.curated_view(bookings.ops.latest_valid_versions(raw))
-    assert merged.exceptAll(single).count() == 0 and single.exceptAll(merged).count() == 0
+    new = os.path.join(work, "compacted")
+    bookings.compact_merged(spark, table, new)
+    assert spark.read.parquet(new).count() == single.count() < spark.read.parquet(table).count()
+    bookings.apply_batch(new, halves[0])
+    for path in (table, new):
+        merged = bookings.read_merged(spark, path)
+        assert merged.exceptAll(single).count() == 0 and single.exceptAll(merged).count() == 0
+    assert bookings.read_merged(spark, os.path.join(work, "none")) is None
 
 
 def test_forecast_written_as_one_csv_file(spark):

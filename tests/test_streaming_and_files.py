@@ -5,6 +5,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from wayfarer.functions import draws
@@ -39,16 +41,28 @@ def test_clean_stream_restarts_without_loss_or_repeats(spark):
     assert [(r.destination, r.ds, r.y) for r in months] == [("A", dt.date(2024, 3, 1), 3)]
 
 
-def test_replayed_batch_does_not_duplicate(spark):
+def test_a_batch_stopped_after_its_write_is_not_repeated(spark, monkeypatch):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    target = os.path.join(work, "t")
-    batch = spark.createDataFrame([_row("R1", 100.0, 0), _row("R2", 20.0, 1)], RESERVATIONS_RAW)
-    stream.clean_batch(spark, batch, 0, target, None)
-    stream.clean_batch(spark, batch, 0, target, None)  # the same batch again, as after a stop
-    later = spark.createDataFrame([_row("R1", 5.0, 9)], RESERVATIONS_RAW)
-    stream.clean_batch(spark, later, 1, target, None)
+    landing, target, checkpoint = (os.path.join(work, x) for x in ("landing", "t", "cp"))
+    store = stream.store_batch
+
+    def stopped(*args):
+        store(*args)
+        raise RuntimeError("stopped before the batch was marked as done")
+
+    def land(name, rows):
+        spark.createDataFrame(rows, RESERVATIONS_RAW).coalesce(1).write.parquet(os.path.join(landing, name))
+
+    land("part1", [_row("R1", 100.0, 5), _row("R2", 20.0, 1)])
+    monkeypatch.setattr(stream, "store_batch", stopped)
+    with pytest.raises(StreamingQueryException):
+        stream.start_clean_reservations(spark, landing + "/*", target, checkpoint).awaitTermination()
+    monkeypatch.setattr(stream, "store_batch", store)
+    stream.start_clean_reservations(spark, landing + "/*", target, checkpoint).awaitTermination()
+    land("part2", [_row("R1", 5.0, 0), _row("R3", 6.0, 9)])  # R1 was received earlier, but lands after it was emitted
+    stream.start_clean_reservations(spark, landing + "/*", target, checkpoint).awaitTermination()
     rows = read_batches(spark, target).collect()
-    assert sorted((r.reservation_id, r.total_price) for r in rows) == [("R1", 100.0), ("R2", 20.0)]
+    assert sorted((r.reservation_id, r.total_price) for r in rows) == [("R1", 100.0), ("R2", 20.0), ("R3", 6.0)]
 
 
 def test_stream_matches_batch_cleaning(spark):

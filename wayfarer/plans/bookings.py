@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import parse_iso_date, utc_day
 from wayfarer.operators import bookings as ops
-from wayfarer.sources import versioned
+from wayfarer.sources import appended
 from wayfarer.sources.files import new_work_path, sink_parquet
 from wayfarer.sources.tables import read_curated, read_table
 
@@ -110,40 +110,35 @@ def late_reservations(spark: SparkSession, root: str, late_days: int = 30) -> Da
 MERGED_COLUMNS = [*ops.RAW_COLUMNS, "lead_time_days"]
 
 
-def merge_reservations(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored table after merging one batch of landed rows.
-
-    The store keeps each id's latest valid version in landed form (dates as
-    text), so that later merges compare exactly what a single pass would.
-    Invalid rows never enter and never displace a valid version. The merge
-    is associative, commutative and idempotent, so the result does not
-    depend on batch split, batch order or a batch applied twice.
-    """
-    rows = batch.select(*ops.RAW_COLUMNS)
-    if current is not None:
-        rows = rows.unionByName(current.select(*ops.RAW_COLUMNS))
-    return ops.latest_valid_versions(rows)
-
-
 def curated_view(stored: DataFrame) -> DataFrame:
     """Typed dates and lead time of the stored merge table."""
     return ops.type_dates(stored).select(*MERGED_COLUMNS)
 
 
-def apply_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
-    """Merge ``batch`` into the versioned table at ``table_path`` and return
-    the new version number. A stop during the merge leaves the previous
-    version in force; the batch can simply be applied again."""
-    merged = merge_reservations(versioned.read_latest(spark, table_path), batch)
-    return versioned.write_next(spark, table_path, merged)
+def apply_batch(table_path: str, batch: DataFrame) -> None:
+    """Add a batch of landed rows to the merged table at ``table_path``.
+
+    Only each id's latest valid row of the batch is stored, in landed form
+    (dates as text), so that readers compare exactly what a single pass
+    would. Invalid rows never enter and never displace a valid version. A
+    batch applied again changes nothing that readers see.
+    """
+    appended.append_batch(ops.latest_valid_versions(batch), table_path)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The curated view of the newest merged version, or None."""
-    stored = versioned.read_latest(spark, table_path)
+    """The curated view of each id's latest valid version, or None where no
+    batch was applied."""
+    stored = appended.read_merged(spark, table_path, ops.latest_valid_versions)
     return None if stored is None else curated_view(stored)
 
 
+def compact_merged(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the merged table with one row per id to ``new_path``, where the
+    next batches are to go."""
+    appended.compact(spark, table_path, new_path, ops.latest_valid_versions)
+
+
 def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> DataFrame:
     """Merge the landed bookings into a curated table batch by batch.
 
@@ -166,7 +161,7 @@ def upsert_reservations(spark: SparkSession, root: str, n_batches: int = 3) -> D
             cond = cond & (micros <= F.lit(hi))
         batches.append(raw.filter(cond))
     for batch in [*batches, batches[-1]]:
-        apply_batch(spark, table_path, batch)
+        apply_batch(table_path, batch)
     return read_merged(spark, table_path)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import month_start
 from wayfarer.operators import weather as ops
-from wayfarer.sources import versioned
+from wayfarer.sources import appended
 from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
 from wayfarer.sources.tables import read_curated, read_table
 
@@ -63,25 +63,28 @@ def upsert_weather_responses(spark: SparkSession, root: str) -> DataFrame:
     return ops.newest_per_day(flatten_weather_responses(spark, root))
 
 
-def apply_capture_batch(spark: SparkSession, table_path: str, quarantine_path: str, captures: DataFrame) -> int:
-    """Merge a batch of captures into the versioned weather table keyed by
-    destination and date, appending unreadable captures to the quarantine.
+def apply_capture_batch(table_path: str, quarantine_path: str, captures: DataFrame) -> None:
+    """Add a batch of captures to the weather table at ``table_path``, and its
+    unreadable ones to the quarantine.
 
-    The newest capture per day wins whatever order batches arrive in, and a
-    batch applied twice changes nothing. Returns the new table version.
+    Only the batch's newest value per destination and day is stored. Captures
+    may come in any order, and a batch applied again changes nothing that
+    readers see.
     """
     parsed = ops.parse_payloads(captures).persist()
-    quarantined = ops.payload_quarantine(parsed)
-    current = versioned.read_latest(spark, quarantine_path)
-    if current is not None:
-        quarantined = current.unionByName(quarantined).dropDuplicates(["response_id"])
-    versioned.write_next(spark, quarantine_path, quarantined)
-    rows = ops.newest_per_day(ops.flatten_parsed(parsed))
-    table = versioned.read_latest(spark, table_path)
-    merged = rows if table is None else ops.newest_per_day(table.unionByName(rows))
-    version = versioned.write_next(spark, table_path, merged)
+    appended.append_batch(ops.payload_quarantine(parsed), quarantine_path)
+    appended.append_batch(ops.newest_per_day(ops.flatten_parsed(parsed)), table_path)
     parsed.unpersist()
-    return version
+
+
+def read_captured(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest value per destination and day over all batches, or None."""
+    return appended.read_merged(spark, table_path, ops.newest_per_day)
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame | None:
+    """Each unreadable capture once, or None where no batch was applied."""
+    return appended.read_merged(spark, quarantine_path, lambda rows: rows.dropDuplicates(["response_id"]))
 
 
 def combined_weather(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from wayfarer.functions.dates import month_start
 from wayfarer.operators import bookings as ops
+from wayfarer.operators.dedup import first_per_key
 from wayfarer.sources.files import new_work_path
 from wayfarer.sources.schemas import RESERVATIONS_RAW
 from wayfarer.sources.tables import stream_path
@@ -36,20 +37,30 @@ def landed_rows(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def clean_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str, monthly_target: str | None):
-    """Process one micro-batch: keep each id's first valid row in the batch
-    (earliest ``received_at``, ties by the other columns), drop ids emitted
-    by earlier batches, and append the rest."""
-    best = ops.earliest_valid_versions(batch)
-    earlier = read_batches(spark, target, before=batch_id)
-    if earlier is not None:
-        best = best.join(earlier.select("reservation_id"), "reservation_id", "left_anti")
-    out = ops.type_dates(best).select(*CURATED_COLUMNS)
-    write_batch(out, target, batch_id)
+def first_versions(rows: DataFrame) -> DataFrame:
+    """Each booking id once, in the micro-batch in which its first valid row
+    lands: the one with the earliest ``received_at``, ties by the other columns.
+
+    Spark's state store holds the row chosen per id. Rows that land in later
+    batches order behind it, whatever their ``received_at``, so it never
+    changes; a batch sees only the ids that it touches. For very many ids, set
+    the RocksDB state store, which needs no memory for them.
+    """
+    landed = ops.valid_bookings(rows).withColumn("_batch", F.current_timestamp())
+    others = [c for c in ops.RAW_COLUMNS if c not in ("reservation_id", "received_at")]
+    first = first_per_key(landed, ["reservation_id"], ["_batch", "received_at", *others])
+    fresh = first.where(F.col("_batch") == F.current_timestamp())
+    return ops.type_dates(fresh).select(*CURATED_COLUMNS)
+
+
+def store_batch(spark: SparkSession, fresh: DataFrame, batch_id: int, target: str, monthly_target: str | None) -> None:
+    """Append one micro-batch's new bookings and, if asked, their count per
+    destination and travel month."""
+    write_batch(fresh, target, batch_id)
     if monthly_target is not None:
-        fresh = spark.read.parquet(batch_folder(target, batch_id))
+        written = spark.read.parquet(batch_folder(target, batch_id))
         increments = (
-            fresh.filter(F.col("travel_date").isNotNull())
+            written.filter(F.col("travel_date").isNotNull())
             .groupBy("destination", month_start("travel_date").alias("ds"))
             .agg(F.count(F.lit(1)).alias("y"))
         )
@@ -69,9 +80,9 @@ def start_clean_reservations(
     rows = landed_rows(spark, source, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        clean_batch(spark, batch, batch_id, target, monthly_target)
+        store_batch(spark, batch, batch_id, target, monthly_target)
 
-    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = first_versions(rows).writeStream.outputMode("update").foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wayfarer.sources.files import is_missing
 
@@ -25,15 +24,13 @@ def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(target, batch_id))
 
 
-def read_batches(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """Rows of all written batches (optionally only batches before
-    ``before``), without the batch column; None when nothing was written."""
+def read_batches(spark: SparkSession, target: str) -> DataFrame | None:
+    """Rows of all written batches, without the batch column; None when
+    nothing was written."""
     try:
         df = spark.read.parquet(target)
     except AnalysisException as error:
         if not is_missing(error):
             raise
         return None
-    if before is not None:
-        df = df.filter(F.col("batch_id") < before)
     return df.drop("batch_id")

@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.text import keep
 from wayfarer.sources.tables import read_table
 
 #: The scorer is fitted on so many texts at most, drawn by hash. Votes and their weights cover all texts.
@@ -128,10 +127,17 @@ def score_quality(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataF
     ``docs`` (doc_id, text). A null text counts as empty and is bad. An empty table gives no rows."""
     patterns = {r["votes"]: r["count"] for r in _mapped(docs, "votes", pa.string(), "string", votes).groupBy("votes").count().collect()}
     good = trust(patterns) if patterns else {}
-    drawn = keep(docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents), "quality-sample")
-    sample = _mapped(drawn, "found", pa.map_(pa.int32(), pa.float64()), "map<int,double>", lambda t: list(features(t).items())).collect()
-    marks = _mapped(drawn, "votes", pa.string(), "string", votes).collect()
-    weights = fit_scorer([r["found"] for r in sample], np.array([good[r["votes"]] for r in marks]))
+    # The draw sorts marks of the rows only; texts are fetched for those drawn.
+    marked = docs.withColumn("mark", F.xxhash64("doc_id", "text"))
+    drawn = F.broadcast(marked.select("mark").distinct().orderBy("mark").limit(documents))
+    sample = marked.join(drawn, "mark").dropDuplicates(["mark"])
+    both = pa.struct([("votes", pa.string()), ("found", pa.map_(pa.int32(), pa.float64()))])
+
+    def seen(text: bytes) -> dict:
+        return {"votes": votes(text), "found": list(features(text).items())}
+
+    rows = [r["both"] for r in _mapped(sample, "both", both, "struct<votes:string,found:map<int,double>>", seen).collect()]
+    weights = fit_scorer([r["found"] for r in rows], np.array([good[r["votes"]] for r in rows]))
 
     def score(text: bytes) -> float:
         return float(1 / (1 + np.exp(-sum(weights[at] * value for at, value in features(text).items()))))

@@ -102,7 +102,9 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     # A source's slots are listed in chunks first, so that no source is listed by one task.
     chunk = 1024
     chunks = quotas.where("slots > 0").withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / chunk))))
-    listed = chunks.repartition("source", "chunk").withColumn(
+    # With a count of its own, the list is not folded into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    listed = chunks.repartition(tasks, "source", "chunk").withColumn(
         "slot", F.explode(F.sequence(F.col("chunk") * chunk, F.least(F.col("slots"), (F.col("chunk") + 1) * chunk) - 1))
     )
     turn, index = F.floor(F.col("slot") / F.col("blocks")), F.col("slot") % F.col("blocks")
@@ -122,7 +124,8 @@ def mix_sources(placed: DataFrame, targets: DataFrame, block_words: int = BLOCK_
     pieces = placed.where("size > 0").withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words)))
     )
-    met = pieces.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
+    # The slots grow with the mix, so they are never broadcast.
+    met = pieces.join(taken.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
     low = F.greatest("start", F.col("block") * block_words)
     high = F.least(end, F.col("block") * block_words + F.col("take"))
     return met.where(high > low).select(

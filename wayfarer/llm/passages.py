@@ -101,7 +101,8 @@ def _region_rows(docs: DataFrame) -> DataFrame:
 
 def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     """Starts, counted within each region, of the strings that a shard's suffix array finds twice. ``skip``
-    starts of the region come before the shard's bytes of it."""
+    starts of the region come before the shard's bytes of it. Starts in a row are one hit: the first of them
+    in the upper 32 bits, their number in the lower ones."""
     pieces = [np.append(np.frombuffer(b, np.uint8).astype(np.int64) + 2, 1) for b in shard["bytes"]]
     text = np.append(np.concatenate(pieces), 0)
     shared = longest_shared(np.where(text == 1, 0, text), suffix_array(text), 4 * LENGTH)
@@ -109,7 +110,8 @@ def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
     hits = []
     for begin, piece, skip in zip(begins, pieces, shard["skip"]):
         hit = np.flatnonzero(shared[begin : begin + len(piece) - LENGTH] >= LENGTH)
-        hits.append((hit + skip).astype(np.int32))
+        new = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
+        hits.append((hit[new] + skip) << 32 | np.diff(np.append(new, len(hit))))
     return pd.DataFrame({"anchor": shard["anchor"], "content": shard["content"], "hits": hits})
 
 
@@ -137,20 +139,20 @@ def _halves(slices: DataFrame) -> DataFrame:
 
 
 def _repeated_in_groups(slices: DataFrame) -> DataFrame:
-    """Find the repeated strings of different regions: anchor, content and hits, starts within a region.
+    """Find the repeated strings of different regions: anchor, content and hits, as :func:`repeated_in_shard` does.
 
     ``slices`` has group, low, high, skip, n, place and bytes for each region, and ``different`` and
     ``alike`` for its group: how many regions it has, and whether they are all the same.
     """
     found = []
     while True:
-        every = F.sequence(F.col("skip"), F.col("skip") + F.col("n") - 1)
-        found.append(slices.where("alike").select("anchor", "content", every.alias("hits")))
+        every = F.shiftleft(F.col("skip").cast("long"), 32).bitwiseOR(F.col("n").cast("long"))
+        found.append(slices.where("alike").select("anchor", "content", F.array(every).alias("hits")))
         fit = slices.where(~F.col("alike") & (F.col("different") <= MOST_REGIONS))
         total = fit.agg(F.sum(F.col("n") + LENGTH)).first()[0] or 0
         shard = F.pmod(F.xxhash64("group"), F.lit(1 + total // SHARD_BYTES))
         shards = fit.select("anchor", "content", "skip", "bytes", shard.alias("shard")).groupBy("shard")
-        found.append(shards.applyInPandas(repeated_in_shard, "anchor long, content long, hits array<int>"))
+        found.append(shards.applyInPandas(repeated_in_shard, "anchor long, content long, hits array<long>"))
         crowded = slices.where(~F.col("alike") & (F.col("different") > MOST_REGIONS))
         if crowded.isEmpty():
             break
@@ -181,7 +183,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     found = keep(_region_rows(docs), "regions")
     met = found.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("low"), F.max("content").alias("high"))
-    twice = met.where("times > 1").select(F.col("anchor").alias("of"), (F.col("low") != F.col("high")).alias("partly"))
+    # Written first, so that Spark can split the join of an anchor that a large share of all texts has.
+    twice = keep(met.where("times > 1").select(F.col("anchor").alias("of"), (F.col("low") != F.col("high")).alias("partly")), "shared-anchors")
     again = keep(found.join(twice, F.col("anchor") == F.col("of")).drop("of"), "repeated-regions")
     partly = again.where("partly")
     counts = partly.groupBy("anchor", "content").agg(F.count("*").alias("times"), F.min(F.struct("mark", "start", "n", "place")).alias("one"))
@@ -196,17 +199,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     hits = _repeated_in_groups(keep(texts.join(crowd, "anchor").withColumns(whole), "region-bytes"))
     hits = hits.select(F.col("anchor").alias("a"), F.col("content").alias("c"), "hits")
 
-    several = counts.where("times > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"), F.lit(None).cast("array<int>").alias("hits"))
+    several = counts.where("times > 1").select(F.col("anchor").alias("a"), F.col("content").alias("c"), F.lit(None).cast("array<long>").alias("hits"))
     settled = hits.join(several.select("a", "c"), ["a", "c"], "left_anti").unionByName(several)
     part = partly.join(settled, (F.col("anchor") == F.col("a")) & (F.col("content") == F.col("c"))).select("mark", "start", "n", "hits")
-    all_known = again.where("not partly").select("mark", "start", "n", F.lit(None).cast("array<int>").alias("hits")).unionByName(part)
+    all_known = again.where("not partly").select("mark", "start", "n", F.lit(None).cast("array<long>").alias("hits")).unionByName(part)
     gathered = all_known.distinct().groupBy("mark").agg(F.collect_list(F.struct("start", "n", "hits")).alias("found"))
 
     @F.udf("array<struct<low:long,high:long>>", useArrow=True)
     def spans(found):
-        starts = [np.array([r["start"]]) if r["hits"] is None else r["start"] + np.asarray(r["hits"], dtype=np.int64) for r in found]
-        n = [np.full(len(s), r["n"] if r["hits"] is None else 1) for s, r in zip(starts, found)]
-        return _join_starts(np.concatenate(starts), np.concatenate(n))
+        runs = [(r["start"] + (hit >> 32), hit & 0xFFFFFFFF) for r in found for hit in ([r["n"]] if r["hits"] is None else r["hits"])]
+        return _join_starts(*np.array(runs, dtype=np.int64).T)
 
     return gathered.select("mark", spans("found").alias("spans"))
 

@@ -12,7 +12,7 @@ Scoring in the style of De Smedt and Daelemans, "Pattern for Python" (JMLR,
    contribution is multiplied by -0.5.
 4. Polarity is the mean contribution, or 0.0 without any lexicon word.
 
-Weights and factors are held as integers in hundredths and the sum is exact,
+Weights and factors are held as whole millionths and the sum is exact,
 so the polarity and its label do not depend on summation order. The lexicon
 is a parameter; :data:`DEFAULT_LEXICON` is a small English hotel-review
 lexicon of our own.

@@ -32,7 +32,7 @@ NEUTRAL_BAND = 0.1
 @dataclass(frozen=True)
 class Lexicon:
     """Opinion words with weights in [-1, 1], intensifiers with factors, and
-    negators. Weights and factors are used to two decimals."""
+    negators. Weights and factors are used to six decimals."""
 
     words: dict[str, float]
     intensifiers: dict[str, float] = field(default_factory=dict)

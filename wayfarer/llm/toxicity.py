@@ -3,9 +3,10 @@
 Two stretches of text are alike as far as they share subsequences of four symbols, each counted less the
 further it is spread out. Spaces are symbols too, so subsequences run across words: an insult cut into
 pieces, a short one between its spaces and a phrase of ordinary words all leave their marks. A support
-vector machine is trained by that kernel on windows of labelled texts. The kernel is a product of sparse
-counts, so the machine is one table with a weight per subsequence, and a text of any length is scored in
-one pass, by its most toxic windows.
+vector machine is trained on windows of labelled texts, each described by its kernel values with a bounded
+set of landmark windows (Nyström's method). The kernel is a product of sparse counts, so the trained sum
+over landmarks folds into one table with a weight per subsequence, and a text of any length is scored in one
+pass, by its most toxic windows.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ RUNS = 1 << 20
 LEAST_RUNS, MOST_RUNS = 50, 20000
 #: A text is judged by its so many most toxic windows.
 WORST = 3
+#: At most so many windows of either label serve as landmarks.
+LANDMARKS = 600
 #: Symbols that are scored at once, so that they stay in the processor's cache.
 BLOCK = 1 << 13
 
@@ -161,23 +164,62 @@ def disguised(windows: np.ndarray, seed: int = 0) -> np.ndarray:
     return np.where(at == place, extra, moved)
 
 
+def kernel(windows: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Kernel value of each window with each of the others."""
+    columns = [number for number, _ in subsequences(windows)]
+    values = np.empty((len(windows), len(others)))
+    for i, other in enumerate(others):
+        counts = np.zeros(SIZE)
+        for number, weight in subsequences(other):
+            np.add.at(counts, number, weight)
+        values[:, i] = sum(counts[c].sum(axis=1) * d for c, d in zip(columns, _DECAYS))
+    return values / _NORM**2
+
+
+def landmark_windows(toxic: np.ndarray, others: np.ndarray, most: int = LANDMARKS) -> np.ndarray:
+    """At most ``most`` windows of either label, drawn at random; the same ones for the same windows."""
+    rng = np.random.default_rng(2)
+    return np.concatenate([rows[np.sort(rng.permutation(len(rows))[:most])] for rows in (toxic, others)])
+
+
+def whitener(values: np.ndarray) -> np.ndarray:
+    """Turns kernel values with the landmarks into Nyström's features, from the landmarks' own ``values``."""
+    sizes, axes = np.linalg.eigh((values + values.T) / 2)
+    real = sizes > 1e-6 * max(sizes.max(initial=0.0), 1e-12)  # equal landmarks add no direction
+    return axes[:, real] / np.sqrt(sizes[real])
+
+
 def fit_windows(toxic: np.ndarray, others: np.ndarray, rounds: int = 40, decay: float = 1e-3) -> Model:
-    """Train the machine on toxic windows against others, one window a row."""
+    """Train the machine on toxic windows against others, one window a row.
+
+    Its plane lies in the space of Nyström's features. The kernel values of all windows with all landmarks
+    are never held: a sum over them is a sum over the table of subsequences.
+    """
+    marks = landmark_windows(toxic, others)
+    white = whitener(kernel(marks, marks))
+    held = [number for number, _ in subsequences(marks)]
+
+    def table(plane: np.ndarray) -> np.ndarray:
+        each = np.repeat(white @ plane, STARTS)
+        return sum(np.bincount(c.ravel(), each, SIZE) * d for c, d in zip(held, _DECAYS)) / _NORM
+
     toxic, others = np.concatenate([toxic, disguised(toxic), disguised(toxic, 1)]), np.concatenate([others, disguised(others)])
     rows = np.concatenate([toxic, others])
     labels = np.repeat([1.0, -1.0], [len(toxic), len(others)])
     cost = np.where(labels > 0, 0.5 / max(1, len(toxic)), 0.5 / max(1, len(others)))
     columns = [number.astype(np.int32) for number, _ in subsequences(rows)]
-    w, b = np.zeros(SIZE), 0.0
+    w, b = np.zeros(white.shape[1]), 0.0
     ahead, ahead_b = w, b
     for step in range(1, rounds + 1):  # squared hinge loss, by accelerated gradient steps
-        margin = sum(ahead[c].sum(axis=1) * d for c, d in zip(columns, _DECAYS)) / _NORM + ahead_b
+        weights = table(ahead)
+        margin = sum(weights[c].sum(axis=1) * d for c, d in zip(columns, _DECAYS)) / _NORM + ahead_b
         short = np.maximum(0, 1 - labels * margin) * labels * cost
         pull = sum(np.bincount(c.ravel(), np.repeat(short, STARTS), SIZE) * d for c, d in zip(columns, _DECAYS)) / _NORM
+        pull = white.T @ sum(pull[c].sum(axis=1) * d for c, d in zip(held, _DECAYS)) / _NORM
         last, last_b = w, b
         w, b = ahead + 0.5 * (2 * pull - decay * ahead), ahead_b + short.sum()
         ahead, ahead_b = w + (w - last) * (step - 1) / (step + 2), b + (b - last_b) * (step - 1) / (step + 2)
-    return Model(w.astype(np.float32), float(b))
+    return Model(table(w).astype(np.float32), float(b))
 
 
 def text_margins(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -162,7 +162,7 @@ def test_chat_layouts_and_control_strings(spark):
     turns = [r.turns and [tuple(t) for t in r.turns] for r in df.collect()]
     assert turns == [[("user", "hi"), ("assistant", "ho")]] * 4 + [None]
     odd = spark.createDataFrame([([("user", said), ("assistant", said + "\n")],)], "turns " + chat.TURNS)
-    row = chat.format_turns(odd).select(chat.read_turns(F.col("formatted")).alias("t"), chat.loss_text(F.col("segments")).alias("l")).first()
+    row = chat.format_turns(odd).select(chat.read_turns(F.col("formatted")).alias("t"), chat.loss_text(F.col("formatted"), F.col("segments")).alias("l")).first()
     assert [tuple(t) for t in row.t] == [("user", said), ("assistant", said + "\n")] and row.l == said + "\n"
 
 

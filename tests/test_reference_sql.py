@@ -76,6 +76,9 @@ CASES = {
     "destination_return_intervals": (guests.destination_return_intervals, guests.RETURN_INTERVALS_SQL),
     "recommend_destinations": (guests.recommend_destinations, guests.RECOMMEND_DESTINATIONS_SQL),
     "learn_opinion_lexicon": (lexicon.learn_opinion_lexicon, lexicon.LEARN_OPINION_LEXICON_SQL),
+    "revenue_restatements": (history.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
+    "complete_daily_weather": (weather.complete_daily_weather, weather.COMPLETE_DAILY_WEATHER_SQL),
+    "pickup_forecast": (forecast.pickup_forecast, forecast.PICKUP_FORECAST_SQL),
     "weather_demand_correlation": (
         enrichment.weather_demand_correlation, enrichment.WEATHER_DEMAND_CORRELATION_SQL,
     ),

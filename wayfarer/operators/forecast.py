@@ -20,6 +20,7 @@ stably across partitions); only per-series coefficients are ever joined.
 
 from __future__ import annotations
 
+import datetime as dt
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,26 @@ def future_months(monthly: DataFrame, horizon: int = 6, key: str = "destination"
     )
 
 
+def pickup(clean: DataFrame, as_of: dt.date | str, horizon: int = 6, years: int = 3, key: str = "destination") -> DataFrame:
+    """Final bookings of the ``horizon`` months from that of ``as_of`` on: those made before ``as_of`` (``on_hand``)
+    and the mean of what the same months of the last ``years`` years still gained from that day of their year on.
+
+    Bookings are counted per key and month first. Those without either date, or made later, don't count.
+    """
+    day = F.lit(as_of).cast("date")
+    made = clean.where(F.col("travel_date").isNotNull() & (F.col("booking_date") < day))
+    gains = {y: F.count_if(F.col("booking_date") >= F.add_months(day, -12 * y)).alias(f"gain_{y}") for y in range(1, years + 1)}
+    counts = made.groupBy(key, month_start("travel_date").alias("month")).agg(F.count("*").alias("n"), *gains.values())
+    # A month counts as it is for itself, and by its gain for the same month of later years.
+    uses = F.array(F.struct(F.col("month").alias("ds"), F.col("n").alias("on_hand"), F.lit(0).cast("bigint").alias("gained")),
+                   *[F.struct(F.add_months("month", 12 * y).alias("ds"), F.lit(0).cast("bigint").alias("on_hand"), F.col(f"gain_{y}").alias("gained")) for y in gains])
+    sums = counts.select(key, F.inline(uses)).groupBy(key, "ds").agg(F.sum("on_hand").alias("on_hand"), F.sum("gained").alias("gained"))
+    ahead = F.explode(F.transform(F.sequence(F.lit(0), F.lit(horizon - 1)), lambda h: F.add_months(month_start(day), h)))
+    months = counts.select(key).distinct().select(key, ahead.alias("ds"))
+    on_hand, more = F.coalesce("on_hand", F.lit(0)), F.coalesce("gained", F.lit(0)) / F.lit(years)
+    return months.join(sums, [key, "ds"], "left").select(key, "ds", on_hand.alias("on_hand"), more.alias("pickup"), (on_hand + more).alias("yhat"))
+
+
 def z_value(level: float) -> float:
     """Two-sided standard normal quantile for an interval of ``level``, to six
     decimals (1.281552 for 80%)."""

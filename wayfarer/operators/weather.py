@@ -3,7 +3,7 @@ attaching arrival-day weather to bookings."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.dates import parse_iso_date
@@ -117,6 +117,41 @@ def newest_per_day(daily: DataFrame) -> DataFrame:
     return first_per_key(rows, ["destination", "date"], [latest_first("fetched_at"), -F.col("response_id")])
 
 
+def complete_days(delivered: DataFrame, captured: DataFrame) -> DataFrame:
+    """Every day from each destination's first to its last in either table, without missing values.
+
+    Each measure is the delivered value, or else the captured one, or else an estimate on the straight line
+    between the nearest known days around it (outside them, the nearest known value). NULL and NaN are
+    missing; ``n_estimated`` counts the estimates. A measure never observed at a destination stays NULL.
+    Both tables hold one row per destination and day; undated rows are ignored.
+    """
+
+    def known(rows: DataFrame, suffix: str) -> DataFrame:
+        values = [F.when(~F.isnan(m), F.col(m)).alias(m + suffix) for m in MEASURES]
+        return rows.where("date is not null").select("destination", "date", *values)
+
+    both = known(delivered, "_d").join(known(captured, "_c"), ["destination", "date"], "full")
+    both = both.select("destination", "date", *[F.coalesce(m + "_d", m + "_c").alias(m) for m in MEASURES])
+    spans = both.groupBy("destination").agg(F.sequence(F.min("date"), F.max("date")).alias("days"))
+    every = spans.select("destination", F.explode("days").alias("date")).join(both, ["destination", "date"], "left")
+
+    in_time = Window.partitionBy("destination").orderBy("date")
+    until, after = in_time.rowsBetween(Window.unboundedPreceding, 0), in_time.rowsBetween(0, Window.unboundedFollowing)
+    points = {m: F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("value"))) for m in MEASURES}
+    around = {f"_{m}_before": F.last(p, ignorenulls=True).over(until) for m, p in points.items()}
+    around |= {f"_{m}_after": F.first(p, ignorenulls=True).over(after) for m, p in points.items()}
+
+    def filled(m: str) -> Column:
+        before, later = F.col(f"_{m}_before"), F.col(f"_{m}_after")
+        share = F.datediff("date", before["date"]) / F.datediff(later["date"], before["date"])
+        line = before["value"] + (later["value"] - before["value"]) * share
+        between = before.isNotNull() & later.isNotNull()
+        return F.when(F.col(m).isNotNull(), F.col(m)).when(between, line).otherwise(F.coalesce(before["value"], later["value"])).alias(m)
+
+    estimated = [(F.col(m).isNull() & F.coalesce(f"_{m}_before", f"_{m}_after").isNotNull()).cast("int") for m in MEASURES]
+    return every.withColumns(around).select("destination", "date", *[filled(m) for m in MEASURES], sum(estimated, F.lit(0)).alias("n_estimated"))
+
+
 def weather_rows_as_text(daily: DataFrame) -> DataFrame:
     """Flattened capture rows in the delivered row layout (date as ISO text)."""
     return daily.select(

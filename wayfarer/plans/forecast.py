@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wayfarer.operators import additive
 from wayfarer.operators import forecast as ops
 from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, curated_reservations
-from wayfarer.sources.files import sink_csv
+from wayfarer.sources.files import ensure_checkpoint_folder, sink_csv
 
 HORIZON = 6
 MIN_MONTHS = 6
+AS_OF = "2026-02-01"
 
 
 def monthly_demand(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
@@ -62,6 +64,39 @@ def forecast_backtest_additive(spark: SparkSession, root: str, horizon: int = HO
     return additive.backtest_additive(monthly_demand(spark, root), horizon)
 
 
+def better_forecast(monthly: DataFrame, horizon: int = HORIZON, level: float = 0.8) -> DataFrame:
+    """Each series' forecast by the model that erred less on its last ``horizon`` months, with both mean errors.
+
+    Series too short for that comparison, and ties, take the seasonal trend.
+    """
+    models = {"seasonal": (ops.forecast_seasonal_trend, ops.backtest_seasonal_trend), "additive": (additive.forecast_additive, additive.backtest_additive)}
+    choice = monthly.select("destination").distinct()
+    for name, (_, backtest) in models.items():
+        choice = choice.join(backtest(monthly, horizon).groupBy("destination").agg(F.avg(F.abs("error")).alias(f"mae_{name}")), "destination", "left")
+    choice = choice.withColumn("model", F.when(F.col("mae_additive") < F.col("mae_seasonal"), "additive").otherwise("seasonal"))
+    made = [forecast(monthly, horizon, level).withColumn("model", F.lit(name)) for name, (forecast, _) in models.items()]
+    return made[0].unionByName(made[1]).join(choice, ["destination", "model"]).select(
+        "destination", "ds", "model", "yhat", "yhat_lower", "yhat_upper", "mae_seasonal", "mae_additive"
+    )
+
+
+def best_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Six future months per destination from whichever model predicted its last six months better."""
+    ensure_checkpoint_folder(spark)
+    # Four fits and the choice read the monthly counts; the bookings are cleaned and counted once.
+    return better_forecast(eligible_series(spark, root).checkpoint())
+
+
+def run_best_demand_forecast(spark: SparkSession, root: str, out_path: str) -> None:
+    """Write the better forecast of each destination as one UTF-8 CSV file with a header."""
+    write_forecast_csv(best_demand_forecast(spark, root), out_path)
+
+
+def pickup_forecast(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Final bookings of the next six months: those on hand and what earlier years still gained."""
+    return ops.pickup(curated_reservations(spark, root), as_of)
+
+
 def write_forecast_csv(forecast: DataFrame, path: str) -> None:
     """Write a forecast as one UTF-8 CSV file with a header. A forecast has
     six rows per destination, so one writer task is enough."""
@@ -156,3 +191,19 @@ SELECT h.destination, h.ds, h.y,
 FROM held_out h JOIN fit f USING (destination)
 JOIN grp g ON g.destination = h.destination AND g.m = CASE WHEN f.seasonal THEN month(h.ds) ELSE 0 END
 """
+
+PICKUP_FORECAST_SQL = "WITH " + CLEAN_RESERVATIONS_CTE + """
+, made AS (SELECT * FROM clean WHERE travel_date IS NOT NULL AND booking_date < DATE '2026-02-01'),
+wanted AS (
+  SELECT destination, (DATE '2026-02-01' + to_months(h))::DATE AS ds
+  FROM (SELECT DISTINCT destination FROM made), (SELECT unnest(range(0, 6))::INTEGER AS h)
+), counted AS (
+  SELECT w.destination, w.ds,
+    (SELECT count(*) FROM made m WHERE m.destination = w.destination AND date_trunc('month', m.travel_date) = w.ds) AS on_hand,
+    (SELECT count(*) FROM made m, (SELECT unnest([1, 2, 3]) AS y)
+     WHERE m.destination = w.destination AND date_trunc('month', m.travel_date) = w.ds - to_years(y)
+       AND m.booking_date >= DATE '2026-02-01' - to_years(y)) AS gained
+  FROM wanted w
+)
+SELECT destination, ds, on_hand, gained / 3.0 AS pickup, on_hand + gained / 3.0 AS yhat FROM counted
+"""

@@ -95,6 +95,19 @@ def combined_weather(spark: SparkSession, root: str) -> DataFrame:
     return ops.clean_weather(delivered.unionByName(captured))
 
 
+def complete_daily_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather of every listed destination without gaps, from deliveries, captures and estimates."""
+    listed = read_table(spark, root, "destinations").select(F.col("name").alias("destination"))
+    delivered, captured = (rows.join(listed, "destination", "left_semi") for rows in (clean_weather(spark, root), upsert_weather_responses(spark, root)))
+    return ops.complete_days(delivered, captured)
+
+
+def run_complete_daily_weather(spark: SparkSession, root: str, out_path: str) -> int:
+    """Write the complete weather table (replacing it); return its row count."""
+    sink_parquet(complete_daily_weather(spark, root), out_path)
+    return spark.read.parquet(out_path).count()
+
+
 def weather_coverage_by_destination(spark: SparkSession, root: str) -> DataFrame:
     """Per destination and year: days between the destination's first and
     last weather day, and how many of them have a clean observation from
@@ -352,3 +365,43 @@ SELECT e.destination, e.year, e.expected_days, coalesce(c.delivered_days, 0) AS
 FROM expected e LEFT JOIN covered c USING (destination, year)
 """
 )
+
+COMPLETE_DAILY_WEATHER_SQL = (
+    "WITH "
+    + PARSED_CAPTURES_CTE
+    + ", "
+    + CLEAN_WEATHER_CTE
+    + """, captured AS (
+  SELECT * FROM flattened WHERE destination IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY destination, date ORDER BY fetched_at DESC, response_id DESC) = 1
+), long AS (
+  SELECT destination, date, measure, 1 AS source, value FROM clean_weather
+  UNPIVOT INCLUDE NULLS (value FOR measure IN (temp_max, temp_min, precipitation)) WHERE date IS NOT NULL
+  UNION ALL
+  SELECT destination, date, measure, 2, value FROM (SELECT destination, date, temp_max, temp_min, precipitation FROM captured)
+  UNPIVOT INCLUDE NULLS (value FOR measure IN (temp_max, temp_min, precipitation))
+), listed AS (
+  SELECT * FROM long WHERE destination IN (SELECT name FROM destinations)
+), known AS (
+  SELECT destination, measure, date, arg_min(value, source) AS value FROM listed
+  WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL
+), days AS (
+  SELECT destination, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM listed GROUP BY destination
+), wanted AS (
+  SELECT * FROM days, (SELECT unnest(['temp_max', 'temp_min', 'precipitation']) AS measure)
+), near AS (
+  SELECT w.*, b.date AS d0, b.value AS v0, a.date AS d1, a.value AS v1
+  FROM wanted w
+  ASOF LEFT JOIN known b ON b.destination = w.destination AND b.measure = w.measure AND w.date >= b.date
+  ASOF LEFT JOIN known a ON a.destination = w.destination AND a.measure = w.measure AND w.date <= a.date
+), filled AS (
+  SELECT *, CASE WHEN d0 = date THEN v0 WHEN d0 IS NULL THEN v1 WHEN d1 IS NULL THEN v0
+                 ELSE v0 + (v1 - v0) * (date - d0) / (d1 - d0) END AS value,
+         d0 IS DISTINCT FROM date AND coalesce(d0, d1) IS NOT NULL AS estimated
+  FROM near
+)
+SELECT destination, date, max(value) FILTER (measure = 'temp_max'), max(value) FILTER (measure = 'temp_min'),
+       max(value) FILTER (measure = 'precipitation'), count_if(estimated)::INTEGER
+FROM filled GROUP BY ALL
+"""
+)

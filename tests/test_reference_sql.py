@@ -6,7 +6,7 @@ import pytest
 from tests.compare import duck, rows_equal
 from tests.conftest import data_root
 from wayfarer.plans import (
-    bookings, enrichment, forecast, guests, history, lexicon, reports, reviews, segments, stays, weather,
+    bookings, enrichment, forecast, guests, history, lexicon, repairs, reports, reviews, segments, stays, weather,
 )
 from wayfarer.streaming import reservations as stream
 from wayfarer.streaming import weather as stream_weather
@@ -76,6 +76,7 @@ CASES = {
     "destination_return_intervals": (guests.destination_return_intervals, guests.RETURN_INTERVALS_SQL),
     "recommend_destinations": (guests.recommend_destinations, guests.RECOMMEND_DESTINATIONS_SQL),
     "learn_opinion_lexicon": (lexicon.learn_opinion_lexicon, lexicon.LEARN_OPINION_LEXICON_SQL),
+    "repair_reservations": (repairs.repair_reservations, repairs.REPAIR_RESERVATIONS_SQL),
     "revenue_restatements": (history.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
     "complete_daily_weather": (weather.complete_daily_weather, weather.COMPLETE_DAILY_WEATHER_SQL),
     "pickup_forecast": (forecast.pickup_forecast, forecast.PICKUP_FORECAST_SQL),

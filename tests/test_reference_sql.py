@@ -6,7 +6,7 @@ import pytest
 from tests.compare import duck, rows_equal
 from tests.conftest import data_root
 from wayfarer.plans import (
-    bookings, enrichment, forecast, guests, history, lexicon, partners, repairs, reports, reviews, segments, stays, weather,
+    bookings, enrichment, forecast, guests, history, lexicon, parameters, partners, repairs, reports, reviews, segments, stays, weather,
 )
 from wayfarer.streaming import reservations as stream
 from wayfarer.streaming import weather as stream_weather
@@ -77,6 +77,7 @@ CASES = {
     "recommend_destinations": (guests.recommend_destinations, guests.RECOMMEND_DESTINATIONS_SQL),
     "learn_opinion_lexicon": (lexicon.learn_opinion_lexicon, lexicon.LEARN_OPINION_LEXICON_SQL),
     "anonymous_bookings_export": (partners.anonymous_bookings_export, partners.ANONYMOUS_BOOKINGS_SQL),
+    "fit_generator_parameters": (parameters.fit_generator_parameters, parameters.GENERATOR_PARAMETERS_SQL),
     "repair_reservations": (repairs.repair_reservations, repairs.REPAIR_RESERVATIONS_SQL),
     "revenue_restatements": (history.revenue_restatements, history.REVENUE_RESTATEMENTS_SQL),
     "complete_daily_weather": (weather.complete_daily_weather, weather.COMPLETE_DAILY_WEATHER_SQL),

@@ -61,6 +61,15 @@ def test_repeated_passages(docs, monkeypatch, most):
     assert passages.without_passages(docs).columns == docs.columns
 
 
+def test_near_pairs_find_differences_in_either_half(spark):
+    base = 0x1234_5678_9ABC_DEF0
+    flips = [0, 1 << 5, 1 << 31 | 1 << 32, 1 << 2 | 1 << 40 | 1 << 62, 0b111 << 8, 0b1111 << 20, 0b11 << 3 | 0b11 << 50]
+    marks = [base ^ f for f in flips]
+    found = simhash.near_pairs(spark.createDataFrame([(m,) for m in marks], "fingerprint long")).collect()
+    want = {(a, b) for a in marks for b in marks if a < b and (a ^ b).bit_count() <= 3}
+    assert sorted((r.a, r.b) for r in found) == sorted(want)
+
+
 def test_near_duplicates_link_all_close_fingerprints(docs):
     got = simhash.near_duplicates(docs).collect()
     marks = {r.row.doc_id: r.fingerprint for r in got}

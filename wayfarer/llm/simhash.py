@@ -75,8 +75,11 @@ def near_pairs(marks: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGME
     def part(s: int) -> Column:
         return F.shiftrightunsigned("fingerprint", edges[s]).bitwiseAND(F.lit((1 << (edges[s + 1] - edges[s])) - 1).cast("long"))
 
+    def labelled(s: int, values: Column) -> Column:
+        return F.transform(values, lambda x: F.struct(F.lit(s).alias("s"), x.alias("v")))
+
     def keyed(values: list[Column]) -> Column:
-        return F.explode(F.flatten(F.array(*[F.transform(v, lambda x, s=s: F.struct(F.lit(s).alias("s"), x.alias("v"))) for s, v in enumerate(values)])))
+        return F.explode(F.flatten(F.array(*[labelled(s, v) for s, v in enumerate(values)])))
 
     table = marks.select(F.col("fingerprint").alias("a"), keyed([F.array(part(s)) for s in range(segments)]).alias("key"))
     asked = marks.select(

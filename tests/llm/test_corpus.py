@@ -70,6 +70,12 @@ def test_near_pairs_find_differences_in_either_half(spark):
     assert sorted((r.a, r.b) for r in found) == sorted(want)
 
 
+def test_near_pairs_never_broadcast_lookup_values(spark):
+    pairs = simhash.near_pairs(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_link_all_close_fingerprints(docs):
     got = simhash.near_duplicates(docs).collect()
     marks = {r.row.doc_id: r.fingerprint for r in got}

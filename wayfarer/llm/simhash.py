@@ -87,7 +87,8 @@ def near_pairs(marks: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGME
         keyed([_near(part(s), edges[s + 1] - edges[s], max_bits // segments) for s in range(segments)]).alias("key"),
     )
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return table.join(asked, (table.key == asked.key) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    # Spark sizes both sides by the fingerprints alone and would broadcast the many lookup values.
+    return table.join(asked.hint("merge"), (table.key == asked.key) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:

@@ -215,3 +215,11 @@ def test_kmeans_refuses_fewer_distinct_points_than_k(spark):
     z = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 2.0)], "client_id string, x double")
     with pytest.raises(ValueError):
         segments.fit_kmeans(z, 3, 42, ["x"])
+
+
+def test_kmeans_is_left_to_keep_its_own_vectors(spark, monkeypatch):
+    kept, fit = [], segments.KMeans.fit
+    monkeypatch.setattr(segments.KMeans, "fit", lambda self, points: kept.append(points.storageLevel.useMemory) or fit(self, points))
+    z = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 9.0)], "client_id string, x double").persist()
+    assert sorted(c[0] for c in segments.fit_kmeans(z, 2, 42, ["x"])) == [1.5, 9.0]
+    assert kept == [False]

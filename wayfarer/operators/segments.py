@@ -138,11 +138,8 @@ def _first_fit(z: DataFrame, k: int, seed: int, cols) -> list[list[float]]:
     """Centres that Spark ML's k-means finds over all clients. Rows are dealt and sorted by client, so
     the outcome doesn't depend on how ``z`` was partitioned."""
     dealt = z.repartition(FIT_PARTITIONS, "client_id").sortWithinPartitions("client_id", *cols)
-    points = assemble_features(dealt, cols).select("features").persist()
-    try:
-        fitted = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(points)
-    finally:
-        points.unpersist()
+    # Not persisted here: KMeans then keeps the decoded vectors itself, and its steps needn't decode them anew.
+    fitted = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9).fit(assemble_features(dealt, cols).select("features"))
     return sorted(c.tolist() for c in fitted.clusterCenters())
 
 

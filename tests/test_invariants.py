@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.compare import duck
 from tests.conftest import data_root
 from wayfarer.operators import segments as seg_ops
+from wayfarer.operators.bookings import RAW_COLUMNS
 from wayfarer.operators.sentiment import DEFAULT_LEXICON, TOKEN_PATTERN
-from wayfarer.plans import forecast, reports, reviews, segments
+from wayfarer.plans import bookings, forecast, reports, reviews, segments
 from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE
 
 ROOT = "sf0.01"
@@ -149,3 +150,15 @@ def test_segments_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_destination_mix_cleans_bookings_once(spark, tmp_path, monkeypatch):
+    dates = ("2024-01-01", "2024-02-01")
+    rows = [(f"r{i}", f"c{i % 6}", "abc"[i % 3], *dates, 1 + i % 6, 2, 10.0 * (i % 6 + 1), 5.0 + i % 6, "FR", 30, None) for i in range(12)]
+    types = ["string"] * 5 + ["int", "int", "double", "double", "string", "int", "timestamp"]
+    schema = ", ".join(f"{c} {kind}" for c, kind in zip(RAW_COLUMNS, types))
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/reservations_raw.parquet")
+    cleaned, clean = [], bookings.clean_reservations
+    monkeypatch.setattr(bookings, "clean_reservations", lambda *given: cleaned.append(given) or clean(*given))
+    mix = segments.segment_destination_mix(spark, str(tmp_path)).collect()
+    assert len(cleaned) == 1 and sum(r["count"] for r in mix) == 12

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.operators import segments as ops
 from wayfarer.plans.bookings import CLEAN_RESERVATIONS_CTE, curated_reservations
-from wayfarer.sources.files import ensure_checkpoint_folder, sink_parquet
+from wayfarer.sources.files import ensure_checkpoint_folder, new_work_path, sink_parquet
 
 # Segment centres used by ``assign_segments`` when none are given: the
 # average client, and clients one standard deviation away in spend, in
@@ -19,6 +19,9 @@ DEFAULT_CENTRES = [
     [0.0, 0.0, 0.0, 1.0, 0.0],
 ]
 
+# The booking columns that profiles average.
+MEASURES = ["total_price", "duration_nights", "lead_time_days", "n_travelers"]
+
 SEGMENT_COLUMNS = [
     "client_id", "nb_reservations", "avg_spend", "avg_duration", "avg_lead_time", "avg_travelers", "segment",
 ]
@@ -34,11 +37,15 @@ def standardize_client_features(spark: SparkSession, root: str) -> DataFrame:
     return ops.standardize_features(_materialized_profiles(spark, root))
 
 
-def _materialized_profiles(spark: SparkSession, root: str) -> DataFrame:
+def _materialized(profiles: DataFrame) -> DataFrame:
     """Profiles written to the shared checkpoint folder (lineage cut) and
     cached, since the fit reads them once per iteration."""
-    ensure_checkpoint_folder(spark)
-    return client_profile(spark, root).checkpoint().persist()
+    ensure_checkpoint_folder(profiles.sparkSession)
+    return profiles.checkpoint().persist()
+
+
+def _materialized_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return _materialized(client_profile(spark, root))
 
 
 def segment_clients(profiles: DataFrame, k: int = 4, seed: int = 42) -> tuple[DataFrame, list[list[float]]]:
@@ -82,8 +89,7 @@ def run_client_segments(spark: SparkSession, reservations_path: str, out_path: s
     """Segment clients of a curated reservations table, write the segments
     (replacing them), and report sizes and mean profiles from the written
     table."""
-    ensure_checkpoint_folder(spark)
-    profiles = ops.client_profile(spark.read.parquet(reservations_path)).checkpoint().persist()
+    profiles = _materialized(ops.client_profile(spark.read.parquet(reservations_path)))
     segmented, centres = segment_clients(profiles, k, seed)
     sink_parquet(segmented, out_path)
     profiles.unpersist()
@@ -105,12 +111,15 @@ def segment_destination_mix(spark: SparkSession, root: str) -> DataFrame:
     """Clean bookings per segment and destination, with the segment's share.
 
     Bookings are counted per (client, destination) before joining the
-    segments, so the bulk client's bookings are a few rows at the join.
+    segments, so the bulk client's bookings are a few rows at the join. They
+    are cleaned once: profiles and counts read the same written rows.
     """
-    clean = curated_reservations(spark, root)
+    path = new_work_path(spark, "segment-bookings")
+    sink_parquet(curated_reservations(spark, root).select("client_id", "destination", *MEASURES), path)
+    clean = spark.read.parquet(path)
     per_pair = clean.groupBy("client_id", "destination").agg(F.count(F.lit(1)).alias("_n"))
-    segmented = client_segments(spark, root).select("client_id", "segment")
-    joined = per_pair.join(segmented, "client_id", "left")
+    segmented, _ = segment_clients(_materialized(ops.client_profile(clean)))
+    joined = per_pair.join(segmented.select("client_id", "segment"), "client_id", "left")
     counts = joined.groupBy("segment", "destination").agg(F.sum("_n").alias("count"))
     total = F.sum("count").over(Window.partitionBy("segment"))
     return counts.select(

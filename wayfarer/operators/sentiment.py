@@ -70,25 +70,14 @@ def _int_map(d: dict[str, float]) -> Column:
     return F.create_map(*items)
 
 
-def _lexicon_columns(lexicon: Lexicon) -> tuple[Column, Column, Column]:
+def _contributions(tokens: Column, lexicon: Lexicon) -> Column:
+    """What each opinion word among a text's tokens adds, in units of half a squared millionth."""
     weights = _int_map(lexicon.words)
     factors = _int_map(lexicon.intensifiers)
     if lexicon.negators:
         negators = F.array(*[F.lit(w.lower()) for w in lexicon.negators])
     else:
         negators = F.array().cast("array<string>")
-    return weights, factors, negators
-
-
-def polarity(text, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
-    """Polarity in [-1, 1] of a text column; NULL text scores 0.0."""
-    text = F.col(text) if isinstance(text, str) else text
-    weights, factors, negators = _lexicon_columns(lexicon)
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    return _polarity_of_tokens(tokens, weights, factors, negators)
-
-
-def _polarity_of_tokens(tokens: Column, weights: Column, factors: Column, negators: Column) -> Column:
     # Each token is paired with the one and two before it by zipping shifted
     # copies of the array, so the lambda never indexes into the array.
     n = F.size(tokens)
@@ -104,11 +93,22 @@ def _polarity_of_tokens(tokens: Column, weights: Column, factors: Column, negato
         negated = F.coalesce(F.array_contains(negators, x["p1"]), F.lit(False)) | (
             f.isNotNull() & F.coalesce(F.array_contains(negators, x["p2"]), F.lit(False))
         )
-        # Units of half a squared millionth: a plain contribution is doubled, a negated one is
-        # multiplied by -1 (that is -0.5 of the doubled value).
-        return F.when(w.isNotNull(), F.when(negated, -scaled).otherwise(scaled * 2).cast("long"))
+        # A plain contribution is doubled, a negated one is multiplied by -1 (that is -0.5 of the doubled value).
+        return F.when(negated, -scaled).otherwise(scaled * 2).cast("long")
+
+    # Looking a token up in a map compares it with every key, so only opinion words, found by hash, get that far.
+    opinions = F.filter(triples, lambda x: x["t"].isin([w.lower() for w in lexicon.words]))
+    return F.transform(opinions, contribution)
 
-    contribs = F.filter(F.transform(F.filter(triples, lambda x: x["t"].isNotNull()), contribution), lambda c: c.isNotNull())
+
+def polarity(text, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
+    """Polarity in [-1, 1] of a text column; NULL text scores 0.0."""
+    text = F.col(text) if isinstance(text, str) else text
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return _mean_contribution(_contributions(tokens, lexicon))
+
+
+def _mean_contribution(contribs: Column) -> Column:
     total = F.aggregate(contribs, F.lit(0).cast("long"), lambda acc, c: acc + c)
     count = F.size(contribs)
     return F.when(count > 0, total.cast("double") / (F.lit(2.0 * UNIT * UNIT) * count)).otherwise(F.lit(0.0))
@@ -124,14 +124,13 @@ def sentiment_label(p, band: float = NEUTRAL_BAND) -> Column:
 def score_reviews(reviews, lexicon: Lexicon = DEFAULT_LEXICON, text: str = "review_text"):
     """Add ``polarity`` and ``sentiment`` to a reviews DataFrame.
 
-    Tokens are extracted once into a column, then scored, so the regular
-    expression runs once per text.
+    Tokens and their contributions become columns first, so each is computed
+    once per text.
     """
     tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
-    scored = reviews.withColumn("_tokens", tokens).withColumn(
-        "polarity", _polarity_of_tokens(F.col("_tokens"), *_lexicon_columns(lexicon))
-    )
-    return scored.drop("_tokens").withColumn("sentiment", sentiment_label("polarity"))
+    given = reviews.withColumn("_tokens", tokens).withColumn("_given", _contributions(F.col("_tokens"), lexicon))
+    scored = given.withColumn("polarity", _mean_contribution(F.col("_given")))
+    return scored.drop("_tokens", "_given").withColumn("sentiment", sentiment_label("polarity"))
 
 
 # -- lexicons held as tables ---------------------------------------------------

@@ -1,4 +1,4 @@
-"""The daily refresh: two independent chains of curated tables.
+"""The daily refresh: two independent chains of curated tables, run at the same time.
 
 * bookings: clean reservations, then segment clients;
 * reviews: clean reviews, then score sentiment.
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.plans.bookings import run_clean_reservations
 from wayfarer.plans.reviews import run_clean_reviews, run_reviews_sentiment
 from wayfarer.plans.segments import run_client_segments
+from wayfarer.plans.steps import run_together
 from wayfarer.sources.files import new_work_path
 
 TABLES = ["reservations", "client_segments", "reviews", "reviews_sentiment"]
@@ -41,14 +42,7 @@ def run_daily_refresh(
         run_clean_reviews(spark, root, paths["reviews"], at)
         run_reviews_sentiment(spark, paths["reviews"], paths["reviews_sentiment"])
 
-    failures = []
-    for chain in (bookings, reviews):  # neither chain stops the other
-        try:
-            chain()
-        except Exception as failure:
-            failures.append(failure)
-    if failures:
-        raise ExceptionGroup("the daily refresh failed in part", failures)
+    run_together(spark, "the daily refresh failed in part", bookings, reviews)
 
     return {name: spark.read.parquet(path).count() for name, path in paths.items()}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wayfarer.llm import chat, classifier, language_model, mixing, neighbours, packing, passages, quality, simhash, toxicity
-from wayfarer.llm.suffixes import suffix_array
+from wayfarer.llm.suffixes import suffix_array, suffix_ranks
 
 DOCS = "doc_id long, text string, source string, row string, mark string, n_words string"
 
@@ -43,6 +43,15 @@ def test_suffix_array_orders_all_suffixes():
         assert suffix_array(text).tolist() == sorted(range(size + 1), key=lambda i: text[i:].tolist())
 
 
+def test_suffix_ranks_compare_only_the_first_letters():
+    rng = np.random.default_rng(1)
+    for size, letters in [(1, 2), (40, 2), (60, 3), (300, 2), (300, 60)]:
+        text = np.append(np.tile(rng.integers(1, letters, size), 2), 0)
+        for depth in (1, 7, 64, 200):
+            starts = [text[i : i + depth].tolist() for i in range(len(text))]
+            assert suffix_ranks(text, depth).tolist() == [sum(a < b for a in starts) for b in starts]
+
+
 @pytest.mark.parametrize("most", [1000, 3, 1])
 def test_repeated_passages(docs, monkeypatch, most):
     monkeypatch.setattr(passages, "MOST_REGIONS", most)  # 1: every group is split to single strings

@@ -4,9 +4,9 @@ Equal strings have to meet in one suffix array, whichever documents they are in.
 bytes is filed under an anchor, the piece of it with the smallest hash, which depends on the string
 alone. The strings of one anchor that follow each other in a text make a region. Anchors met only once
 are settled, and so are those whose regions are all alike. What is left are regions that partly agree:
-shards of them are sorted by induced sorting, and a string is repeated if its suffix shares 200 bytes
-with a neighbour. An anchor with too many different regions for a shard, such as a piece of a line that
-many documents share, is first split by what stands before and after it.
+the suffixes of a shard of them are sorted by their first 200 bytes, and a string is repeated if
+another suffix has its rank. An anchor with too many different regions for a shard, such as a piece of
+a line that many documents share, is first split by what stands before and after it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm.suffixes import longest_shared, suffix_array
+from wayfarer.llm.suffixes import suffix_ranks
 from wayfarer.llm.text import keep
 from wayfarer.sources.tables import read_table
 
@@ -100,16 +100,17 @@ def _region_rows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
-    """Starts, counted within each region, of the strings that a shard's suffix array finds twice. ``skip``
+    """Starts, counted within each region, of the strings that a shard's sorted suffixes hold twice. ``skip``
     starts of the region come before the shard's bytes of it. Starts in a row are one hit: the first of them
     in the upper 32 bits, their number in the lower ones."""
     pieces = [np.append(np.frombuffer(b, np.uint8).astype(np.int64) + 2, 1) for b in shard["bytes"]]
     text = np.append(np.concatenate(pieces), 0)
-    shared = longest_shared(np.where(text == 1, 0, text), suffix_array(text), 4 * LENGTH)
+    ranks = suffix_ranks(text, LENGTH)
+    repeated = np.bincount(ranks)[ranks] > 1
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
     hits = []
     for begin, piece, skip in zip(begins, pieces, shard["skip"]):
-        hit = np.flatnonzero(shared[begin : begin + len(piece) - LENGTH] >= LENGTH)
+        hit = np.flatnonzero(repeated[begin : begin + len(piece) - LENGTH])
         new = np.flatnonzero(np.diff(hit, prepend=-2) > 1)
         hits.append((hit[new] + skip) << 32 | np.diff(np.append(new, len(hit))))
     return pd.DataFrame({"anchor": shard["anchor"], "content": shard["content"], "hits": hits})

@@ -1,146 +1,54 @@
-"""Suffix arrays by induced sorting, and common prefixes of neighbours, on NumPy arrays."""
+"""Suffix arrays by ranking ever longer prefixes, on NumPy arrays."""
 
 from __future__ import annotations
 
 import numpy as np
 
 
-def _ascending(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next one; the last counts as smaller."""
-    step = np.append(np.sign(np.diff(text.astype(np.int64))), 1)
-    at = np.where(step != 0, np.arange(len(text)), len(text) - 1)
-    return step[np.minimum.accumulate(at[::-1])[::-1]] > 0
+def _packed(columns: list[np.ndarray], bits: int) -> np.ndarray:
+    """Numbers of ``bits`` bits side by side in one, the first of them highest."""
+    key = columns[0].copy()
+    for column in columns[1:]:
+        key <<= bits
+        key |= column
+    return key
 
 
-def _append(order: np.ndarray, ends: np.ndarray, suffixes: np.ndarray, keys: np.ndarray, step: int) -> None:
-    """Put suffixes at the open ends of their buckets, in the order given."""
-    sort = np.argsort(keys, kind="stable")
-    keys, suffixes = keys[sort], suffixes[sort]
-    first = np.flatnonzero(np.diff(keys, prepend=-1))
-    sizes = np.diff(np.append(first, len(keys)))
-    order[ends[keys] + step * (np.arange(len(keys)) - np.repeat(first, sizes))] = suffixes
-    ends[keys[first]] += step * sizes
+def suffix_ranks(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """How many suffixes are smaller than each one, judged by their first ``depth`` letters (None: by all).
 
-
-def _induce_by_bucket(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sort all suffixes from the sorted ``seeds``, one letter's bucket at a time."""
-    stops = np.cumsum(counts)
-    starts = stops - counts
-    order = np.full(len(text), -1, dtype=np.int64)
-    tails = stops - 1
-    _append(order, tails, seeds[::-1], text[seeds[::-1]].astype(np.int64), -1)
-    for up, step in ((False, 1), (True, -1)):
-        seeded = stops - 1 - tails if not up else None
-        ends = starts.copy() if not up else stops - 1
-        letters = np.flatnonzero(counts)
-        for c in letters if not up else letters[::-1]:
-            done = int(starts[c] if not up else stops[c] - 1)
-            fixed = order[stops[c] - seeded[c] : stops[c]].copy() if not up else None
-            while done != ends[c]:  # runs of one letter feed their own bucket
-                block = order[done : ends[c]] if not up else order[done : ends[c] : -1]
-                done = int(ends[c])
-                before = block[block > 0] - 1
-                before = before[rising[before] == up]
-                _append(order, ends, before, text[before].astype(np.int64), step)
-            rest = fixed if not up else order[starts[c] : done + 1][::-1]
-            before = rest[rest > 0] - 1
-            before = before[rising[before] == up]
-            _append(order, ends, before, text[before].astype(np.int64), step)
-    return order
-
-
-def _induce_by_step(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The same one suffix at a time, for texts with more letters than buckets are worth."""
-    stops = np.cumsum(counts)
-    letters, up = text.tolist(), rising.tolist()
-    order, tails = [-1] * len(letters), stops.tolist()
-    for i in seeds[::-1].tolist():
-        tails[letters[i]] -= 1
-        order[tails[letters[i]]] = i
-    heads = (stops - counts).tolist()
-    for place in range(len(order)):
-        i = order[place] - 1
-        if i >= 0 and not up[i]:
-            order[heads[letters[i]]] = i
-            heads[letters[i]] += 1
-    tails = stops.tolist()
-    for place in range(len(order) - 1, -1, -1):
-        i = order[place] - 1
-        if i >= 0 and up[i]:
-            tails[letters[i]] -= 1
-            order[tails[letters[i]]] = i
-    return np.array(order, dtype=np.int64)
-
-
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in their order. ``text`` holds integers from 0 and ends with its only 0.
-
-    Suffixes smaller than both neighbours cut the text into substrings. These are sorted by induction
-    and named; if names repeat, the string of names is sorted in the same way. From the order of those
-    suffixes, all others follow in two linear passes.
+    Suffixes that agree in these letters have equal ranks. ``text`` holds integers from 0 and ends with
+    its only 0. The first letters are ranked by one sort. The ranks of a suffix and of those that start
+    where its known letters end then rank longer prefixes, and only suffixes still equal are sorted again.
     """
-    if len(text) == 1:
-        return np.zeros(1, dtype=np.int64)
-    rising, counts = _ascending(text), np.bincount(text)
-    induce = _induce_by_bucket if len(counts) <= 1024 else _induce_by_step
-    lows = np.flatnonzero(rising[1:] & ~rising[:-1]) + 1
-    rough = induce(text, rising, lows, counts)
-    is_low = np.zeros(len(text), dtype=bool)
-    is_low[lows] = True
-    sorted_lows = rough[is_low[rough]]
-    # Compare neighbouring substrings letter by letter, dropping pairs as soon as they differ.
-    length = np.ones(len(text), dtype=np.int64)
-    length[lows[:-1]] = np.diff(lows) + 1
-    left, right = sorted_lows[:-1], sorted_lows[1:]
-    new = length[left] != length[right]
-    pairs, offset = np.flatnonzero(~new), 0
-    while len(pairs):
-        differ = text[left[pairs] + offset] != text[right[pairs] + offset]
-        new[pairs[differ]] = True
-        offset += 1
-        pairs = pairs[~differ]
-        pairs = pairs[length[left[pairs]] > offset]
-    names = np.zeros(len(text), dtype=np.int64)
-    names[sorted_lows] = np.concatenate([[0], np.cumsum(new)])
-    reduced = names[lows]
-    if len(lows) > 1 and not new.all():
-        sorted_lows = lows[suffix_array(reduced)]
-    return induce(text, rising, sorted_lows, counts)
-
+    n = len(text)
+    depth = n if depth is None else min(depth, n)
+    letters = np.cumsum(np.bincount(text) > 0)[text] - 1
+    bits = max(int(letters.max()).bit_length(), 1)
+    known = min(63 // bits, depth)
+    padded = np.append(letters, np.zeros(known, dtype=np.int64))
+    key = _packed([padded[i : i + n] for i in range(known)], bits)
+    ranks, places, equal = np.zeros(n, dtype=np.int64), np.arange(n), np.arange(n)
+    bits = (n - 1).bit_length() or 1
+    while True:
+        # Suffixes that were equal keep their places as a group and are put in order within it.
+        order = np.argsort(key)
+        key, equal = key[order], equal[order]
+        new = np.append(True, key[1:] != key[:-1])
+        first = np.flatnonzero(new)
+        sizes = np.diff(np.append(first, len(key)))
+        ranks[equal] = np.repeat(places[first], sizes)
+        tied = np.repeat(sizes > 1, sizes)
+        places, equal = places[tied], equal[tied]
+        if known >= depth or not len(equal):
+            return ranks
+        longer = min(known * (63 // bits), depth)
+        # The last prefix may overlap the one before it, so that exactly ``longer`` letters count.
+        steps = [*range(0, longer - known, known), longer - known]
+        key = _packed([ranks[np.minimum(equal + step, n - 1)] for step in steps], bits)
+        known = longer
 
-def longest_shared(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each position, the longest prefix its suffix shares with any other, as far as it is known
-    to reach ``limit``.
 
-    Prefixes are computed in text order: where the letters before two neighbours agree, the prefix is
-    the previous one less a letter. Only the other places are compared, and no further than a stretch
-    between two zeros of ``text``, at most ``limit`` letters after them, needs.
-    """
-    n = len(text)
-    best = np.zeros(n, dtype=np.int64)
-    padded = np.concatenate([text.astype(np.int64), np.zeros(8, dtype=np.int64)])
-    words = padded[: n + 4] | padded[1 : n + 5] << 16 | padded[2 : n + 6] << 32 | padded[3 : n + 7] << 48
-    for a, b in ((order[1:], order[:-1]), (order[:-1], order[1:])):
-        other = np.full(n, -1, dtype=np.int64)
-        other[a] = b
-        places = np.arange(n)
-        start = (other <= 0) | (places == 0) | (text[places - 1] == 0)
-        start |= text[places - 1] != text[other - 1]
-        first = np.flatnonzero(start & (other >= 0))
-        known = np.zeros(n, dtype=np.int64)
-        active, offset = first, 0
-        while len(active) and offset < limit:
-            x, y = active + offset, other[active] + offset
-            inside = (x < n) & (y < n)
-            active, x, y = active[inside], x[inside], y[inside]
-            same = words[x] == words[y]
-            known[active[same]] = offset + 4
-            rest, x, y = active[~same], x[~same], y[~same]
-            for step in range(3):
-                equal = padded[x + step] == padded[y + step]
-                rest, x, y = rest[equal], x[equal], y[equal]
-                known[rest] = offset + step + 1
-            active, offset = active[same], offset + 4
-        from_start = np.maximum.accumulate(np.where(start, places, 0))
-        best = np.maximum(best, known[from_start] - (places - from_start))
-    return best
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes in their order. ``text`` holds integers from 0 and ends with its only 0."""
+    return np.argsort(suffix_ranks(text))
